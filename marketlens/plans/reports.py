@@ -401,12 +401,7 @@ def revenue_yoy(facts: DataFrame, calendar: DataFrame) -> DataFrame:
     prior = series.select(
         (F.col("year") + 1).alias("year"), "month", F.col("revenue").alias("prior_year_revenue")
     )
-    cents = DecimalType(22, 0)
-    growth = exact_ratio(
-        ((F.col("revenue") - F.col("prior_year_revenue")) * 100).cast(cents),
-        (F.col("prior_year_revenue") * 100).cast(cents),
-        4,
-    )
+    growth = exact_ratio(F.col("revenue") - F.col("prior_year_revenue"), F.col("prior_year_revenue"), 4, 2, 2)
     return series.join(prior, ["year", "month"], "left").select(
         "year_month",
         "year",
