@@ -9,8 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlens.operators.robust_centroid import robust_centroids
+from marketlens.plans import approx as A
+from marketlens.plans import quality as Q
 from marketlens.plans import reports as R
 from marketlens.plans import views as V
+from marketlens.sources.schemas import COORD
 from marketlens.sources.tables import Tables, read_tables
 
 
@@ -136,3 +140,135 @@ def revenue_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sliced_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.sliced_summary(facts(spark, data_dir))
+
+
+def category_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.category_monthly_revenue(facts(spark, data_dir))
+
+
+def order_status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.order_status_breakdown(facts(spark, data_dir))
+
+
+def freight_ratio_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.freight_ratio_by_state(facts(spark, data_dir))
+
+
+def customer_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.customer_order_history(facts(spark, data_dir))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.cohort_retention(facts(spark, data_dir))
+
+
+def delivery_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_tables(spark, data_dir)
+    return R.delivery_by_route(t, V.order_facts(t))
+
+
+def seller_monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.seller_monthly_performance(read_tables(spark, data_dir))
+
+
+def payment_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.payment_mix_by_month(read_tables(spark, data_dir))
+
+
+def installment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.installment_profile(read_tables(spark, data_dir).order_payments)
+
+
+def review_response_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.review_response_time(read_tables(spark, data_dir).order_reviews)
+
+
+# --------------------------------------------------------------------------- data quality
+
+
+def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.primary_key_violations(read_tables(spark, data_dir))
+
+
+def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.foreign_key_violations(read_tables(spark, data_dir))
+
+
+def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.not_null_violations(read_tables(spark, data_dir))
+
+
+def domain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.domain_violations(read_tables(spark, data_dir))
+
+
+def key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.key_uniqueness(read_tables(spark, data_dir))
+
+
+def exact_repeat_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.exact_repeat_rows(read_tables(spark, data_dir))
+
+
+def late_rule_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.late_rule_reconciliation(read_tables(spark, data_dir).order_headers)
+
+
+def join_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_tables(spark, data_dir)
+    return Q.join_fanout(V.order_facts(t), V.date_dim(t.order_headers))
+
+
+def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.payment_reconciliation(facts(spark, data_dir))
+
+
+def orders_missing_children(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.orders_missing_children(read_tables(spark, data_dir))
+
+
+def timeline_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.timeline_anomalies(read_tables(spark, data_dir).order_headers)
+
+
+def geolocation_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.geolocation_outliers(read_tables(spark, data_dir).geolocation)
+
+
+def customer_state_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_tables(spark, data_dir)
+    return Q.customer_state_mismatch(t.customers, V.zip_centroids(t.geolocation))
+
+
+def zip_city_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.zip_city_spellings(read_tables(spark, data_dir).geolocation)
+
+
+def dedup_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.dedup_row_counts(read_tables(spark, data_dir))
+
+
+def view_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.view_row_counts(spark, read_tables(spark, data_dir))
+
+
+# --------------------------------------------------------------------------- robust and approximate
+
+
+def robust_zip_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+    geo = read_tables(spark, data_dir).geolocation
+    return robust_centroids(
+        geo, "geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng", COORD.scale
+    ).withColumnRenamed("geolocation_zip_code_prefix", "zip_code_prefix")
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.approx_distinct_customers_by_month(facts(spark, data_dir))
+
+
+def approx_seller_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.approx_seller_order_counts(read_tables(spark, data_dir))
+
+
+def approx_delivery_days_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.approx_delivery_days_quantiles(facts(spark, data_dir))

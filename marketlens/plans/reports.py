@@ -18,9 +18,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from marketlens.functions.expressions import exact_mean, exact_ratio, exact_share
+from marketlens.functions.expressions import exact_mean, exact_ratio, exact_share, month_label, rounded_quotient
+from marketlens.operators.lines import distinct_by_key
 from marketlens.plans import sqltext as q
 from marketlens.plans.views import DATE_DIM_SQL, ORDER_FACTS_SQL, SELLER_PERFORMANCE_SQL
+from marketlens.sources.tables import Tables
 
 REVENUE = DecimalType(31, 2)
 RATE = DecimalType(10, 4)
@@ -467,3 +469,312 @@ SELECT customer_state, main_category, CAST(count(*) AS BIGINT) AS orders_count,
 FROM facts WHERE year(order_purchase_timestamp) = 2018
 GROUP BY customer_state, main_category
 """
+
+
+# --------------------------------------------------------------------------- more breakdowns
+
+
+def category_monthly_revenue(facts: DataFrame) -> DataFrame:
+    """Orders and revenue per main category and purchase month (NULL category kept)."""
+    return facts.groupBy("main_category", "order_month").agg(
+        F.count(F.lit(1)).alias("orders_count"), _revenue().alias("revenue")
+    )
+
+
+CATEGORY_MONTHLY_REVENUE_SQL = f"""{FACTS_CTE}
+SELECT main_category, order_month, CAST(count(*) AS BIGINT) AS orders_count,
+       CAST(sum(total_order_value) AS DECIMAL(31,2)) AS revenue
+FROM facts GROUP BY main_category, order_month
+"""
+
+
+def order_status_breakdown(facts: DataFrame) -> DataFrame:
+    """Orders, revenue and share of all orders per order status as stored."""
+    total = facts.agg(F.count(F.lit(1))).scalar()
+    return facts.groupBy("order_status").agg(
+        F.count(F.lit(1)).alias("orders_count"), _revenue().alias("revenue")
+    ).select(
+        "order_status", "orders_count", "revenue",
+        exact_ratio(F.col("orders_count"), total, 4).cast(RATE).alias("share_of_orders"),
+    )
+
+
+ORDER_STATUS_BREAKDOWN_SQL = f"""{FACTS_CTE},
+per AS (SELECT order_status, count(*) AS n, sum(total_order_value) AS revenue FROM facts GROUP BY order_status),
+tot AS (SELECT count(*) AS total FROM facts)
+SELECT order_status, CAST(n AS BIGINT) AS orders_count, CAST(revenue AS DECIMAL(31,2)) AS revenue,
+       CAST({q.int_ratio('n', 'total', 4)} AS DECIMAL(10,4)) AS share_of_orders
+FROM per, tot
+"""
+
+
+def freight_ratio_by_state(facts: DataFrame) -> DataFrame:
+    """Freight as a share of item price per customer state, over orders with both totals."""
+    priced = facts.where(F.col("items_price_total").isNotNull() & F.col("freight_total").isNotNull())
+    return priced.groupBy("customer_state").agg(
+        F.count(F.lit(1)).alias("orders_count"),
+        F.sum("items_price_total").cast(DecimalType(30, 2)).alias("price_total"),
+        F.sum("freight_total").cast(DecimalType(30, 2)).alias("freight_total"),
+    ).select(
+        "customer_state", "orders_count", "price_total", "freight_total",
+        exact_ratio(F.col("freight_total"), F.col("price_total"), 4, 2, 2).cast(DAYS).alias("freight_ratio"),
+    )
+
+
+FREIGHT_RATIO_BY_STATE_SQL = f"""{FACTS_CTE},
+per AS (SELECT customer_state, count(*) AS n, sum(items_price_total) AS price_total, sum(freight_total) AS freight_total
+        FROM facts WHERE items_price_total IS NOT NULL AND freight_total IS NOT NULL GROUP BY customer_state)
+SELECT customer_state, CAST(n AS BIGINT) AS orders_count, CAST(price_total AS DECIMAL(30,2)) AS price_total,
+       CAST(freight_total AS DECIMAL(30,2)) AS freight_total,
+       CAST({q.int_ratio('freight_total * 100', 'price_total * 100', 4)} AS DECIMAL(14,4)) AS freight_ratio
+FROM per
+"""
+
+
+def customer_order_history(facts: DataFrame) -> DataFrame:
+    """Per person: orders, first and last purchase, total value and distinct states."""
+    return facts.where(F.col("customer_unique_id").isNotNull()).groupBy("customer_unique_id").agg(
+        F.count(F.lit(1)).alias("orders_count"),
+        F.min("order_purchase_timestamp").alias("first_purchase"),
+        F.max("order_purchase_timestamp").alias("last_purchase"),
+        _revenue().alias("total_value"),
+        F.count_distinct("customer_state").alias("states"),
+    )
+
+
+CUSTOMER_ORDER_HISTORY_SQL = f"""{FACTS_CTE}
+SELECT customer_unique_id, CAST(count(*) AS BIGINT) AS orders_count, min(order_purchase_timestamp) AS first_purchase,
+       max(order_purchase_timestamp) AS last_purchase, CAST(sum(total_order_value) AS DECIMAL(31,2)) AS total_value,
+       CAST(count(DISTINCT customer_state) AS BIGINT) AS states
+FROM facts WHERE customer_unique_id IS NOT NULL GROUP BY customer_unique_id
+"""
+
+
+def _month_index(label: Column) -> Column:
+    """``yyyy-MM`` label as a running month number (year * 12 + month)."""
+    return F.substring(label, 1, 4).cast("int") * 12 + F.substring(label, 6, 2).cast("int")
+
+
+def cohort_retention(facts: DataFrame) -> DataFrame:
+    """People per first-purchase month who order again 0, 1, 2, ... months later.
+
+    Orders are first reduced to distinct (person, month) pairs with map-side partial
+    aggregation, so a person with very many orders is a handful of rows before any window;
+    the cohort of each person is the minimum month over that small set.
+    """
+    person_months = (
+        facts.where(F.col("customer_unique_id").isNotNull() & F.col("order_purchase_timestamp").isNotNull())
+        .select("customer_unique_id", "order_month")
+        .distinct()
+    )
+    with_cohort = person_months.withColumn(
+        "cohort_month", F.min("order_month").over(Window.partitionBy("customer_unique_id"))
+    ).withColumn("months_since", _month_index(F.col("order_month")) - _month_index(F.col("cohort_month")))
+    counts = with_cohort.groupBy("cohort_month", "months_since").agg(F.count(F.lit(1)).alias("customers"))
+    size = F.sum(F.when(F.col("months_since") == 0, F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    return counts.select(
+        "cohort_month", "months_since", "customers", size.alias("cohort_size"),
+    ).select(
+        "cohort_month", "months_since", "customers", "cohort_size",
+        exact_ratio(F.col("customers"), F.col("cohort_size"), 4).cast(RATE).alias("retention"),
+    )
+
+
+COHORT_RETENTION_SQL = f"""{FACTS_CTE},
+pm AS (SELECT DISTINCT customer_unique_id, order_month FROM facts
+       WHERE customer_unique_id IS NOT NULL AND order_purchase_timestamp IS NOT NULL),
+c AS (SELECT customer_unique_id, order_month,
+             min(order_month) OVER (PARTITION BY customer_unique_id) AS cohort_month FROM pm),
+agg AS (SELECT cohort_month,
+               CAST((CAST(substr(order_month, 1, 4) AS INTEGER) * 12 + CAST(substr(order_month, 6, 2) AS INTEGER))
+                  - (CAST(substr(cohort_month, 1, 4) AS INTEGER) * 12 + CAST(substr(cohort_month, 6, 2) AS INTEGER)) AS INTEGER) AS months_since,
+               count(*) AS customers FROM c GROUP BY ALL),
+sz AS (SELECT cohort_month, customers AS cohort_size FROM agg WHERE months_since = 0)
+SELECT a.cohort_month, a.months_since, CAST(a.customers AS BIGINT) AS customers, CAST(s.cohort_size AS BIGINT) AS cohort_size,
+       CAST({q.int_ratio('a.customers', 's.cohort_size', 4)} AS DECIMAL(10,4)) AS retention
+FROM agg a JOIN sz s ON s.cohort_month = a.cohort_month
+"""
+
+
+def delivery_by_route(t: Tables, facts: DataFrame) -> DataFrame:
+    """Delivery time and late rate per route (seller state to customer state).
+
+    Lines are reduced to (route, order) pairs inside the ``order_id`` partitioning of their
+    join with the facts, then counted per route; an order with sellers in two states belongs
+    to both routes.
+    """
+    lines = distinct_by_key(
+        t.order_items.select("order_id", "order_item_id", "seller_id"), ["order_id", "order_item_id"], "order_id"
+    )
+    sellers = t.sellers.select("seller_id", "seller_state")
+    delivered = facts.where(F.col("is_late").isNotNull()).select(
+        "order_id", "customer_state", "is_late", "delivery_days"
+    )
+    per_order = (
+        lines.join(sellers, "seller_id", "inner")
+        .join(delivered, "order_id", "inner")
+        .groupBy("seller_state", "customer_state", "order_id")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.first("is_late").alias("is_late"),
+            F.first("delivery_days").alias("delivery_days"),
+        )
+    )
+    return per_order.groupBy("seller_state", "customer_state").agg(
+        F.sum("lines").alias("lines"),
+        F.count(F.lit(1)).alias("orders"),
+        exact_mean("is_late", 4).cast(RATE).alias("late_rate"),
+        exact_mean("delivery_days", 4).cast(DAYS).alias("avg_delivery_days"),
+    )
+
+
+DELIVERY_BY_ROUTE_SQL = f"""{FACTS_CTE},
+lines AS (SELECT DISTINCT order_id, order_item_id, seller_id FROM order_items),
+per_order AS (
+  SELECT s.seller_state, f.customer_state, l.order_id, count(*) AS lines,
+         any_value(f.is_late) AS is_late, any_value(f.delivery_days) AS delivery_days
+  FROM lines l JOIN sellers s ON s.seller_id = l.seller_id
+  JOIN facts f ON f.order_id = l.order_id AND f.is_late IS NOT NULL
+  GROUP BY s.seller_state, f.customer_state, l.order_id)
+SELECT seller_state, customer_state, CAST(sum(lines) AS BIGINT) AS lines, CAST(count(*) AS BIGINT) AS orders,
+       CAST({q.mean('is_late', 4)} AS DECIMAL(10,4)) AS late_rate,
+       CAST({q.mean('delivery_days', 4)} AS DECIMAL(14,4)) AS avg_delivery_days
+FROM per_order GROUP BY seller_state, customer_state
+"""
+
+
+def seller_monthly_performance(t: Tables) -> DataFrame:
+    """Per seller and purchase month: lines, orders, revenue and late lines (raw timestamps)."""
+    lines = distinct_by_key(
+        t.order_items.select("order_id", "order_item_id", "seller_id", "price", "freight_value"),
+        ["order_id", "order_item_id"],
+        "order_id",
+    ).join(t.sellers.select("seller_id"), "seller_id", "left_semi")
+    orders = t.order_headers.select(
+        "order_id",
+        month_label("order_purchase_timestamp").alias("order_month"),
+        (F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")).alias("late"),
+    )
+    per_order = (
+        lines.join(orders, "order_id", "inner")
+        .groupBy("seller_id", "order_month", "order_id")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.sum(F.col("price") + F.col("freight_value")).alias("revenue"),
+            F.count_if(F.col("late")).alias("late_lines"),
+        )
+    )
+    return per_order.groupBy("seller_id", "order_month").agg(
+        F.sum("lines").alias("lines"),
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("revenue").cast(DecimalType(21, 2)).alias("revenue"),
+        F.sum("late_lines").alias("late_lines"),
+    )
+
+
+SELLER_MONTHLY_PERFORMANCE_SQL = """
+WITH lines AS (SELECT DISTINCT order_id, order_item_id, seller_id, price, freight_value FROM order_items)
+SELECT l.seller_id, strftime(o.order_purchase_timestamp, '%Y-%m') AS order_month, CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(DISTINCT l.order_id) AS BIGINT) AS orders, CAST(sum(l.price + l.freight_value) AS DECIMAL(21,2)) AS revenue,
+       CAST(count(*) FILTER (WHERE o.order_delivered_customer_date > o.order_estimated_delivery_date) AS BIGINT) AS late_lines
+FROM lines l JOIN order_headers o ON o.order_id = l.order_id
+WHERE l.seller_id IN (SELECT seller_id FROM sellers)
+GROUP BY l.seller_id, order_month
+"""
+
+
+def _distinct_payments(order_payments: DataFrame) -> DataFrame:
+    return distinct_by_key(
+        order_payments.select("order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value"),
+        ["order_id", "payment_sequential"],
+        "order_id",
+    )
+
+
+def payment_mix_by_month(t: Tables) -> DataFrame:
+    """Payments, value and share of the month's value per purchase month and payment type."""
+
+    months = t.order_headers.select("order_id", month_label("order_purchase_timestamp").alias("order_month"))
+    per_type = (
+        _distinct_payments(t.order_payments)
+        .join(months, "order_id", "inner")
+        .groupBy("order_month", "payment_type")
+        .agg(F.count(F.lit(1)).alias("payments"), F.sum("payment_value").alias("payment_value"))
+    )
+    month_total = F.sum("payment_value").over(Window.partitionBy("order_month"))
+    return per_type.select(
+        "order_month", "payment_type", "payments", F.col("payment_value").cast(DecimalType(20, 2)).alias("payment_value"),
+        exact_ratio(F.col("payment_value"), month_total, 4, 2, 2).cast(RATE).alias("share_of_value"),
+    )
+
+
+PAYMENT_MIX_BY_MONTH_SQL = f"""
+WITH pays AS (SELECT DISTINCT order_id, payment_sequential, payment_type, payment_installments, payment_value FROM order_payments),
+per AS (SELECT strftime(o.order_purchase_timestamp, '%Y-%m') AS order_month, p.payment_type, count(*) AS payments,
+               sum(p.payment_value) AS payment_value
+        FROM pays p JOIN order_headers o ON o.order_id = p.order_id GROUP BY ALL),
+tot AS (SELECT *, sum(payment_value) OVER (PARTITION BY order_month) AS month_total FROM per)
+SELECT order_month, payment_type, CAST(payments AS BIGINT) AS payments, CAST(payment_value AS DECIMAL(20,2)) AS payment_value,
+       CAST(CASE WHEN month_total <> 0 THEN {q.int_ratio('payment_value * 100', 'month_total * 100', 4)} END AS DECIMAL(10,4)) AS share_of_value
+FROM tot
+"""
+
+
+def installment_profile(order_payments: DataFrame) -> DataFrame:
+    """Card payments per instalment count (NULL and 0 kept) with total and mean value."""
+    cards = _distinct_payments(order_payments).where(F.col("payment_type") == "credit_card")
+    return cards.groupBy("payment_installments").agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.sum("payment_value").cast(DecimalType(20, 2)).alias("total_value"),
+        exact_mean("payment_value", 4, 2).cast(DAYS).alias("avg_value"),
+    )
+
+
+INSTALLMENT_PROFILE_SQL = f"""
+WITH pays AS (SELECT DISTINCT order_id, payment_sequential, payment_type, payment_installments, payment_value FROM order_payments)
+SELECT payment_installments, CAST(count(*) AS BIGINT) AS payments, CAST(sum(payment_value) AS DECIMAL(20,2)) AS total_value,
+       CAST({q.mean('payment_value', 4, 2)} AS DECIMAL(14,4)) AS avg_value
+FROM pays WHERE payment_type = 'credit_card' GROUP BY payment_installments
+"""
+
+
+def _interval_micros(later: Column, earlier: Column) -> Column:
+    """Exact microseconds between two zone-less timestamps, from the interval's fields."""
+    span = later - earlier
+    whole = (
+        F.extract(F.lit("DAY"), span).cast("long") * 86_400
+        + F.extract(F.lit("HOUR"), span).cast("long") * 3_600
+        + F.extract(F.lit("MINUTE"), span).cast("long") * 60
+    )
+    seconds = F.extract(F.lit("SECOND"), span)
+    return (whole.cast(DecimalType(20, 0)) * 1_000_000 + seconds * 1_000_000).cast(DecimalType(38, 0))
+
+
+def review_response_time(order_reviews: DataFrame) -> DataFrame:
+    """Reviews, answered reviews and mean hours to answer per review score (repeats once)."""
+    distinct = order_reviews.dropDuplicates()
+    micros = _interval_micros(F.col("review_answer_timestamp"), F.col("review_creation_date"))
+    answered = F.col("review_creation_date").isNotNull() & F.col("review_answer_timestamp").isNotNull()
+    per = distinct.groupBy("review_score").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count_if(answered).alias("answered"),
+        F.sum(F.when(answered, micros)).alias("_micros"),
+    )
+    return per.select(
+        "review_score", "reviews", "answered",
+        rounded_quotient(F.col("_micros"), F.col("answered") * 3_600_000_000, 4).cast(DecimalType(20, 4)).alias(
+            "avg_response_hours"
+        ),
+    )
+
+
+REVIEW_RESPONSE_TIME_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM order_reviews),
+per AS (SELECT review_score, count(*) AS reviews,
+               count(*) FILTER (WHERE review_creation_date IS NOT NULL AND review_answer_timestamp IS NOT NULL) AS answered,
+               sum(epoch_us(review_answer_timestamp) - epoch_us(review_creation_date)) AS micros
+        FROM r GROUP BY review_score)
+SELECT review_score, CAST(reviews AS BIGINT) AS reviews, CAST(answered AS BIGINT) AS answered,
+       CAST({q.int_ratio('micros', 'answered * 3600000000', 4)} AS DECIMAL(20,4)) AS avg_response_hours
+FROM per
+"""
