@@ -7,13 +7,18 @@ These are the entry points a scheduler or notebook calls; the logic lives in
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators.robust_centroid import robust_centroids
 from marketlens.plans import approx as A
+from marketlens.plans import publish as P
 from marketlens.plans import quality as Q
 from marketlens.plans import reports as R
 from marketlens.plans import views as V
+from marketlens.session import work_path
+from marketlens.sources import loading as L
 from marketlens.sources.schemas import COORD
 from marketlens.sources.tables import Tables, read_tables
 
@@ -272,3 +277,43 @@ def approx_seller_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_delivery_days_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.approx_delivery_days_quantiles(facts(spark, data_dir))
+
+
+# --------------------------------------------------------------------------- loading and publishing
+
+
+def _output_dir(spark: SparkSession, data_dir: str) -> str:
+    """Publishing root for a source folder: under ``marketlens.output.dir`` if set, else
+    under the session's checkpoint folder, one sub-folder per source folder."""
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
+    return work_path(spark, "marketlens", f"{data_dir.rstrip('/').split('/')[-1]}-{tag}")
+
+
+def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.load_raw_tables(spark, data_dir, _output_dir(spark, data_dir) + "/raw")
+
+
+def assign_review_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.assign_review_keys(read_tables(spark, data_dir).order_reviews)
+
+
+def review_text_decoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.review_text_decoding(read_tables(spark, data_dir).order_reviews)
+
+
+def validate_and_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.validate_and_quarantine(L.read_raw_sources(spark, data_dir), _output_dir(spark, data_dir))
+
+
+def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.publish_marts(L.read_raw_sources(spark, data_dir), _output_dir(spark, data_dir))
+
+
+def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.refresh_dashboard(L.read_raw_sources(spark, data_dir), _output_dir(spark, data_dir))
+
+
+def republish_month(spark: SparkSession, data_dir: str, month: str = "2018-08") -> DataFrame:
+    out = _output_dir(spark, data_dir)
+    P.publish_marts(L.read_raw_sources(spark, data_dir), out)
+    return P.republish_month(spark, out, month)
