@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators.robust_centroid import robust_centroids
 from marketlens.plans import approx as A
+from marketlens.plans import models as M
 from marketlens.plans import publish as P
 from marketlens.plans import quality as Q
 from marketlens.plans import reports as R
@@ -317,3 +318,15 @@ def republish_month(spark: SparkSession, data_dir: str, month: str = "2018-08")
     out = _output_dir(spark, data_dir)
     P.publish_marts(L.read_raw_sources(spark, data_dir), out)
     return P.republish_month(spark, out, month)
+
+
+# --------------------------------------------------------------------------- models
+
+
+def low_review_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.low_review_risk_model(facts(spark, data_dir))
+
+
+def late_delivery_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_tables(spark, data_dir)
+    return M.late_delivery_risk_model(t, V.order_facts(t))
