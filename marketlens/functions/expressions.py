@@ -84,11 +84,14 @@ def exact_ratio(numerator: Column, denominator: Column, places: int, in_scale: i
 def exact_mean(c: str | Column, places: int, in_scale: int = 0) -> Column:
     """Aggregate: exact mean of the non-NULL values of ``c``, rounded half away from zero.
 
-    ``in_scale`` is the number of decimals of ``c`` (0 for integers). Each value is scaled to
-    an integer before the sum, so no digit is lost. NULL when there is no value.
+    ``in_scale`` is the number of decimals of ``c`` (0 for integer columns). Each value is
+    scaled to an integer before the sum, so no digit is lost. NULL when there is no value.
     """
     x = col(c)
-    return rounded_quotient(F.sum(unscaled(x, in_scale)), F.count(x), places, shift=-in_scale)
+    # Integers sum exactly as longs inside generated code (ANSI mode raises on overflow);
+    # decimals are summed as unscaled integers so no digit is lost.
+    total = F.sum(x.cast("long")) if in_scale == 0 else F.sum(unscaled(x, in_scale))
+    return rounded_quotient(total, F.count(x), places, shift=-in_scale)
 
 
 def exact_share(flag: Column, places: int = 4) -> Column:
