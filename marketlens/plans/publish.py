@@ -1,23 +1,22 @@
 """Validation, quarantine and publishing of the analysis marts.
 
-Layout under a publishing root ``out``::
-
-    out/clean/<table>/                  clean copies of the nine sources
-    out/quarantine/                     rejected rows as (table_name, rule, row JSON)
-    out/marts/<mart>/run=<id>/          one folder per publish run and mart
-    out/marts/_manifest/run=<id>/       which folder each mart reads, written last
-    out/reports/<report>/               one table per dashboard report
-
-A publish run writes every mart into fresh ``run=<id>`` folders and only then appends its
-manifest entry, so a run that fails or is stopped leaves the earlier marts and manifest
-untouched and readable; readers always take the newest complete manifest. Runs never
-delete earlier runs' folders; retention is left to the operator.
+Layout under a publishing root ``out`` (every table folder is a fresh run folder; see
+:mod:`marketlens.sources.store`)::
+
+    out/validated/run=<id>/clean/<table>/        clean copies of the nine sources
+    out/validated/run=<id>/quarantine/           rejected rows as (table_name, rule, row JSON)
+    out/marts/run=<id>/<mart>/                   the five marts of one publish run
+    out/month_overrides/run=<id>/                one republished month of the facts
+    out/reports/run=<id>/<report>/               the dashboard reports of one refresh
+
+Each root has an append-only ``_commits`` record. A run is committed only after all of its
+tables are written, so a run that fails or is stopped leaves the previous version current
+and readable. Nothing is overwritten or deleted: replacing a table means committing a newer
+run, and readers always take the newest committed one.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +26,7 @@ from marketlens.operators.keys import collapse_copies, expand_copies
 from marketlens.plans import reports as R
 from marketlens.plans import views as V
 from marketlens.sources.schemas import COLUMN_LIMITS, FOREIGN_KEYS, PRIMARY_KEYS, REQUIRED_COLUMNS, SOURCE_SCHEMAS
+from marketlens.sources import store
 from marketlens.sources.tables import Tables, check_schema
 
 # Tables whose exact repeats are legitimate samples or reviews, never quarantined as copies.
@@ -83,10 +83,13 @@ def validate_and_quarantine(raw: dict[str, DataFrame], out_dir: str) -> DataFram
     Rules, first match wins: ``repeated_row`` (every exact copy after the first, except in
     geolocation and reviews), ``key``, ``reference`` (against the raw parent table),
     ``required`` and ``length``. Copies are collapsed before any rule is judged, so each
-    check runs over distinct rows and copies are re-expanded only when written.
+    check runs over distinct rows and copies are re-expanded only when written. The clean
+    tables and the quarantine become current together, when the run is committed.
     """
     spark = next(iter(raw.values())).sparkSession
-    clean_dir, quarantine_dir = f"{out_dir}/clean", f"{out_dir}/quarantine"
+    root = f"{out_dir}/validated"
+    run = store.new_run_id()
+    base = store.run_path(root, run)
     quarantined = []
     for name, df in raw.items():
         cols = df.columns
@@ -108,27 +111,32 @@ def validate_and_quarantine(raw: dict[str, DataFrame], out_dir: str) -> DataFram
                 F.to_json(F.struct(*cols)).alias("row"), (F.col("_copies") - 1).alias("_n"),
             )
             rejected = first_copies.unionByName(expand_copies(extra, "_n"))
-        clean.write.mode("overwrite").parquet(f"{clean_dir}/{name}")
+        store.write_new(clean, f"{base}/clean/{name}")
         quarantined.append(rejected)
-    reduce(lambda a, b: a.unionByName(b), quarantined).write.mode("overwrite").partitionBy("table_name").parquet(
-        quarantine_dir
-    )
+    store.write_new(reduce(lambda a, b: a.unionByName(b), quarantined), f"{base}/quarantine", ["table_name"])
+    store.commit(spark, root, run, list(raw))
     return (
-        spark.read.parquet(quarantine_dir)
+        spark.read.parquet(f"{base}/quarantine")
         .groupBy("table_name", "rule")
         .agg(F.count(F.lit(1)).alias("row_count"))
     )
 
 
 def read_clean_tables(spark: SparkSession, out_dir: str) -> Tables:
-    """The clean tables written by :func:`validate_and_quarantine`."""
+    """The current clean tables written by :func:`validate_and_quarantine`."""
+    base = store.current_path(spark, f"{out_dir}/validated")
     frames = {}
     for name in SOURCE_SCHEMAS:
-        df = spark.read.parquet(f"{out_dir}/clean/{name}")
+        df = spark.read.parquet(f"{base}/clean/{name}")
         frames[name] = check_schema(df.drop("review_pk") if name == "order_reviews" else df, name)
     return Tables(**frames)
 
 
+def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current quarantined rows: table_name, rule and the row as JSON."""
+    return spark.read.parquet(f"{store.current_path(spark, f'{out_dir}/validated')}/quarantine")
+
+
 # --------------------------------------------------------------------------- marts
 
 MARTS = ("order_facts", "zip_centroids", "latest_reviews", "seller_performance", "date_dim")
@@ -145,11 +153,6 @@ def build_marts(t: Tables) -> dict[str, DataFrame]:
     }
 
 
-def _run_id() -> str:
-    """Sortable by start time; the random suffix keeps concurrent runs apart."""
-    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
-
-
 FILES_PER_MONTH = 16
 
 
@@ -161,42 +164,61 @@ def write_fact_table(facts: DataFrame, path: str, files_per_month: int = FILES_P
     files instead of one per task.
     """
     bucket = F.pmod(F.xxhash64("order_id"), F.lit(files_per_month))
-    facts.repartition("order_month", bucket).write.mode("overwrite").partitionBy("order_month").parquet(path)
+    store.write_new(facts.repartition("order_month", bucket), path, ["order_month"])
 
 
 def publish_marts(raw: dict[str, DataFrame], out_dir: str) -> DataFrame:
-    """Validate and quarantine, build the five marts over the clean tables, write each into
-    a fresh run folder, then record the run in the manifest and register the marts."""
+    """Validate and quarantine, build the five marts over the clean tables, write them into
+    a fresh run folder, then commit the run and register the marts for SQL."""
     spark = next(iter(raw.values())).sparkSession
     validate_and_quarantine(raw, out_dir)
     marts = build_marts(read_clean_tables(spark, out_dir))
-    run = _run_id()
-    entries = []
+    root = f"{out_dir}/marts"
+    run = store.new_run_id()
+    counts = []
     for name, df in marts.items():
-        path = f"{out_dir}/marts/{name}/run={run}"
+        path = f"{store.run_path(root, run)}/{name}"
         if name == "order_facts":
             write_fact_table(df, path)
         else:
-            df.write.mode("overwrite").parquet(path)
-        entries.append((name, path, spark.read.parquet(path).count()))
-    manifest = spark.createDataFrame(entries, "table_name string, path string, row_count bigint")
-    manifest.withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(f"{out_dir}/marts/_manifest")
+            store.write_new(df, path)
+        counts.append((name, spark.read.parquet(path).count()))
+    store.commit(spark, root, run, list(marts))
     register_marts(spark, out_dir)
-    return manifest.select("table_name", "row_count")
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-def current_manifest(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The newest complete manifest: one row per mart with its folder and row count."""
-    m = spark.read.parquet(f"{out_dir}/marts/_manifest")
-    latest = m.agg(F.max("run")).scalar()
-    return m.where(F.col("run") == latest)
+def _month_overrides(spark: SparkSession, out_dir: str, published_run: str) -> dict[str, str]:
+    """Months republished after ``published_run``: month -> folder of its newest version."""
+    root = f"{out_dir}/month_overrides"
+    if store.latest_run(spark, root) is None:
+        return {}
+    commits = spark.read.parquet(f"{root}/{store.COMMITS}").where(F.col("run") > published_run)
+    newest = commits.groupBy("table_name").agg(F.max("run").alias("run")).collect()
+    return {r["table_name"]: store.run_path(root, r["run"]) for r in newest}
 
 
 def read_mart(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """Read the current version of one published mart, columns in their built order."""
-    path = current_manifest(spark, out_dir).where(F.col("table_name") == name).select("path").first()[0]
-    df = spark.read.parquet(path)
-    return df.select(*FACT_COLUMNS) if name == "order_facts" else df
+    """The current version of one published mart, columns in their built order.
+
+    For the facts, months republished since the last publish replace that month's rows;
+    the filter on the month column prunes the replaced partitions at the scan.
+    """
+    root = f"{out_dir}/marts"
+    run = store.latest_run(spark, root)
+    if run is None:
+        raise FileNotFoundError(f"no marts published under {out_dir}")
+    df = spark.read.parquet(f"{store.run_path(root, run)}/{name}")
+    if name != "order_facts":
+        return df
+    facts = df.select(*FACT_COLUMNS)
+    overrides = _month_overrides(spark, out_dir, run)
+    if not overrides:
+        return facts
+    kept = facts.where(F.col("order_month").isNull() | ~F.col("order_month").isin(list(overrides)))
+    schema = kept.schema
+    replaced = [spark.read.schema(schema).parquet(path).select(*FACT_COLUMNS) for path in overrides.values()]
+    return reduce(lambda a, b: a.unionByName(b), [kept, *replaced])
 
 
 def register_marts(spark: SparkSession, out_dir: str) -> None:
@@ -238,21 +260,29 @@ def dashboard_reports(facts: DataFrame, perf: DataFrame, calendar: DataFrame) ->
 
 
 def refresh_dashboard(raw: dict[str, DataFrame], out_dir: str) -> DataFrame:
-    """Publish the marts, then recompute every dashboard report from them and write each
-    report as its own table, replacing earlier output."""
+    """Publish the marts, then recompute every dashboard report from them, write each
+    report as its own table in a fresh run folder and commit the run."""
     spark = next(iter(raw.values())).sparkSession
     publish_marts(raw, out_dir)
     facts = read_mart(spark, out_dir, "order_facts")
     perf = read_mart(spark, out_dir, "seller_performance")
     calendar = read_mart(spark, out_dir, "date_dim")
+    root = f"{out_dir}/reports"
+    run = store.new_run_id()
     counts = []
     for name, df in dashboard_reports(facts, perf, calendar).items():
-        path = f"{out_dir}/reports/{name}"
-        df.write.mode("overwrite").parquet(path)
+        path = f"{store.run_path(root, run)}/{name}"
+        store.write_new(df, path)
         counts.append((name, spark.read.parquet(path).count()))
+    store.commit(spark, root, run, list(DASHBOARD_REPORTS))
     return spark.createDataFrame(counts, "report string, row_count bigint")
 
 
+def read_report(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """The current version of one dashboard report table."""
+    return spark.read.parquet(f"{store.current_path(spark, f'{out_dir}/reports')}/{name}")
+
+
 # --------------------------------------------------------------------------- one month
 
 
@@ -284,14 +314,16 @@ def facts_for_month(t: Tables, month: str) -> DataFrame:
 
 
 def republish_month(spark: SparkSession, out_dir: str, month: str = "2018-08") -> DataFrame:
-    """Recompute one purchase month of the published facts from the clean tables and
-    replace only that month's partition; other months' folders are not touched."""
-    t = read_clean_tables(spark, out_dir)
-    rows = facts_for_month(t, month)
-    facts_path = current_manifest(spark, out_dir).where(F.col("table_name") == "order_facts").select("path").first()[0]
-    partition = f"{facts_path}/order_month={month}"
-    stored = rows.drop("order_month")
-    stored.write.mode("overwrite").parquet(partition)
-    return spark.read.schema(stored.schema).parquet(partition).select(
-        *[F.lit(month).alias(c) if c == "order_month" else F.col(c) for c in FACT_COLUMNS]
-    )
+    """Recompute one purchase month of the published facts from the current clean tables.
+
+    The month's rows go into a fresh folder that, once committed, replaces that month in
+    :func:`read_mart`; the published folders of every other month are not touched. A month
+    without orders yields no rows, so the month disappears from the facts.
+    """
+    rows = facts_for_month(read_clean_tables(spark, out_dir), month)
+    root = f"{out_dir}/month_overrides"
+    run = store.new_run_id()
+    path = store.run_path(root, run)
+    store.write_new(rows, path)
+    store.commit(spark, root, run, [month])
+    return spark.read.schema(rows.schema).parquet(path).select(*FACT_COLUMNS)

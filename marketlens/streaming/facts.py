@@ -15,8 +15,9 @@ query with a single checkpoint orders every arrival. Each micro-batch, in ``fore
    ``month_deltas/batch_id=<n>``, so monthly revenue is a grouped sum of small rows.
 
 Child rows that arrive before their order wait in the arrival logs and take effect when the
-order arrives. Every write replaces its own ``batch_id`` folder, so a batch replayed after a
-stop leaves no duplicate; the streaming checkpoint records which batches are committed.
+order arrives. Every write goes to a fresh attempt folder of its batch and readers take one
+completed attempt per batch, so a batch replayed after a stop leaves no duplicate; the
+streaming checkpoint records which batches are committed.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from marketlens.functions.expressions import exact_ratio
 from marketlens.plans.views import order_facts
 from marketlens.sources.schemas import SOURCE_SCHEMAS
 from marketlens.sources.tables import Tables
-from marketlens.streaming.logs import BATCH, latest_versions, read_log, write_batch
+from marketlens.streaming.logs import BATCH, latest_versions, read_log, stored_schema, write_batch
 
 FACT_SOURCES = (
     "order_headers",
@@ -175,14 +176,13 @@ def start_order_facts_stream(
 def current_order_facts(spark: SparkSession, state_dir: str) -> DataFrame:
     """The maintained fact table: the latest version of every received order."""
     log = f"{state_dir.rstrip('/')}/facts"
-    schema = spark.read.parquet(log).drop(BATCH).schema
-    return latest_versions(read_log(spark, log, schema), ["order_id"])
+    return latest_versions(read_log(spark, log, stored_schema(spark, log)), ["order_id"])
 
 
 def current_monthly_revenue(spark: SparkSession, state_dir: str) -> DataFrame:
     """Monthly revenue from the sum of all monthly deltas (months left with no orders drop out)."""
     log = f"{state_dir.rstrip('/')}/month_deltas"
-    deltas = spark.read.parquet(log)
+    deltas = read_log(spark, log, stored_schema(spark, log))
     per_month = deltas.groupBy("order_month").agg(
         F.sum("d_orders").alias("orders_count"), F.sum("d_revenue").cast("decimal(31,2)").alias("revenue")
     ).where(F.col("orders_count") > 0)

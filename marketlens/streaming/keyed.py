@@ -27,7 +27,7 @@ from pyspark.sql.types import DecimalType
 
 from marketlens.functions.expressions import rounded_quotient, unscaled, whole_days
 from marketlens.sources.schemas import COORD, SOURCE_SCHEMAS
-from marketlens.streaming.logs import BATCH, latest_versions, read_log, write_batch
+from marketlens.streaming.logs import BATCH, latest_versions, read_log, stored_schema, write_batch
 
 
 def _source_stream(spark: SparkSession, name: str, path: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -58,8 +58,7 @@ def _log_updates(state_dir: str):
 
 def _current(spark: SparkSession, state_dir: str, keys: list[str]) -> DataFrame:
     log = f"{state_dir.rstrip('/')}/updates"
-    schema = spark.read.parquet(log).drop(BATCH).schema
-    return latest_versions(read_log(spark, log, schema), keys)
+    return latest_versions(read_log(spark, log, stored_schema(spark, log)), keys)
 
 
 # --------------------------------------------------------------------------- latest reviews
@@ -180,7 +179,8 @@ def start_daily_deliveries_stream(spark: SparkSession, orders_dir: str, state_di
 
 
 def current_daily_deliveries(spark: SparkSession, state_dir: str) -> DataFrame:
-    deltas = spark.read.parquet(f"{state_dir.rstrip('/')}/day_deltas")
+    log = f"{state_dir.rstrip('/')}/day_deltas"
+    deltas = read_log(spark, log, stored_schema(spark, log))
     return deltas.groupBy("delivery_date").agg(
         F.sum("d_delivered").alias("delivered_orders"), F.sum("d_late").alias("late_orders")
     ).where(F.col("delivered_orders") > 0)

@@ -1,9 +1,11 @@
 """Batch-keyed logs: the exactly-once building block of the streaming jobs.
 
-A micro-batch writes its output into ``<log>/batch_id=<n>`` with overwrite, so replaying a
-batch after a failure replaces exactly what the failed attempt may have written and never
-adds a second copy. Structured Streaming's checkpoint guarantees that a replayed batch has
-the same input, so the log content after recovery is the same as without the failure.
+A micro-batch writes its output into a fresh folder ``<log>/batch_id=<n>/attempt=<id>``
+and then appends ``(batch_id, attempt)`` to ``<log>/_done``. Readers take, for every batch,
+the smallest attempt recorded as done. Structured Streaming replays a batch that was not
+committed with the same input, so every completed attempt of a batch holds the same rows:
+a replay after a failure neither loses nor doubles anything, and no attempt's files are ever
+overwritten or deleted.
 
 Current state is read back from a log as "latest version per key" (a rank-1 window, which
 Spark limits on both sides of the shuffle) or "sum of deltas per key" (a grouped sum with
@@ -12,33 +14,54 @@ map-side partial aggregation); neither passes a whole key group through one task
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 BATCH = "batch_id"
+ATTEMPT = "attempt"
+DONE = "_done"
 
 
 def log_schema(schema: StructType) -> StructType:
-    return StructType(schema.fields + [StructField(BATCH, LongType(), True)])
+    return StructType(schema.fields + [StructField(BATCH, LongType(), True), StructField(ATTEMPT, StringType(), True)])
 
 
 def write_batch(df: DataFrame, log: str, batch_id: int) -> None:
-    """Write one batch's rows into the log, replacing any earlier attempt of that batch."""
-    df.write.mode("overwrite").parquet(f"{log}/{BATCH}={batch_id}")
+    """Write one attempt of a batch into a fresh folder, then record the attempt as done."""
+    attempt = uuid.uuid4().hex
+    df.write.mode("errorifexists").parquet(f"{log}/{BATCH}={batch_id}/{ATTEMPT}={attempt}")
+    spark = df.sparkSession
+    spark.createDataFrame([(batch_id, attempt)], f"{BATCH} long, {ATTEMPT} string").write.mode("append").parquet(
+        f"{log}/{DONE}"
+    )
+
+
+def _chosen_attempts(spark: SparkSession, log: str) -> DataFrame:
+    """One completed attempt per batch (one small row per batch)."""
+    done = spark.read.schema(f"{BATCH} long, {ATTEMPT} string").parquet(f"{log}/{DONE}")
+    return done.groupBy(BATCH).agg(F.min(ATTEMPT).alias(ATTEMPT))
 
 
 def read_log(spark: SparkSession, log: str, schema: StructType, upto: int | None = None,
              before: int | None = None) -> DataFrame:
-    """All rows of a log (with ``batch_id``), optionally only batches ``<= upto`` or ``< before``."""
+    """Rows of the chosen attempt of every batch (with ``batch_id``), optionally only
+    batches ``<= upto`` or ``< before``."""
     df = spark.read.schema(log_schema(schema)).option("basePath", log).parquet(log)
+    chosen = _chosen_attempts(spark, log)
     if upto is not None:
-        df = df.where(F.col(BATCH) <= upto)
+        df, chosen = df.where(F.col(BATCH) <= upto), chosen.where(F.col(BATCH) <= upto)
     if before is not None:
-        df = df.where(F.col(BATCH) < before)
-    return df
+        df, chosen = df.where(F.col(BATCH) < before), chosen.where(F.col(BATCH) < before)
+    return df.join(chosen, [BATCH, ATTEMPT], "left_semi").drop(ATTEMPT)
+
+
+def stored_schema(spark: SparkSession, log: str) -> StructType:
+    """The schema of a log's rows, without the batch and attempt columns."""
+    return spark.read.parquet(log).drop(BATCH, ATTEMPT).schema
 
 
 def latest_versions(df: DataFrame, keys: Sequence[str]) -> DataFrame:

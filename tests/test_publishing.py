@@ -162,27 +162,45 @@ def test_publish_is_repeatable_and_matches_direct_build(spark, odd, scratch):
     assert spark.sql("SELECT count(*) FROM order_facts").first()[0] == first["order_facts"]
 
 
-def test_republish_month_touches_one_partition(spark, odd, scratch):
+def _files(root: str) -> dict[str, float]:
+    out = {}
+    for folder, _, names in os.walk(root):
+        for n in names:
+            out[os.path.join(folder, n)] = os.path.getmtime(os.path.join(folder, n))
+    return out
+
+
+def test_republish_month_replaces_one_month_only(spark, odd, scratch):
     raw = L.read_raw_sources(spark, odd)
     P.publish_marts(raw, scratch)
-    facts_path = P.current_manifest(spark, scratch).where(F.col("table_name") == "order_facts").first()["path"]
-    local = facts_path.replace("file:", "")
-    before = {
-        d: sorted((f, os.path.getmtime(os.path.join(local, d, f))) for f in os.listdir(os.path.join(local, d)))
-        for d in os.listdir(local) if d.startswith("order_month=")
-    }
-    expected = _multiset(P.read_mart(spark, scratch, "order_facts").where(F.col("order_month") == "2018-08"))
+    published_files = _files(os.path.join(scratch, "marts"))
+    before = P.read_mart(spark, scratch, "order_facts")
+    expected = _multiset(before.where(F.col("order_month") == "2018-08"))
+    others = _multiset(before.where(F.col("order_month").isNull() | (F.col("order_month") != "2018-08")))
     rows = P.republish_month(spark, scratch, "2018-08")
     assert _multiset(rows) == expected and sum(expected.values()) > 0
     assert rows.columns == P.FACT_COLUMNS
-    for d, files in before.items():
-        if d != "order_month=2018-08":
-            now = sorted((f, os.path.getmtime(os.path.join(local, d, f))) for f in os.listdir(os.path.join(local, d)))
-            assert now == files, d
-    assert _multiset(P.read_mart(spark, scratch, "order_facts")) == _multiset(
-        P.build_marts(P.read_clean_tables(spark, scratch))["order_facts"]
-    )
+    after = P.read_mart(spark, scratch, "order_facts")
+    assert _multiset(after.where(F.col("order_month") == "2018-08")) == expected
+    assert _multiset(after.where(F.col("order_month").isNull() | (F.col("order_month") != "2018-08"))) == others
+    now = _files(os.path.join(scratch, "marts"))
+    assert all(now.get(path) == mtime for path, mtime in published_files.items())
     assert P.republish_month(spark, scratch, "2031-01").count() == 0
+    assert P.read_mart(spark, scratch, "order_facts").where(F.col("order_month") == "2031-01").count() == 0
+
+
+def test_stopped_publish_leaves_previous_marts(spark, odd, scratch, monkeypatch):
+    raw = L.read_raw_sources(spark, odd)
+    P.publish_marts(raw, scratch)
+    before = _multiset(P.read_mart(spark, scratch, "seller_performance"))
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(P, "write_fact_table", stop)
+    with pytest.raises(RuntimeError):
+        P.publish_marts(raw, scratch)
+    assert _multiset(P.read_mart(spark, scratch, "seller_performance")) == before
 
 
 def test_refresh_dashboard_writes_every_report(spark, sf001, scratch):
@@ -190,7 +208,7 @@ def test_refresh_dashboard_writes_every_report(spark, sf001, scratch):
     counts = {r["report"]: r["row_count"] for r in P.refresh_dashboard(raw, scratch).collect()}
     assert set(counts) == set(P.DASHBOARD_REPORTS)
     assert counts["delivery_breakdown"] == 3 and counts["headline_kpis"] == 1
-    kpis = spark.read.parquet(f"{scratch}/reports/headline_kpis").first()
+    kpis = P.read_report(spark, scratch, "headline_kpis").first()
     facts = P.read_mart(spark, scratch, "order_facts")
     assert kpis["orders_count"] == facts.count()
 
