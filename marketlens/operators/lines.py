@@ -8,14 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def distinct_by_key(df: DataFrame, keys: Sequence[str], cluster_on: str) -> DataFrame:
-    """Drop exact repeats of a composite key whose first column is ``cluster_on``.
+def distinct_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop exact repeats of a composite key (rows equal on ``keys`` are copies).
 
-    Rows equal on ``keys`` are copies in the marketplace sources, so one per key is kept.
-    Hash-partitioning on ``cluster_on`` alone satisfies both this de-duplication and any
-    later grouping or join on ``cluster_on``, so the lines are shuffled once, not twice.
+    Planned as a partial de-duplication in every map task, a shuffle on the whole key and a
+    final de-duplication: a group of copies collapses before it moves, and one order with
+    very many lines is spread over tasks by its line numbers rather than sent to one task.
     """
-    return df.repartition(cluster_on).dropDuplicates(list(keys))
+    return df.dropDuplicates(list(keys))
 
 
 def latest_per_key(df: DataFrame, key: str, order: Sequence[Column], keep: Sequence[str]) -> DataFrame:

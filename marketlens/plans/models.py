@@ -97,9 +97,7 @@ def _seller_features(t: Tables) -> DataFrame:
     seller state, the latest shipping limit and the largest freight charge."""
     lines = distinct_by_key(
         t.order_items.select("order_id", "order_item_id", "seller_id", "price", "freight_value", "shipping_limit_date"),
-        ["order_id", "order_item_id"],
-        "order_id",
-    ).join(t.sellers.select("seller_id", "seller_state"), "seller_id", "left")
+        ["order_id", "order_item_id"]).join(t.sellers.select("seller_id", "seller_state"), "seller_id", "left")
     return lines.groupBy("order_id").agg(
         F.count_distinct("seller_id").alias("sellers"),
         F.mode("seller_state", True).alias("seller_state"),

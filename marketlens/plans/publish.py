@@ -153,18 +153,14 @@ def build_marts(t: Tables) -> dict[str, DataFrame]:
     }
 
 
-FILES_PER_MONTH = 16
-
-
-def write_fact_table(facts: DataFrame, path: str, files_per_month: int = FILES_PER_MONTH) -> None:
+def write_fact_table(facts: DataFrame, path: str) -> None:
     """Facts partitioned by purchase month, so month slicers prune whole folders.
 
-    Rows are spread over ``files_per_month`` hash buckets of ``order_id`` within each month,
-    so a large month is written by several tasks and every month gets a bounded number of
-    files instead of one per task.
+    The rebalance hint lets adaptive execution size the write tasks: a month holding a large
+    share of all orders is split over several tasks and small months are packed together, so
+    files stay near the advisory partition size.
     """
-    bucket = F.pmod(F.xxhash64("order_id"), F.lit(files_per_month))
-    store.write_new(facts.repartition("order_month", bucket), path, ["order_month"])
+    store.write_new(facts.hint("rebalance", "order_month"), path, ["order_month"])
 
 
 def publish_marts(raw: dict[str, DataFrame], out_dir: str) -> DataFrame:

@@ -123,7 +123,7 @@ def order_item_totals(order_items: DataFrame, products: DataFrame, translation:
     labelled = order_items.select(
         "order_id", "order_item_id", "product_id", "price", "freight_value"
     ).join(category_labels(products, translation), "product_id", "left")
-    lines = distinct_by_key(labelled, ["order_id", "order_item_id"], "order_id")
+    lines = distinct_by_key(labelled, ["order_id", "order_item_id"])
     return lines.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("items_count"),
         F.sum("price").alias("items_price_total"),
@@ -160,9 +160,7 @@ def order_payment_totals(order_payments: DataFrame) -> DataFrame:
         order_payments.select(
             "order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value"
         ),
-        ["order_id", "payment_sequential"],
-        "order_id",
-    )
+        ["order_id", "payment_sequential"])
     return pays.groupBy("order_id").agg(
         F.sum("payment_value").alias("payment_value_total"),
         F.max("payment_installments").alias("payment_installments_max"),
@@ -286,9 +284,7 @@ def seller_line_rollup(t: Tables) -> DataFrame:
     """
     lines = distinct_by_key(
         t.order_items.select("order_id", "order_item_id", "seller_id", "price", "freight_value"),
-        ["order_id", "order_item_id"],
-        "order_id",
-    )
+        ["order_id", "order_item_id"])
     orders = t.order_headers.select(
         "order_id", "order_delivered_customer_date", "order_estimated_delivery_date"
     )
