@@ -268,6 +268,15 @@ def robust_zip_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumnRenamed("geolocation_zip_code_prefix", "zip_code_prefix")
 
 
+def zip_centroid_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    geo = read_tables(spark, data_dir).geolocation
+    return Q.zip_centroid_drift(V.zip_centroids(geo), robust_zip_centroids(spark, data_dir))
+
+
+def review_score_by_delay_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.review_score_by_delay_band(facts(spark, data_dir))
+
+
 def approx_distinct_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.approx_distinct_customers_by_month(facts(spark, data_dir))
 

@@ -17,6 +17,7 @@ from pyspark.sql.types import DecimalType
 
 from marketlens.functions.expressions import exact_share, whole_days
 from marketlens.functions.text import folded
+from marketlens.operators.robust_centroid import great_circle_km
 from marketlens.plans import sqltext as q
 from marketlens.plans import views as V
 from marketlens.sources.schemas import (
@@ -491,3 +492,21 @@ def zip_city_spellings(geolocation: DataFrame) -> DataFrame:
         .where(F.col("raw_spellings") > 1)
         .select("zip_code_prefix", "raw_spellings", "normalized_cities", F.col("best.norm").alias("top_city"))
     )
+
+
+def zip_centroid_drift(centroids: DataFrame, robust: DataFrame) -> DataFrame:
+    """Per postal prefix: the plain mean centroid, the robust centroid and the distance in
+    km between them, so prefixes dragged away by stray samples stand out. Prefixes whose
+    samples all lack coordinates have no robust centre and are left out."""
+    plain = centroids.select("zip_code_prefix", F.col("lat").alias("mean_lat"), F.col("lng").alias("mean_lng"))
+    robust_cols = robust.select(
+        "zip_code_prefix", F.col("lat").alias("robust_lat"), F.col("lng").alias("robust_lng"),
+        "samples", "kept_samples",
+    )
+    drift = great_circle_km(
+        F.col("mean_lat").cast("double"), F.col("mean_lng").cast("double"), F.col("robust_lat"), F.col("robust_lng")
+    )
+    return plain.join(robust_cols, "zip_code_prefix", "inner").select(
+        "zip_code_prefix", "mean_lat", "mean_lng", "robust_lat", "robust_lng", "samples", "kept_samples",
+        F.round(drift, 3).alias("drift_km"),
+    )

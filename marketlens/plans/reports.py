@@ -773,3 +773,44 @@ SELECT review_score, CAST(reviews AS BIGINT) AS reviews, CAST(answered AS BIGINT
        CAST({q.int_ratio('micros', 'answered * 3600000000', 4)} AS DECIMAL(20,4)) AS avg_response_hours
 FROM per
 """
+
+
+# --------------------------------------------------------------------------- delay and reviews
+
+
+def _delay_band(days: Column) -> Column:
+    """Whole-day delay past the estimate as a band label; NULL delay means undelivered or
+    no estimate."""
+    return (
+        F.when(days.isNull(), "no_delivery")
+        .when(days < 0, "early")
+        .when(days == 0, "on_the_day")
+        .when(days <= 3, "late_1_3")
+        .when(days <= 7, "late_4_7")
+        .otherwise("late_8_plus")
+    )
+
+
+def review_score_by_delay_band(facts: DataFrame) -> DataFrame:
+    """Orders, reviewed orders, mean review score and share of 1-2 star reviews per band of
+    whole-day delay: early, on the day, 1-3, 4-7 and 8+ days late, and no delivery."""
+    return facts.groupBy(_delay_band(F.col("delivery_delay_days")).alias("delay_band")).agg(
+        F.count(F.lit(1)).alias("orders_count"),
+        F.count("review_score").alias("reviewed_orders"),
+        exact_mean("review_score", 4).cast(RATE).alias("avg_review_score"),
+        exact_share(F.col("review_score") <= 2).cast(RATE).alias("low_score_share"),
+    )
+
+
+REVIEW_SCORE_BY_DELAY_BAND_SQL = f"""{FACTS_CTE},
+banded AS (SELECT *, CASE WHEN delivery_delay_days IS NULL THEN 'no_delivery'
+                          WHEN delivery_delay_days < 0 THEN 'early'
+                          WHEN delivery_delay_days = 0 THEN 'on_the_day'
+                          WHEN delivery_delay_days <= 3 THEN 'late_1_3'
+                          WHEN delivery_delay_days <= 7 THEN 'late_4_7'
+                          ELSE 'late_8_plus' END AS delay_band FROM facts)
+SELECT delay_band, CAST(count(*) AS BIGINT) AS orders_count, CAST(count(review_score) AS BIGINT) AS reviewed_orders,
+       CAST({q.mean('review_score', 4)} AS DECIMAL(10,4)) AS avg_review_score,
+       CAST({q.share('review_score <= 2', 'review_score')} AS DECIMAL(10,4)) AS low_score_share
+FROM banded GROUP BY delay_band
+"""

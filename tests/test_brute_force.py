@@ -153,3 +153,19 @@ def test_approx_quantiles_within_rank_bound(spark, data_dir):
             assert v in vs
             assert sum(x < v for x in vs) < (q + 0.01) * n
             assert sum(x <= v for x in vs) >= (q - 0.01) * n
+
+
+def test_zip_centroid_drift_brute_force(spark, sf001):
+    groups = defaultdict(list)
+    for r in _rows(sf001, "geolocation"):
+        lat, lng, prefix = r["geolocation_lat"], r["geolocation_lng"], r["geolocation_zip_code_prefix"]
+        if prefix is not None and lat is not None and lng is not None:
+            groups[prefix].append((lat, lng))
+    got = {r["zip_code_prefix"]: r for r in jobs.zip_centroid_drift(spark, sf001).collect()}
+    assert set(got) == set(groups)
+    for prefix, points in groups.items():
+        (lat, lng), samples, kept, _ = _robust(points)
+        row = got[prefix]
+        assert (row["samples"], row["kept_samples"]) == (samples, kept)
+        mean = (float(row["mean_lat"]), float(row["mean_lng"]))
+        assert row["drift_km"] == pytest.approx(_distance(mean, (lat, lng)), abs=2e-3)
