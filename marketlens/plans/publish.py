@@ -17,6 +17,7 @@ run, and readers always take the newest committed one.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -323,3 +324,112 @@ def republish_month(spark: SparkSession, out_dir: str, month: str = "2018-08") -
     store.write_new(rows, path)
     store.commit(spark, root, run, [month])
     return spark.read.schema(rows.schema).parquet(path).select(*FACT_COLUMNS)
+
+
+# --------------------------------------------------------------------------- reference SQL
+
+_TABLE_NAME = re.compile(r"\b(" + "|".join(sorted(SOURCE_SCHEMAS, key=len, reverse=True)) + r")\b")
+
+
+def _rule_sql(name: str, alias: str) -> str:
+    """SQL CASE giving the first rule (after repeats) that a row of ``name`` breaks."""
+    parts = []
+    if name in PRIMARY_KEYS:
+        keys = PRIMARY_KEYS[name]
+        null_key = " OR ".join(f"{alias}.{k} IS NULL" for k in keys)
+        parts.append(f"WHEN {null_key} OR sh.contents > 1 THEN 'key'")
+    refs = [
+        f"({alias}.{col} IS NOT NULL AND {alias}.{col} NOT IN (SELECT {pc} FROM {p} WHERE {pc} IS NOT NULL))"
+        for c, col, p, pc in FOREIGN_KEYS if c == name
+    ]
+    if refs:
+        parts.append(f"WHEN {' OR '.join(refs)} THEN 'reference'")
+    required = [f"{alias}.{c} IS NULL" for c in REQUIRED_COLUMNS.get(name, ())]
+    if required:
+        parts.append(f"WHEN {' OR '.join(required)} THEN 'required'")
+    lengths = [f"length({alias}.{c}) > {n}" for c, n in COLUMN_LIMITS[name].items()]
+    if lengths:
+        parts.append(f"WHEN {' OR '.join(lengths)} THEN 'length'")
+    return "CASE " + " ".join(parts) + " END" if parts else "CAST(NULL AS VARCHAR)"
+
+
+def _judged_sql(name: str) -> str:
+    """Rows of ``name`` with ``copies`` and ``rule``; copies collapsed unless repeats are allowed."""
+    if name in REPEATS_ALLOWED:
+        return f"SELECT d.*, 1 AS copies, {_rule_sql(name, 'd')} AS rule FROM {name} d"
+    keys = PRIMARY_KEYS[name]
+    on = " AND ".join(f"sh.{k} = d.{k}" for k in keys)
+    return (
+        f"SELECT d.*, {_rule_sql(name, 'd')} AS rule FROM (SELECT *, count(*) AS copies FROM {name} GROUP BY ALL) d "
+        f"LEFT JOIN (SELECT {', '.join(keys)}, count(*) AS contents FROM (SELECT DISTINCT * FROM {name}) "
+        f"GROUP BY {', '.join(keys)}) sh ON {on}"
+    )
+
+
+def _clean_sql(name: str) -> str:
+    cols = ", ".join(SOURCE_SCHEMAS[name].fieldNames())
+    return f"SELECT {cols} FROM ({_judged_sql(name)}) WHERE rule IS NULL"
+
+
+def _quarantine_counts_sql(name: str) -> str:
+    judged = _judged_sql(name)
+    counts = (
+        f"SELECT '{name}' AS table_name, rule, CAST(count(*) AS BIGINT) AS row_count FROM ({judged}) "
+        f"WHERE rule IS NOT NULL GROUP BY rule"
+    )
+    if name in REPEATS_ALLOWED:
+        return counts
+    repeats = (
+        f"SELECT '{name}' AS table_name, 'repeated_row' AS rule, CAST(sum(copies - 1) AS BIGINT) AS row_count "
+        f"FROM ({judged}) HAVING sum(copies - 1) > 0"
+    )
+    return f"{counts}\nUNION ALL\n{repeats}"
+
+
+VALIDATE_AND_QUARANTINE_SQL = "\nUNION ALL\n".join(_quarantine_counts_sql(n) for n in SOURCE_SCHEMAS)
+
+_CLEAN_CTES = "WITH " + ",\n".join(f"clean_{n} AS ({_clean_sql(n)})" for n in SOURCE_SCHEMAS)
+
+
+def over_clean_tables(sql: str) -> str:
+    """Reference SQL ``sql`` rewritten to read the clean tables instead of the raw ones."""
+    return f"{_CLEAN_CTES}\nSELECT * FROM ({_TABLE_NAME.sub(lambda m: 'clean_' + m.group(1), sql)})"
+
+
+_MART_SQL = {
+    "order_facts": V.ORDER_FACTS_SQL,
+    "zip_centroids": V.ZIP_CENTROIDS_SQL,
+    "latest_reviews": V.LATEST_REVIEWS_SQL,
+    "seller_performance": V.SELLER_PERFORMANCE_SQL,
+    "date_dim": V.DATE_DIM_SQL,
+}
+
+PUBLISH_MARTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({over_clean_tables(sql)})"
+    for name, sql in _MART_SQL.items()
+)
+
+REPUBLISH_MONTH_SQL = f"SELECT * FROM ({over_clean_tables(V.ORDER_FACTS_SQL)}) WHERE order_month = '2018-08'"
+
+_REPORT_SQL = {
+    "monthly_revenue": R.MONTHLY_REVENUE_SQL,
+    "top_categories": R.TOP_CATEGORIES_SQL,
+    "revenue_by_state": R.REVENUE_BY_STATE_SQL,
+    "delivery_breakdown": R.DELIVERY_BREAKDOWN_SQL,
+    "delay_by_state": R.DELAY_BY_STATE_SQL,
+    "delay_trend": R.DELAY_TREND_SQL,
+    "review_distribution": R.REVIEW_DISTRIBUTION_SQL,
+    "repeat_customer_rate": R.REPEAT_CUSTOMER_RATE_SQL,
+    "review_by_category": R.REVIEW_BY_CATEGORY_SQL,
+    "review_by_lateness": R.REVIEW_BY_LATENESS_SQL,
+    "top_sellers": R.TOP_SELLERS_SQL,
+    "seller_locations": R.SELLER_LOCATIONS_SQL,
+    "worst_delay_sellers": R.WORST_DELAY_SELLERS_SQL,
+    "headline_kpis": R.HEADLINE_KPIS_SQL,
+    "revenue_yoy": R.REVENUE_YOY_SQL,
+}
+
+REFRESH_DASHBOARD_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report, CAST(count(*) AS BIGINT) AS row_count FROM ({over_clean_tables(sql)})"
+    for name, sql in _REPORT_SQL.items()
+)
