@@ -604,7 +604,8 @@ def delivery_by_route(t: Tables, facts: DataFrame) -> DataFrame:
     to both routes.
     """
     lines = distinct_by_key(
-        t.order_items.select("order_id", "order_item_id", "seller_id"), ["order_id", "order_item_id"])
+        t.order_items.select("order_id", "order_item_id", "seller_id"), ["order_id", "order_item_id"]
+    )
     sellers = t.sellers.select("seller_id", "seller_state")
     delivered = facts.where(F.col("is_late").isNotNull()).select(
         "order_id", "customer_state", "is_late", "delivery_days"
@@ -646,7 +647,8 @@ def seller_monthly_performance(t: Tables) -> DataFrame:
     """Per seller and purchase month: lines, orders, revenue and late lines (raw timestamps)."""
     lines = distinct_by_key(
         t.order_items.select("order_id", "order_item_id", "seller_id", "price", "freight_value"),
-        ["order_id", "order_item_id"]).join(t.sellers.select("seller_id"), "seller_id", "left_semi")
+        ["order_id", "order_item_id"],
+    ).join(t.sellers.select("seller_id"), "seller_id", "left_semi")
     orders = t.order_headers.select(
         "order_id",
         month_label("order_purchase_timestamp").alias("order_month"),
@@ -683,7 +685,8 @@ GROUP BY l.seller_id, order_month
 def _distinct_payments(order_payments: DataFrame) -> DataFrame:
     return distinct_by_key(
         order_payments.select("order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value"),
-        ["order_id", "payment_sequential"])
+        ["order_id", "payment_sequential"],
+    )
 
 
 def payment_mix_by_month(t: Tables) -> DataFrame:

@@ -160,7 +160,8 @@ def order_payment_totals(order_payments: DataFrame) -> DataFrame:
         order_payments.select(
             "order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value"
         ),
-        ["order_id", "payment_sequential"])
+        ["order_id", "payment_sequential"],
+    )
     return pays.groupBy("order_id").agg(
         F.sum("payment_value").alias("payment_value_total"),
         F.max("payment_installments").alias("payment_installments_max"),
@@ -284,7 +285,8 @@ def seller_line_rollup(t: Tables) -> DataFrame:
     """
     lines = distinct_by_key(
         t.order_items.select("order_id", "order_item_id", "seller_id", "price", "freight_value"),
-        ["order_id", "order_item_id"])
+        ["order_id", "order_item_id"],
+    )
     orders = t.order_headers.select(
         "order_id", "order_delivered_customer_date", "order_estimated_delivery_date"
     )
