@@ -13,6 +13,7 @@ import datetime as dt
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketlens.plans import quality as Q
 from marketlens.plans import reports as R
@@ -177,3 +178,9 @@ def test_quality_counts(spark, t):
     )
     fan = Q.join_fanout(V.order_facts(t), V.date_dim(t.order_headers))
     assert sum(r["joined_rows"] for r in fan.collect()) == 17
+
+
+def test_fact_and_seller_revenue_agree_without_nulls(t):
+    facts = V.order_facts(t).where(F.col("items_count").isNotNull())
+    perf = V.seller_performance(t)
+    assert facts.agg(F.sum("total_order_value")).first()[0] == perf.agg(F.sum("revenue")).first()[0] == D("462.00")
