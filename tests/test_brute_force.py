@@ -169,3 +169,24 @@ def test_zip_centroid_drift_brute_force(spark, sf001):
         assert (row["samples"], row["kept_samples"]) == (samples, kept)
         mean = (float(row["mean_lat"]), float(row["mean_lng"]))
         assert row["drift_km"] == pytest.approx(_distance(mean, (lat, lng)), abs=2e-3)
+
+
+def test_city_folding_udf_is_shipped_by_value(tmp_path):
+    import subprocess
+    import sys
+
+    from pyspark import cloudpickle
+
+    from marketlens.functions.text import _text_folder
+
+    blob = tmp_path / "fold.pkl"
+    blob.write_bytes(cloudpickle.dumps(_text_folder()))
+    # a fresh interpreter outside the repository cannot import the package
+    check = (
+        "import pickle, sys\n"
+        "assert 'marketlens' not in sys.modules\n"
+        f"fold = pickle.loads(open({str(blob)!r}, 'rb').read())\n"
+        "print(fold('  SA\\u0303O Paulo '))\n"
+    )
+    out = subprocess.run([sys.executable, "-I", "-c", check], cwd=tmp_path, capture_output=True, text=True, check=True)
+    assert out.stdout.strip() == "sao paulo"
