@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 
 def distinct_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop exact repeats of a composite key (rows equal on ``keys`` are copies).
+    """Drop exact repeats of rows keyed by ``keys``.
 
-    Planned as a partial de-duplication in every map task, a shuffle on the whole key and a
-    final de-duplication: a group of copies collapses before it moves, and one order with
-    very many lines is spread over tasks by its line numbers rather than sent to one task.
+    The sources promise that rows equal on ``keys`` are exact copies, so removing repeated
+    whole rows removes repeated keys. Whole-row distinct plans as a hash aggregate with a
+    partial de-duplication in every map task: a group of copies collapses before it moves,
+    and one order with very many lines is spread over tasks by its other columns rather
+    than sent to one task.
     """
-    return df.dropDuplicates(list(keys))
+    return df.select(*keys, *[c for c in df.columns if c not in keys]).distinct().select(*df.columns)
 
 
 def latest_per_key(df: DataFrame, key: str, order: Sequence[Column], keep: Sequence[str]) -> DataFrame:

@@ -120,11 +120,15 @@ def category_labels(products: DataFrame, translation: DataFrame) -> DataFrame:
 def order_item_totals(order_items: DataFrame, products: DataFrame, translation: DataFrame) -> DataFrame:
     """Per order of ``order_items``: lines, price and freight totals and the category label
     held by most lines (ties to the lowest label; ``unknown`` when a line has none)."""
-    labelled = order_items.select(
-        "order_id", "order_item_id", "product_id", "price", "freight_value"
-    ).join(category_labels(products, translation), "product_id", "left")
-    lines = distinct_by_key(labelled, ["order_id", "order_item_id"])
-    return lines.groupBy("order_id").agg(
+    # Repeats are dropped before the product join: the join is then followed by the
+    # order_id shuffle of the rollup, which leaves adaptive execution free to split the
+    # partition of a very popular product.
+    lines = distinct_by_key(
+        order_items.select("order_id", "order_item_id", "product_id", "price", "freight_value"),
+        ["order_id", "order_item_id"],
+    )
+    labelled = lines.join(category_labels(products, translation), "product_id", "left")
+    return labelled.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("items_count"),
         F.sum("price").alias("items_price_total"),
         F.sum("freight_value").alias("freight_total"),
