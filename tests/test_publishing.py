@@ -219,3 +219,16 @@ def test_views_registered_for_sql(spark, sf001):
     register_views(spark, read_tables(spark, sf001))
     n = spark.sql("SELECT count(*) FROM v_reviews_clean").first()[0]
     assert n == V.latest_reviews(read_tables(spark, sf001).order_reviews).count()
+
+
+def test_csv_sources_load_to_the_same_tables(spark, odd, scratch):
+    src = os.path.join(scratch, "csv")
+    for name in SOURCE_SCHEMAS:
+        L.write_csv_source(spark.read.parquet(f"{odd}/{name}.parquet"), f"{src}/{name}.csv")
+    out = os.path.join(scratch, "out")
+    counts = {r["table_name"]: r["row_count"] for r in L.load_raw_tables(spark, src, out, fmt="csv").collect()}
+    loaded = L.read_loaded_tables(spark, out)
+    for name in SOURCE_SCHEMAS:
+        original = _multiset(spark.read.parquet(f"{odd}/{name}.parquet").select(*SOURCE_SCHEMAS[name].fieldNames()))
+        assert counts[name] == sum(original.values())
+        assert _multiset(loaded[name].select(*SOURCE_SCHEMAS[name].fieldNames())) == original, name
