@@ -10,9 +10,11 @@ Scale. Identical coordinates behave identically, so samples are first collapsed
 distinct (group, lat, lng) with a weight — map-side partial aggregation shrinks a hot group
 before it moves. Every round is one join of those weighted samples with the small per-group
 state and one grouped sum with partial aggregation; coordinate sums are exact integers, so
-a rerun reproduces every centre bit for bit. Only groups still moving take part in a round,
-and the state is checkpointed into the shared checkpoint folder after each round so the
-lineage does not grow with the round count and a lost executor recomputes one round only.
+a rerun reproduces every centre bit for bit. Only groups still moving take part in a round;
+whenever their number halves, the working set of samples is cut down to theirs, so late
+rounds scan a fraction of the data. The state is checkpointed into the shared checkpoint
+folder after each round, so the lineage does not grow with the round count and a lost
+executor recomputes one round only.
 """
 
 from __future__ import annotations
@@ -92,16 +94,24 @@ def robust_centroids(
         .checkpoint()
     )
 
+    working, working_groups = weighted, None
     for r in range(1, max_rounds + 1):
         active = state.where(~F.col("done"))
-        if active.isEmpty():
+        active_groups = active.count()
+        if active_groups == 0:
             break
+        if working_groups is None:
+            working_groups = active_groups
+        elif active_groups <= working_groups // 2:
+            # Most groups have settled: keep only the samples of groups still moving.
+            working = working.join(active.select("k"), "k", "left_semi").checkpoint()
+            working_groups = active_groups
         near = great_circle_km(F.col("s_lat"), F.col("s_lng"), F.col("c_lat"), F.col("c_lng")) <= radius_km
         was_near = F.when(
             F.col("p_lat").isNull(), F.lit(True)
         ).otherwise(great_circle_km(F.col("s_lat"), F.col("s_lng"), F.col("p_lat"), F.col("p_lng")) <= radius_km)
         stats = (
-            weighted.join(active.select("k", "c_lat", "c_lng", "p_lat", "p_lng"), "k", "inner")
+            working.join(active.select("k", "c_lat", "c_lng", "p_lat", "p_lng"), "k", "inner")
             .select("k", "w", "u_lat", "u_lng", near.alias("sel"), was_near.alias("prev"))
             .groupBy("k")
             .agg(
