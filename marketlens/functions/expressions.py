@@ -97,7 +97,3 @@ def exact_mean(c: str | Column, places: int, in_scale: int = 0) -> Column:
 def exact_share(flag: Column, places: int = 4) -> Column:
     """Aggregate: share of rows where the boolean ``flag`` is true among rows where it is not NULL."""
     return rounded_quotient(F.count_if(flag), F.count(flag), places)
-
-
-def as_decimal(c: Column, precision: int, scale: int) -> Column:
-    return c.cast(DecimalType(precision, scale))

@@ -33,8 +33,6 @@ from marketlens.sources.tables import Tables, check_schema
 # Tables whose exact repeats are legitimate samples or reviews, never quarantined as copies.
 REPEATS_ALLOWED = ("geolocation", "order_reviews")
 
-RULES = ("repeated_row", "key", "reference", "required", "length")
-
 FACT_COLUMNS = [c.strip() for c in V.ORDER_FACT_COLUMNS.split(",")]
 
 

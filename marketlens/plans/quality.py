@@ -424,10 +424,6 @@ UNION ALL SELECT 'v_reviews_clean', CAST(count(*) AS BIGINT) FROM ({V.LATEST_REV
 UNION ALL SELECT 'v_geolocation', CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT geolocation_zip_code_prefix FROM geolocation)
 """
 
-# View names for ad hoc SQL over the analysis views.
-VIEW_NAMES = ("v_order_facts", "v_geolocation", "v_seller_performance", "v_reviews_clean", "v_date_dim")
-
-
 def register_views(spark: SparkSession, t: Tables) -> dict[str, DataFrame]:
     """Expose the five analysis views by name for SQL users, replacing earlier definitions."""
     centroids = V.zip_centroids(t.geolocation)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections import Counter, defaultdict
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -141,6 +141,8 @@ def test_validate_and_quarantine_brute_force(spark, odd, scratch):
         for r in P.validate_and_quarantine(L.read_raw_sources(spark, odd), scratch).collect()
     }
     assert got == _brute_force_rules(odd)
+    quarantined = P.read_quarantine(spark, scratch).groupBy("table_name", "rule").count().collect()
+    assert {(r["table_name"], r["rule"]): r["count"] for r in quarantined} == got
     clean = P.read_clean_tables(spark, scratch)
     raw_rows = pq.read_table(f"{odd}/order_items.parquet").num_rows
     rejected = sum(v for (t, _), v in got.items() if t == "order_items")
