@@ -273,6 +273,10 @@ def zip_centroid_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.zip_centroid_drift(V.zip_centroids(geo), robust_zip_centroids(spark, data_dir))
 
 
+def seller_late_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.seller_late_lift(read_tables(spark, data_dir))
+
+
 def review_score_by_delay_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.review_score_by_delay_band(facts(spark, data_dir))
 

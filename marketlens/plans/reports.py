@@ -21,7 +21,7 @@ from pyspark.sql.types import DecimalType
 from marketlens.functions.expressions import exact_mean, exact_ratio, exact_share, month_label, rounded_quotient
 from marketlens.operators.lines import distinct_by_key
 from marketlens.plans import sqltext as q
-from marketlens.plans.views import DATE_DIM_SQL, ORDER_FACTS_SQL, SELLER_PERFORMANCE_SQL
+from marketlens.plans.views import DATE_DIM_SQL, ITEM_LINES_SQL, ORDER_FACTS_SQL, SELLER_PERFORMANCE_SQL, seller_line_rollup
 from marketlens.sources.tables import Tables
 
 REVENUE = DecimalType(31, 2)
@@ -817,3 +817,52 @@ SELECT delay_band, CAST(count(*) AS BIGINT) AS orders_count, CAST(count(review_s
        CAST({q.share('review_score <= 2', 'review_score')} AS DECIMAL(10,4)) AS low_score_share
 FROM banded GROUP BY delay_band
 """
+
+
+# --------------------------------------------------------------------------- late sellers
+
+
+def seller_late_lift(t: Tables, min_orders: int = 10, min_lift: int = 2) -> DataFrame:
+    """Sellers with at least ``min_orders`` orders whose share of late lines is at least
+    ``min_lift`` times the marketplace's share.
+
+    Lines are the seller scorecard's: distinct lines of known sellers and orders, late when the
+    delivery timestamp is after the estimate, out of the lines whose order has both times.
+    ``lift`` = (late / timed) / (all late / all timed), exact, 4 places; the threshold is
+    applied to the exact ratio. Marketplace totals are scalar subqueries over every seller.
+    """
+    rollup = seller_line_rollup(t).join(t.sellers.select("seller_id"), "seller_id", "left_semi")
+    all_late = rollup.agg(F.sum("late_orders_count")).scalar()
+    all_timed = rollup.agg(F.sum("timed_lines")).scalar()
+    late, timed = F.col("late_orders_count"), F.col("timed_lines")
+    lifted = (late * all_timed) >= (timed * all_late * min_lift)
+    return rollup.where((F.col("orders_count") >= min_orders) & (timed > 0) & (all_late > 0) & lifted).select(
+        "seller_id",
+        "orders_count",
+        timed.alias("timed_lines"),
+        late.alias("late_lines"),
+        exact_ratio(late, timed, 4).cast(RATE).alias("late_share"),
+        rounded_quotient(late * all_timed, timed * all_late, 4).cast(DAYS).alias("lift"),
+    )
+
+
+SELLER_LATE_LIFT_SQL = f"""
+WITH lines AS ({ITEM_LINES_SQL}),
+per_line AS (
+  SELECT l.seller_id, l.order_id,
+         o.order_delivered_customer_date > o.order_estimated_delivery_date AS late,
+         o.order_delivered_customer_date IS NOT NULL AND o.order_estimated_delivery_date IS NOT NULL AS timed
+  FROM lines l JOIN order_headers o ON o.order_id = l.order_id
+  WHERE l.seller_id IN (SELECT seller_id FROM sellers)),
+per_seller AS (
+  SELECT seller_id, count(DISTINCT order_id) AS orders_count, count(*) FILTER (WHERE timed) AS timed_lines,
+         count(*) FILTER (WHERE late) AS late_lines FROM per_line GROUP BY seller_id),
+tot AS (SELECT sum(late_lines) AS all_late, sum(timed_lines) AS all_timed FROM per_seller)
+SELECT seller_id, CAST(orders_count AS BIGINT) AS orders_count, CAST(timed_lines AS BIGINT) AS timed_lines,
+       CAST(late_lines AS BIGINT) AS late_lines,
+       CAST({q.int_ratio('late_lines', 'timed_lines', 4)} AS DECIMAL(10,4)) AS late_share,
+       CAST({q.int_ratio('late_lines * all_timed', 'timed_lines * all_late', 4)} AS DECIMAL(14,4)) AS lift
+FROM per_seller, tot
+WHERE orders_count >= 10 AND timed_lines > 0 AND all_late > 0
+  AND CAST(late_lines AS HUGEINT) * all_timed >= CAST(timed_lines AS HUGEINT) * all_late * 2
+"""

@@ -25,6 +25,7 @@ BATCH_JOBS = [
     "timeline_anomalies", "geolocation_outliers", "customer_state_mismatch", "zip_city_spellings",
     "dedup_row_counts", "approx_distinct_customers_by_month", "approx_seller_order_counts",
     "approx_delivery_days_quantiles", "review_text_decoding", "assign_review_keys",
+    "seller_late_lift", "review_score_by_delay_band",
 ]
 
 # Jobs whose purpose involves every column of the raw reviews, text included.
