@@ -42,3 +42,11 @@ def test_top_k_parameters(spark, sf001):
         sf001,
         R.LATE_SELLER_CONCENTRATION_SQL.replace("orders_count >= 10", "orders_count >= 30").replace("LIMIT 10", "LIMIT 5"),
     )
+
+
+def test_seller_late_lift_parameters(spark, sf001):
+    t = read_tables(spark, sf001)
+    sql = R.SELLER_LATE_LIFT_SQL.replace("orders_count >= 10", "orders_count >= 20").replace(
+        "* all_late * 2", "* all_late * 1"
+    )
+    compare(R.seller_late_lift(t, min_orders=20, min_lift=1), sf001, sql)
