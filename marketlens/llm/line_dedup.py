@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from marketlens.llm.arrays import BLANKS, map_rows, sliced
 from marketlens.llm.sketches import is_set, raise_slots, repeated_slots
+from marketlens.session import shared_dir
 
 FILTER_SLOTS = 1 << 26
 HASHES = 4
@@ -84,6 +85,9 @@ def drop_common_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", m
     key = docs.schema[id].dataType.simpleString()
     lines = docs.select(F.col(id).alias("_id"), F.col(text).alias("_text")).mapInArrow(suspects, f"_k1 long, _k2 long, _id {key}, _place int, _fresh int")
     common = lines.groupBy("_k1", "_k2").agg(F.sum("_fresh").alias("_docs"), F.min(F.struct("_id", "_place")).alias("_first")).where(F.col("_docs") >= min_docs)
+    # Written out, the keys join as a plain table, and Spark can split a line that a third of the documents have.
+    shared_dir(spark)
+    common = common.checkpoint()
     dropped = lines.join(common, ["_k1", "_k2"])
     if keep_first:
         dropped = dropped.where(F.struct("_id", "_place") != F.col("_first"))
