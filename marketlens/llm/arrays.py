@@ -114,7 +114,7 @@ def windows(values: np.ndarray, row: np.ndarray, size: int, base: int = 0x9E3779
     return mix((sums[at + size] - sums[at]) * powers(pow(base, -1, 1 << 64), len(values))[at]), at
 
 
-def map_rows(df: DataFrame, function: Callable, added: list[T.StructField], text: str, drop: tuple[str, ...] = ()) -> DataFrame:
+def map_rows(df: DataFrame, function: Callable, added: list[T.StructField], text: str, drop: tuple[str, ...] = (), size: int = SLICE_BYTES) -> DataFrame:
     """``df`` with columns that ``function(batch)`` computes, as a dict of arrays, from slices of its rows.
 
     A column of ``df`` with the name of a result column, in any letter case, gives way to it.
@@ -125,7 +125,7 @@ def map_rows(df: DataFrame, function: Callable, added: list[T.StructField], text
     names = [f.name for f in added]
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, text):
+        for batch in sliced(batches, text, size):
             new = function(batch)
             yield pa.RecordBatch.from_arrays([batch.column(k) for k in kept] + [pa.array(new[k]) for k in names], names=kept + names)
 
