@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.arrays import mix, sliced, split_words, utf8, windows
@@ -19,6 +19,7 @@ from marketlens.session import shared_dir
 
 SIGNATURE = 128
 BAND = 4
+NEIGHBOURS = 8
 FILTER_SLOTS = 1 << 26
 
 
@@ -100,8 +101,8 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", siz
 
     sketches = texts.mapInArrow(sketch, f"_id {kind}, _n long, _s1 long, _s2 long, _bands array<long>").checkpoint()
     equal = sketches.where("_n > 0").groupBy("_s1", "_s2", "_n").agg(F.min("_id").alias("_class"))
-    keys = sketches.join(equal.select(F.col("_class").alias("_id")), "_id", "left_semi").select("_id", "_n", F.explode("_bands").alias("_key"))
-    shared = keys.groupBy("_key").agg(F.min(F.struct("_id", "_n")).alias("_center"), F.min("_n").alias("_least"), F.count("*").alias("_size")).where("_size > 1")
+    keys = sketches.join(equal.select(F.col("_class").alias("_id")), "_id", "left_semi").select("_id", "_n", F.posexplode("_bands").alias("_band", "_key"))
+    shared = keys.groupBy("_key").agg(F.min(F.struct("_id", "_n")).alias("_center"), F.count("*").alias("_size")).where("_size > 1")
     members = keys.join(shared, "_key").drop("_size").checkpoint()
 
     def mark(batch: pa.RecordBatch, counters: np.ndarray) -> None:
@@ -145,30 +146,15 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", siz
     links = confirmed(near.select(F.col("_center._id").alias("a"), F.col("_id").alias("b")))
     groups = connected_components(links).checkpoint()
 
-    # ... then those still apart from it meet the others of the band, unless too many of their
-    # shingles occur nowhere else for any link.
-    def count(batch: pa.RecordBatch, counters: np.ndarray) -> None:
-        for value in batch.column(0):
-            if value.is_valid and len(value.as_buffer()):
-                slots = (np.frombuffer(value.as_buffer(), np.uint64) % np.uint64(FILTER_SLOTS)).astype(np.int64)
-                raise_slots(counters, slots, np.ones(len(slots), np.int64))
-
-    repeated = spark.sparkContext.broadcast(repeated_slots(sets, "_set", FILTER_SLOTS, count))
-
-    def overlap(batches):
-        for batch in batches:
-            most = [int(is_set(repeated.value, (np.frombuffer(x.as_buffer(), np.uint64) % np.uint64(FILTER_SLOTS)).astype(np.int64)).sum()) for x in batch.column("_set")]
-            yield pa.RecordBatch.from_arrays([batch.column("_id"), pa.array(most, pa.int64())], names=["_id", "_most"])
-
-    most = sets.mapInArrow(overlap, f"_id {kind}, _most long")
+    # ... then its nearest neighbours there, in the order of the bands that follow: the more of
+    # them two documents share, the closer they stand. A large band costs no more per document.
     named = groups.select(F.col("id").alias("_id"), F.col("component").alias("_group"))
-    placed = members.join(most, "_id").join(named, "_id", "left").withColumn("_group", F.coalesce("_group", "_id"))
-    centers = named.select(F.col("_id").alias("_c"), F.col("_group").alias("_main"))
-    apart = placed.withColumn("_c", F.col("_center._id")).join(centers, "_c", "left").where(F.col("_group") != F.coalesce("_main", "_c"))
-    apart = apart.where(possible(F.col("_most"), F.col("_n"), F.greatest("_least", F.ceil(F.col("_n") * percent / 100))))
-    others = placed.select("_key", F.col("_id").alias("b"), F.col("_n").alias("_bn"), F.col("_most").alias("_bmost"), F.col("_group").alias("_bgroup"))
-    crossing = apart.join(others, "_key").where((F.col("_group") != F.col("_bgroup")) & possible(F.least("_most", "_bmost", "_n", "_bn"), F.col("_n"), F.col("_bn")))
-    more = confirmed(crossing.select(F.least("_id", "b").alias("a"), F.greatest("_id", "b").alias("b")))
+    placed = members.join(sketches.select("_id", "_bands"), "_id").join(named, "_id", "left").withColumn("_group", F.coalesce("_group", "_id"))
+    following = [F.get("_bands", (F.col("_band") + k) % F.size("_bands")) for k in (1, 2, 3)]
+    order = Window.partitionBy("_key").orderBy(*following, "_id")
+    beside = F.array(*(F.lag(F.struct("_id", "_n", "_group"), k).over(order) for k in range(1, NEIGHBOURS + 1)))
+    crossing = placed.withColumn("_beside", beside).select("_id", "_n", "_group", F.explode("_beside").alias("_other")).where((F.col("_group") != F.col("_other._group")) & possible(F.least("_n", "_other._n"), F.col("_n"), F.col("_other._n")))
+    more = confirmed(crossing.select(F.least("_id", "_other._id").alias("a"), F.greatest("_id", "_other._id").alias("b")))
     if not more.isEmpty():
         groups = connected_components(links.union(more))
 
