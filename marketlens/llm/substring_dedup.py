@@ -34,7 +34,7 @@ def marks(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Where windows of ``size`` words start, and a mark for each: its least half-size window.
 
     Equal windows have equal marks, and neighbours mostly share theirs, so the sketch needs
-    one count for each run of a mark instead of one for each window.
+    one count for each mark of a document instead of one for each window.
     """
     half = max(1, size // 2)
     hashes, at = windows(words.hash, words.row, half)
@@ -63,9 +63,14 @@ def drop_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "tex
     spark = docs.sparkSession
 
     def count(batch: pa.RecordBatch, counters: np.ndarray) -> None:
-        starts, mark = marks(split_words(*utf8(batch.column(0))), size)
+        words = split_words(*utf8(batch.column(0)))
+        starts, mark = marks(words, size)
         if len(mark):
-            run = np.append(True, (mark[1:] != mark[:-1]) | (np.diff(starts) > 1))
+            # Once for each document, so that one repeating itself raises no suspicion.
+            row = words.row[starts]
+            run = np.flatnonzero(np.append(True, (mark[1:] != mark[:-1]) | (row[1:] != row[:-1])))
+            run = run[np.lexsort((row[run], mark[run]))]
+            run = run[np.append(True, (mark[run][1:] != mark[run][:-1]) | (row[run][1:] != row[run][:-1]))]
             for slots in _slots(mark[run], sketch_width):
                 raise_slots(counters, slots, np.ones(len(slots), np.int64))
 
