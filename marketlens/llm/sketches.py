@@ -29,40 +29,53 @@ def raise_slots(counters: np.ndarray, slots: np.ndarray, counts: np.ndarray) ->
         counters[slots[first]] = np.minimum(total, CEILING)
 
 
-def repeated_slots(docs: DataFrame, text: str, size: int, count: Callable[[pa.RecordBatch, np.ndarray], None]) -> np.ndarray:
-    """One bit per slot, set where ``count`` has raised the slot at least twice over all rows.
+def merged_array(docs: DataFrame, text: str, size: int, kind: type, count: Callable[[pa.RecordBatch, np.ndarray], None], add: Callable, finish: Callable) -> np.ndarray:
+    """An array of ``size`` numbers that ``count`` fills in each partition and ``add`` merges in place.
 
-    Partial arrays travel compressed and in segments, so no task merges more than its segments
-    and the result has ``size / 8`` bytes.
+    Partial arrays travel compressed and in segments, so no task merges more than its segments.
+    ``finish`` turns a merged segment into what the driver receives.
     """
+    width = np.dtype(kind).itemsize
+
+    def row(segment: int, part: bytes) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"segment": pa.array([segment], pa.int32()), "part": pa.array([part], pa.binary())})
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters = np.zeros(size, np.uint8)
+        counters = np.zeros(size, kind)
         for batch in sliced(batches, text):
             count(batch, counters)
         for at in range(0, size, SEGMENT):
             part = counters[at : at + SEGMENT]
             if part.any():
-                packed = pa.compress(part.tobytes(), codec="zstd", asbytes=True)
-                yield pa.RecordBatch.from_pydict({"segment": pa.array([at // SEGMENT], pa.int32()), "part": pa.array([packed], pa.binary())})
+                yield row(at // SEGMENT, pa.compress(part.tobytes(), codec="zstd", asbytes=True))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for segment, part in zip(batch.column(0).to_pylist(), batch.column(1)):
                 length = min(SEGMENT, size - segment * SEGMENT)
-                total = sums.setdefault(segment, np.zeros(length, np.uint8))
-                total += np.frombuffer(pa.decompress(part.as_buffer(), length, codec="zstd"), np.uint8)
-                np.minimum(total, CEILING, out=total)
+                total = sums.setdefault(segment, np.zeros(length, kind))
+                add(total, np.frombuffer(pa.decompress(part.as_buffer(), length * width, codec="zstd"), kind))
         for segment, total in sums.items():
-            yield pa.RecordBatch.from_pydict({"segment": pa.array([segment], pa.int32()), "part": pa.array([np.packbits(total >= 2).tobytes()], pa.binary())})
+            yield row(segment, finish(total).tobytes())
 
     schema = "segment int, part binary"
-    bits = np.zeros(size // 8, np.uint8)
-    for row in docs.select(text).mapInArrow(partial, schema).repartition("segment").mapInArrow(merge, schema).toLocalIterator():
-        at = row.segment * SEGMENT // 8
-        bits[at : at + len(row.part)] = np.frombuffer(row.part, np.uint8)
-    return bits
+    whole = finish(np.zeros(size, kind))
+    step = len(finish(np.zeros(SEGMENT, kind)))
+    for found in docs.select(text).mapInArrow(partial, schema).repartition("segment").mapInArrow(merge, schema).toLocalIterator():
+        part = np.frombuffer(found.part, whole.dtype)
+        whole[found.segment * step : found.segment * step + len(part)] = part
+    return whole
+
+
+def repeated_slots(docs: DataFrame, text: str, size: int, count: Callable[[pa.RecordBatch, np.ndarray], None]) -> np.ndarray:
+    """One bit per slot, set where ``count`` has raised the slot at least twice over all rows."""
+
+    def add(total: np.ndarray, part: np.ndarray) -> None:
+        total += part
+        np.minimum(total, CEILING, out=total)
+
+    return merged_array(docs, text, size, np.uint8, count, add, lambda total: np.packbits(total >= 2))
 
 
 def is_set(bits: np.ndarray, slots: np.ndarray) -> np.ndarray:
