@@ -98,7 +98,7 @@ def score_texts(docs: DataFrame, training: DataFrame, id: str = "doc_id", text:
     kind = docs.schema[id].dataType.simpleString()
 
     def count_words(batches):
-        for batch in sliced(batches, text, 16 << 20):
+        for batch in sliced(batches, text, 3 << 20):
             hashes, codes, _ = tokens(batch.column(text))
             found, where, n = np.unique(hashes, return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(codes[where].astype(np.int32)), pa.array(n)], names=["_word", "_code", "_n"])
