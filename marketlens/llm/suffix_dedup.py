@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +23,7 @@ from marketlens.session import shared_dir
 SEGMENT = 1 << 23
 FILTER_SLOTS = 1 << 28
 FILTER_ROWS = 2
+STRETCH_BYTES = 32 << 20
 END = 0xFF  # ends a snippet; no UTF-8 text holds this byte
 
 
@@ -124,6 +125,7 @@ def drop_repeated_bytes(docs: DataFrame, id: str = "doc_id", text: str = "text",
     repeated = spark.sparkContext.broadcast(repeated_marks(docs, text, size))
 
     def snippets(batches):
+        """Snippets that may repeat, with their mark, document and place."""
         for batch in sliced(batches, "_text", 1 << 20):
             data, bounds, starts, mark = byte_marks(batch.column("_text"), size)
             if not len(starts):
@@ -141,10 +143,29 @@ def drop_repeated_bytes(docs: DataFrame, id: str = "doc_id", text: str = "text",
 
     texts = docs.where(F.col(id).isNotNull()).select(F.col(id).alias("_id"), F.col(text).alias("_text"))
     found = texts.mapInArrow(snippets, f"_mark long, _piece binary, _id {kind.simpleString()}, _at long")
-    # Equal snippets count once, with their first and last document; marks of one document drop out.
-    distinct = found.groupBy("_mark", "_piece").agg(F.min("_id").alias("_first"), F.max("_id").alias("_last"))
-    shared = distinct.groupBy("_mark").agg(F.min("_first").alias("_f"), F.max("_last").alias("_l")).where("_f < _l").select("_mark")
-    candidates = distinct.join(shared, "_mark").select("_mark", "_piece", "_first").repartition("_mark")
+
+    def collapsed(batches):
+        """Equal snippets of a stretch of documents as one, with the first and last id."""
+        waiting: list[pa.RecordBatch] = []
+
+        def merged():
+            table = pa.Table.from_batches(waiting).group_by(["_mark", "_piece"]).aggregate([("_id", "min"), ("_id", "max")])
+            waiting.clear()
+            return table.select(["_mark", "_piece", "_id_min", "_id_max"]).rename_columns(["_mark", "_piece", "_first", "_last"]).to_batches()
+
+        for batch in snippets(batches):
+            waiting.append(batch)
+            if sum(x.nbytes for x in waiting) > STRETCH_BYTES:
+                yield from merged()
+        if waiting:
+            yield from merged()
+
+    # All snippets of a mark meet once, each as often as there are stretches at most.
+    own = kind.simpleString()
+    met = texts.mapInArrow(collapsed, f"_mark long, _piece binary, _first {own}, _last {own}").repartition("_mark")
+    distinct = met.groupBy("_mark", "_piece").agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"))
+    together = Window.partitionBy("_mark")
+    candidates = distinct.withColumn("_f", F.min("_first").over(together)).withColumn("_l", F.max("_last").over(together)).where("_f < _l").select("_mark", "_piece", "_first")
 
     def owners(batches):
         shards, rows = [], []
@@ -173,34 +194,36 @@ def drop_repeated_bytes(docs: DataFrame, id: str = "doc_id", text: str = "text",
         np.minimum.at(owner, interval[merged][full], rank[snippet[full]])
         at = 0
         for (order, _, bounds), batch in zip(shards, rows):
-            best = np.empty(len(order), np.int64)
-            best[order] = np.where(full[at : at + len(order)], owner[interval[merged[at : at + len(order)]]], -1)
+            best = np.full(len(order), -1)
+            here = slice(at, at + len(order))
+            best[order[full[here]]] = owner[interval[merged[here]][full[here]]]
             at += len(order)
-            windows = np.diff(bounds) - size
-            best = best[best >= 0]
-            lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(windows)).astype(np.int32)), ranks.dictionary.take(pa.array(sort[best])))
-            yield pa.RecordBatch.from_arrays([batch.column("_mark"), batch.column("_piece"), lists], names=["_mark", "_piece", "_owners"])
+            # Neighbouring windows mostly have one owner, so they go out as runs.
+            place = np.flatnonzero(best >= 0)
+            piece, best = np.searchsorted(bounds, place, "right") - 1, best[place]
+            new = np.flatnonzero(np.append(True, (piece[1:] != piece[:-1]) | (best[1:] != best[:-1])))
+            last = np.append(new[1:], len(place)) - 1
+            which = pa.array(piece[new])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("_mark").take(which), batch.column("_piece").take(which), pa.array((place[new] - bounds[piece[new]]).astype(np.int32)), pa.array((place[last] - bounds[piece[new]]).astype(np.int32)), ranks.dictionary.take(pa.array(sort[best[new]]))],
+                names=["_mark", "_piece", "_from", "_to", "_owner"])
 
     def pc_join(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         pieces = [x + bytes([END]) for x in column.to_pylist()]
         return np.frombuffer(b"".join(pieces), np.uint8), np.append(0, np.cumsum([len(x) for x in pieces]))
 
-    owned = candidates.mapInArrow(owners, T.StructType([T.StructField("_mark", T.LongType()), T.StructField("_piece", T.BinaryType()), T.StructField("_owners", T.ArrayType(kind))]))
-    owned = owned.select("_mark", F.xxhash64("_piece").alias("_hash"), "_owners").checkpoint()
-    places = found.select("_mark", F.xxhash64("_piece").alias("_hash"), "_id", "_at").join(owned, ["_mark", "_hash"])
-    covered = F.filter(F.transform("_owners", lambda owner, i: F.when(owner < F.col("_id"), F.col("_at") + i)), lambda x: x.isNotNull())
-    covers = places.select("_id", covered.alias("_starts")).where(F.size("_starts") > 0).groupBy("_id").agg(F.flatten(F.collect_list("_starts")).alias("_starts"))
+    owned = candidates.mapInArrow(owners, f"_mark long, _piece binary, _from int, _to int, _owner {own}").select("_mark", F.xxhash64("_piece").alias("_hash"), "_from", "_to", "_owner")
+    places = found.select("_mark", F.xxhash64("_piece").alias("_hash"), "_id", "_at").join(owned, ["_mark", "_hash"]).where("_owner < _id")
+    covers = places.groupBy("_id").agg(F.collect_list(F.col("_at") + F.col("_from")).alias("_starts"), F.collect_list(F.col("_at") + F.col("_to")).alias("_ends"))
 
     def clean(batch: pa.RecordBatch) -> dict:
         out = {"kept": [], "n_bytes": [], "n_removed": [], "n_spans": []}
-        for value, starts in zip(batch.column(text).cast(pa.binary()).to_pylist(), batch.column("_starts")):
+        for value, starts, ends in zip(batch.column(text).cast(pa.binary()).to_pylist(), batch.column("_starts"), batch.column("_ends")):
             value = value or b""
             removed = spans = 0
             size_ = len(value)
             if starts.is_valid:
-                edge, at = np.zeros(size_ + 1, np.int32), np.unique(starts.values.to_numpy())
-                edge[at] += 1
-                edge[at + size] -= 1
+                edge = np.bincount(starts.values.to_numpy(), minlength=size_ + 1) - np.bincount(ends.values.to_numpy() + size, minlength=size_ + 1)
                 gone = np.cumsum(edge[:-1]) > 0
                 removed, spans = int(gone.sum()), int((gone & ~np.append(False, gone[:-1])).sum())
                 value = np.frombuffer(value, np.uint8)[~gone].tobytes()
@@ -210,7 +233,7 @@ def drop_repeated_bytes(docs: DataFrame, id: str = "doc_id", text: str = "text",
 
     joined = docs.join(covers, docs[id] == covers["_id"], "left").drop("_id")
     added = [T.StructField("kept", T.BinaryType())] + [T.StructField(x, T.LongType()) for x in ("n_bytes", "n_removed", "n_spans")]
-    return map_rows(joined, clean, added, text, drop=("_starts", text))
+    return map_rows(joined, clean, added, text, drop=("_starts", "_ends", text))
 
 
 def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
