@@ -19,7 +19,7 @@ from marketlens.session import shared_dir
 
 SIGNATURE = 128
 BAND = 4
-NEIGHBOURS = 8
+NEIGHBOURS = 2
 FILTER_SLOTS = 1 << 26
 
 
