@@ -102,7 +102,7 @@ def drop_common_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", m
             n_dropped.append(len(gone))
         return {text: pa.array(kept, pa.binary()).cast(pa.string()), "n_lines": np.array(n_lines, np.int64), "n_dropped": np.array(n_dropped, np.int64)}
 
-    joined = docs.join(dropped, docs[id] == dropped["_id"], "left").drop("_id")
+    joined = docs.join(dropped, docs[id] == dropped["_id"], "left").drop(dropped["_id"])
     added = [T.StructField(text, T.StringType()), T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())]
     return map_rows(joined, clean, added, text, drop=("_places",))
 

@@ -113,7 +113,7 @@ def drop_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "tex
             kept.append(b" ".join(words))
         return {text: pa.array(kept, pa.binary()).cast(pa.string()), "n_words": np.array(n_words, np.int64), "n_removed": np.array(n_removed, np.int64)}
 
-    joined = docs.join(covers, docs[id] == covers["_id"], "left").drop("_id")
+    joined = docs.join(covers, docs[id] == covers["_id"], "left").drop(covers["_id"])
     added = [T.StructField(text, T.StringType()), T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())]
     return map_rows(joined, clean, added, text, drop=("_starts",))
 

@@ -231,7 +231,7 @@ def drop_repeated_bytes(docs: DataFrame, id: str = "doc_id", text: str = "text",
                 out[name].append(x)
         return {"kept": pa.array(out.pop("kept"), pa.binary())} | {k: np.array(v, np.int64) for k, v in out.items()}
 
-    joined = docs.join(covers, docs[id] == covers["_id"], "left").drop("_id")
+    joined = docs.join(covers, docs[id] == covers["_id"], "left").drop(covers["_id"])
     added = [T.StructField("kept", T.BinaryType())] + [T.StructField(x, T.LongType()) for x in ("n_bytes", "n_removed", "n_spans")]
     return map_rows(joined, clean, added, text, drop=("_starts", "_ends", text))
 

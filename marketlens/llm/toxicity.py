@@ -104,7 +104,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: s
             yield pa.RecordBatch.from_arrays([batch.column("_label"), pa.ListArray.from_arrays(pa.array(ends), pa.array(term.astype(np.int32)))], names=["_label", "_terms"])
 
     # The sample has a fixed bound, so it is broadcast and the texts stay where they are.
-    texts = docs.join(F.broadcast(sample), docs[id] == sample["_id"]).select(F.col(text).alias("_text"), "_label")
+    texts = docs.select(F.col(id).alias("_id"), F.col(text).alias("_text")).join(F.broadcast(sample), "_id").select("_text", "_label")
     learned = texts.mapInArrow(extract, "_label int, _terms array<int>").toArrow()
     listed = learned.column("_terms").combine_chunks()
     listed = listed if isinstance(listed, pa.Array) else pa.array([], pa.list_(pa.int32()))
