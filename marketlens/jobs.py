@@ -329,7 +329,11 @@ def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def republish_month(spark: SparkSession, data_dir: str, month: str = "2018-08") -> DataFrame:
     out = _output_dir(spark, data_dir)
-    P.publish_marts(L.read_raw_sources(spark, data_dir), out)
+    raw = L.read_raw_sources(spark, data_dir)
+    if P.is_published(spark, out):
+        P.validate_and_quarantine(raw, out)
+    else:
+        P.publish_marts(raw, out)
     return P.republish_month(spark, out, month)
 
 

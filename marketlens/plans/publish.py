@@ -115,12 +115,17 @@ def validate_and_quarantine(raw: dict[str, DataFrame], out_dir: str) -> DataFram
     store.write_new(reduce(lambda a, b: a.unionByName(b), quarantined), f"{base}/quarantine", ["table_name"])
     store.commit(spark, root, run, list(raw))
     return (
-        spark.read.parquet(f"{base}/quarantine")
+        _quarantined(spark, base)
         .groupBy("table_name", "rule")
         .agg(F.count(F.lit(1)).alias("row_count"))
     )
 
 
+def _quarantined(spark: SparkSession, base: str) -> DataFrame:
+    """Set-aside rows of one run; the declared schema holds when no row was, and so no file exists."""
+    return spark.read.schema("rule string, row string, table_name string").parquet(f"{base}/quarantine")
+
+
 def read_clean_tables(spark: SparkSession, out_dir: str) -> Tables:
     """The current clean tables written by :func:`validate_and_quarantine`."""
     base = store.current_path(spark, f"{out_dir}/validated")
@@ -133,7 +138,7 @@ def read_clean_tables(spark: SparkSession, out_dir: str) -> Tables:
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current quarantined rows: table_name, rule and the row as JSON."""
-    return spark.read.parquet(f"{store.current_path(spark, f'{out_dir}/validated')}/quarantine")
+    return _quarantined(spark, store.current_path(spark, f"{out_dir}/validated"))
 
 
 # --------------------------------------------------------------------------- marts
@@ -216,6 +221,10 @@ def read_mart(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), [kept, *replaced])
 
 
+def is_published(spark: SparkSession, out_dir: str) -> bool:
+    return store.latest_run(spark, f"{out_dir}/marts") is not None
+
+
 def register_marts(spark: SparkSession, out_dir: str) -> None:
     """Register every current mart as a temporary view named after it, for SQL users."""
     for name in MARTS:
@@ -312,7 +321,7 @@ def republish_month(spark: SparkSession, out_dir: str, month: str = "2018-08") -
     """Recompute one purchase month of the published facts from the current clean tables.
 
     The month's rows go into a fresh folder that, once committed, replaces that month in
-    :func:`read_mart`; the published folders of every other month are not touched. A month
+    :func:`read_mart` and in the registered ``order_facts``; the published folders of every other month are not touched. A month
     without orders yields no rows, so the month disappears from the facts.
     """
     rows = facts_for_month(read_clean_tables(spark, out_dir), month)
@@ -321,6 +330,7 @@ def republish_month(spark: SparkSession, out_dir: str, month: str = "2018-08") -
     path = store.run_path(root, run)
     store.write_new(rows, path)
     store.commit(spark, root, run, [month])
+    register_marts(spark, out_dir)
     return spark.read.schema(rows.schema).parquet(path).select(*FACT_COLUMNS)
 
 

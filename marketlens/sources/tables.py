@@ -82,9 +82,22 @@ class Tables:
         return Tables(**{**self.as_dict(), **changes})
 
 
+class StoredTables(Tables):
+    """The sources of a folder, each opened and checked when it is first used."""
+
+    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+        object.__setattr__(self, "_place", (spark, data_dir))
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in SOURCE_SCHEMAS:
+            raise AttributeError(name)
+        object.__setattr__(self, name, read_source(*self._place, name))
+        return self.__dict__[name]
+
+
 def read_tables(spark: SparkSession, data_dir: str) -> Tables:
-    """Read all nine sources of ``data_dir`` lazily, checking each schema."""
-    return Tables(**{name: read_source(spark, data_dir, name) for name in SOURCE_SCHEMAS})
+    """The nine sources of ``data_dir``; a job needs only those that it uses to exist."""
+    return StoredTables(spark, data_dir)
 
 
 def tables_from_dict(frames: dict[str, DataFrame]) -> Tables:
