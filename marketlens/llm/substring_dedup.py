@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from marketlens.llm.arrays import Words, map_rows, mix, sliced, split_words, utf8, windows
 from marketlens.llm.sketches import is_set, raise_slots, repeated_slots
-from marketlens.session import shared_dir
+from marketlens.session import new_run_id, work_path
 
 SKETCH_ROWS = 3
 SKETCH_WIDTH = 1 << 25
@@ -94,8 +94,10 @@ def drop_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "tex
     key = docs.schema[id].dataType.simpleString()
     found = docs.where(F.col(id).isNotNull()).select(F.col(id).alias("_id"), F.col(text).alias("_text")).mapInArrow(suspects, f"_h long, _c int, _id {key}, _at int")
     # Written out, the owners join as a plain table, and Spark can split a window that many documents have.
-    shared_dir(spark)
-    owners = found.groupBy("_h", "_c").agg(F.min("_id").alias("_owner"), F.max("_id").alias("_last")).where("_owner < _last").drop("_last").checkpoint()
+    written = work_path(spark, "passage-owners", new_run_id())
+    owners = found.groupBy("_h", "_c").agg(F.min("_id").alias("_owner"), F.max("_id").alias("_last")).where("_owner < _last").drop("_last")
+    owners.write.parquet(written)
+    owners = spark.read.parquet(written)
     covers = found.join(owners, ["_h", "_c"]).where("_id > _owner").groupBy("_id").agg(F.collect_list("_at").alias("_starts"))
 
     def clean(batch: pa.RecordBatch) -> dict:
