@@ -56,19 +56,21 @@ def logits(model: ToxicityModel, row: np.ndarray, term: np.ndarray, rows: int) -
     return model.bias + np.bincount(row, model.weight[term], rows) + ((sums**2).sum(axis=1) - squares) / 2, sums
 
 
-def fit_factorization_machine(row: np.ndarray, term: np.ndarray, label: np.ndarray, factors: int = 8, most_terms: int = 4096, least_ratio: float = 15.0, steps: int = 300) -> ToxicityModel:
-    """Fit by gradient descent (Adam) on the terms whose log-likelihood ratio between the classes stands out."""
-    size = 1 << TERM_BITS
-    share = max(label.mean(), 1e-9) if len(label) else 0.5
-    toxic, all_ = np.bincount(term, label[row], size), np.bincount(term, minlength=size)
+def distinctive_terms(toxic: np.ndarray, all_: np.ndarray, share: float, most_terms: int = 4096, least_ratio: float = 15.0) -> np.ndarray:
+    """For each hashed term its place among those whose log-likelihood ratio between the classes stands out, or -1."""
     clean, expected = all_ - toxic, all_ * share
     with np.errstate(divide="ignore", invalid="ignore"):
         ratio = 2 * (np.where(toxic > 0, toxic * np.log(toxic / expected), 0) + np.where(clean > 0, clean * np.log(clean / (all_ - expected)), 0))
     chosen = np.argsort(-np.nan_to_num(ratio), kind="stable")[:most_terms]
     chosen = chosen[np.nan_to_num(ratio)[chosen] >= least_ratio]
-    column = np.full(size, -1, np.int64)
+    column = np.full(len(all_), -1, np.int64)
     column[chosen] = np.arange(len(chosen))
-    row, term = row[column[term] >= 0], column[term][column[term] >= 0]
+    return column
+
+
+def fit_factorization_machine(row: np.ndarray, term: np.ndarray, label: np.ndarray, column: np.ndarray, share: float, factors: int = 8, steps: int = 300) -> ToxicityModel:
+    """Fit by gradient descent (Adam); ``term`` holds places given by ``column``."""
+    chosen = np.arange(column.max() + 1)
     start = np.random.default_rng(7).normal(0, 0.01, (len(chosen), factors))
     model = ToxicityModel(column, float(np.log(share / (1 - min(share, 1 - 1e-9)))), np.zeros(len(chosen)), start)
     moments = [[0.0, 0.0] for _ in range(3)]
@@ -106,10 +108,22 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: s
     # The sample has a fixed bound, so it is broadcast and the texts stay where they are.
     texts = docs.select(F.col(id).alias("_id"), F.col(text).alias("_text")).join(F.broadcast(sample), "_id").select("_text", "_label")
     learned = texts.mapInArrow(extract, "_label int, _terms array<int>").toArrow()
-    listed = learned.column("_terms").combine_chunks()
-    listed = listed if isinstance(listed, pa.Array) else pa.array([], pa.list_(pa.int32()))
-    row = np.repeat(np.arange(len(listed)), np.diff(listed.offsets.to_numpy()))
-    return fit_factorization_machine(row, listed.flatten().to_numpy().astype(np.int64), learned.column("_label").to_numpy().astype(float))
+    label = learned.column("_label").to_numpy().astype(float)
+    share = max(label.mean(), 1e-9) if len(label) else 0.5
+    # One batch at a time: all terms of the sample would be many times the few that are kept.
+    toxic, all_ = np.zeros(1 << TERM_BITS), np.zeros(1 << TERM_BITS)
+    for batch in learned.to_batches():
+        term = batch.column("_terms").flatten().to_numpy()
+        all_ += np.bincount(term, minlength=len(all_))
+        toxic += np.bincount(term, np.repeat(batch.column("_label").to_numpy(), batch.column("_terms").value_lengths().to_numpy()), len(all_))
+    column = distinctive_terms(toxic, all_, share)
+    rows, places, start = [np.empty(0, np.int64)], [np.empty(0, np.int64)], 0
+    for batch in learned.to_batches():
+        place = column[batch.column("_terms").flatten().to_numpy()]
+        rows.append((start + np.repeat(np.arange(len(batch)), batch.column("_terms").value_lengths().to_numpy()))[place >= 0])
+        places.append(place[place >= 0])
+        start += len(batch)
+    return fit_factorization_machine(np.concatenate(rows), np.concatenate(places), label, column, share)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", name: str = "score") -> DataFrame:
