@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +20,7 @@ from marketlens.llm.arrays import map_rows, mix, sliced, split_words, utf8
 from marketlens.llm.templates import letters_only
 
 TERM_BITS = 20
+WHOLE = 1 << TERM_BITS
 PREFIXES = (4, 5, 6, None)
 
 
@@ -99,31 +101,40 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: s
     sample = labels.where(F.col(label).isNotNull() & F.col(id).isNotNull()).select(F.col(id).alias("_id"), F.col(label).cast("int").alias("_label"))
     sample = sample.orderBy(F.xxhash64("_id"), "_id").limit(sample_rows)
 
-    def extract(batches):
+    # The sample has a fixed bound, so it is broadcast and the texts stay where they are.
+    texts = docs.select(F.col(id).alias("_id"), F.col(text).alias("_text")).join(F.broadcast(sample), "_id").select("_text", "_label")
+
+    def count(batches):
+        """How many toxic and how many texts have each term; the last count is of the texts themselves."""
+        toxic, all_ = np.zeros(WHOLE + 1), np.zeros(WHOLE + 1)
         for batch in sliced(batches, "_text"):
+            own = batch.column("_label").to_numpy()
             row, term = terms(batch.column("_text"))
+            row, term = np.append(row, np.arange(len(own))), np.append(term, np.full(len(own), WHOLE))
+            all_ += np.bincount(term, minlength=len(all_))
+            toxic += np.bincount(term, own[row], len(all_))
+        seen = np.flatnonzero(all_)
+        yield pa.RecordBatch.from_arrays([pa.array(x[seen].astype(np.int64)) for x in (np.arange(len(all_)), toxic, all_)], names=["_term", "_toxic", "_all"])
+
+    counted = texts.mapInArrow(count, "_term long, _toxic long, _all long").groupBy("_term").agg(F.sum("_toxic"), F.sum("_all")).toArrow()
+    toxic, all_ = np.zeros(WHOLE + 1), np.zeros(WHOLE + 1)
+    place = counted.column(0).to_numpy()
+    toxic[place], all_[place] = counted.column(1).to_numpy(), counted.column(2).to_numpy()
+    share = max(toxic[-1] / all_[-1], 1e-9) if all_[-1] else 0.5
+    column = distinctive_terms(toxic[:-1], all_[:-1], share)
+    shared = docs.sparkSession.sparkContext.broadcast(column)
+
+    def extract(batches):
+        """The few distinctive terms of each text, so that the driver holds little."""
+        for batch in sliced(batches, "_text"):
+            row, term = terms(batch.column("_text"), shared.value)
             ends = np.searchsorted(row, np.arange(len(batch) + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays([batch.column("_label"), pa.ListArray.from_arrays(pa.array(ends), pa.array(term.astype(np.int32)))], names=["_label", "_terms"])
 
-    # The sample has a fixed bound, so it is broadcast and the texts stay where they are.
-    texts = docs.select(F.col(id).alias("_id"), F.col(text).alias("_text")).join(F.broadcast(sample), "_id").select("_text", "_label")
-    learned = texts.mapInArrow(extract, "_label int, _terms array<int>").toArrow()
+    learned = texts.mapInArrow(extract, "_label int, _terms array<int>").toArrow().combine_chunks()
     label = learned.column("_label").to_numpy().astype(float)
-    share = max(label.mean(), 1e-9) if len(label) else 0.5
-    # One batch at a time: all terms of the sample would be many times the few that are kept.
-    toxic, all_ = np.zeros(1 << TERM_BITS), np.zeros(1 << TERM_BITS)
-    for batch in learned.to_batches():
-        term = batch.column("_terms").flatten().to_numpy()
-        all_ += np.bincount(term, minlength=len(all_))
-        toxic += np.bincount(term, np.repeat(batch.column("_label").to_numpy(), batch.column("_terms").value_lengths().to_numpy()), len(all_))
-    column = distinctive_terms(toxic, all_, share)
-    rows, places, start = [np.empty(0, np.int64)], [np.empty(0, np.int64)], 0
-    for batch in learned.to_batches():
-        place = column[batch.column("_terms").flatten().to_numpy()]
-        rows.append((start + np.repeat(np.arange(len(batch)), batch.column("_terms").value_lengths().to_numpy()))[place >= 0])
-        places.append(place[place >= 0])
-        start += len(batch)
-    return fit_factorization_machine(np.concatenate(rows), np.concatenate(places), label, column, share)
+    lengths = pc.list_value_length(learned.column("_terms")).to_numpy()
+    return fit_factorization_machine(np.repeat(np.arange(len(label)), lengths), pc.list_flatten(learned.column("_terms")).to_numpy(), label, column, share)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", name: str = "score") -> DataFrame:
