@@ -70,13 +70,19 @@ def distinctive_terms(toxic: np.ndarray, all_: np.ndarray, share: float, most_te
     return column
 
 
-def fit_factorization_machine(row: np.ndarray, term: np.ndarray, label: np.ndarray, column: np.ndarray, share: float, factors: int = 8, steps: int = 300) -> ToxicityModel:
-    """Fit by gradient descent (Adam); ``term`` holds places given by ``column``."""
+def fit_factorization_machine(row: np.ndarray, term: np.ndarray, label: np.ndarray, column: np.ndarray, share: float, factors: int = 8, steps: int = 300, batch_rows: int = 2048) -> ToxicityModel:
+    """Fit by gradient descent (Adam) on about ``batch_rows`` texts at a time; ``term`` holds places given by ``column``.
+
+    Each step takes every n-th text and moves less than the one before.
+    """
     chosen = np.arange(column.max() + 1)
     start = np.random.default_rng(7).normal(0, 0.01, (len(chosen), factors))
     model = ToxicityModel(column, float(np.log(share / (1 - min(share, 1 - 1e-9)))), np.zeros(len(chosen)), start)
     moments = [[0.0, 0.0] for _ in range(3)]
-    for step in range(1, steps + 1 if len(label) else 1):
+    batches = -(-len(label) // batch_rows)
+    parts = [(row[own] // batches, term[own], label[k::batches]) for k in range(batches) for own in [row % batches == k]]
+    for step in range(1, steps + 1 if parts else 1):
+        row, term, label = parts[step % batches]
         score, sums = logits(model, row, term, len(label))
         error = (1 / (1 + np.exp(-np.clip(score, -30, 30))) - label) / len(label)
         own = error[row]
@@ -86,7 +92,7 @@ def fit_factorization_machine(row: np.ndarray, term: np.ndarray, label: np.ndarr
         for moment, g in zip(moments, gradients):
             moment[0] = 0.9 * moment[0] + 0.1 * g
             moment[1] = 0.99 * moment[1] + 0.01 * g * g
-            moves.append(0.05 * (moment[0] / (1 - 0.9**step)) / (np.sqrt(moment[1] / (1 - 0.99**step)) + 1e-8))
+            moves.append(0.05 * (1 - (step - 1) / steps) * (moment[0] / (1 - 0.9**step)) / (np.sqrt(moment[1] / (1 - 0.99**step)) + 1e-8))
         model.bias -= moves[0]
         model.weight -= moves[1]
         model.factors -= moves[2]
