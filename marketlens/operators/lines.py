@@ -1,11 +1,10 @@
-"""Row-set operators shared by the views: distinct child rows and the latest row per key."""
+"""Distinct child rows, shared by the views."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 
 def distinct_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -18,17 +17,3 @@ def distinct_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     than sent to one task.
     """
     return df.select(*keys, *[c for c in df.columns if c not in keys]).distinct().select(*df.columns)
-
-
-def latest_per_key(df: DataFrame, key: str, order: Sequence[Column], keep: Sequence[str]) -> DataFrame:
-    """Keep the first row of each ``key`` under ``order`` (a ``DISTINCT ON``).
-
-    Planned as a rank-1 window; Spark adds a group limit on both sides of the shuffle, so a
-    key with many rows is cut to one row per map task before it is shuffled.
-    """
-    w = Window.partitionBy(key).orderBy(*order)
-    return (
-        df.withColumn("_rank", F.row_number().over(w))
-        .where(F.col("_rank") == 1)
-        .select(key, *keep)
-    )

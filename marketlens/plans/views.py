@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from marketlens.functions.expressions import exact_mean, exact_ratio, month_label, whole_days
-from marketlens.operators.lines import distinct_by_key, latest_per_key
+from marketlens.operators.lines import distinct_by_key
 from marketlens.plans import sqltext as q
 from marketlens.sources.schemas import COORD
 from marketlens.sources.tables import Tables
@@ -76,19 +76,21 @@ def latest_reviews(order_reviews: DataFrame) -> DataFrame:
     (NULL last), the highest review id, the highest score. Grouped by ``order_id`` only, so a
     review id filed under two orders can win in both; the NULL order id is one group.
     """
-    order = [
-        F.col("review_creation_date").desc_nulls_first(),
-        F.col("review_answer_timestamp").desc_nulls_last(),
-        F.col("review_id").desc_nulls_last(),
-        F.col("review_score").desc_nulls_last(),
-    ]
-    return latest_per_key(
-        order_reviews.select(
-            "order_id", "review_id", "review_score", "review_creation_date", "review_answer_timestamp"
-        ),
-        "order_id",
-        order,
-        ["review_score", "review_creation_date"],
+    # A grouped maximum, unlike a window, has one row per order that the optimizer knows of: it
+    # drops the join to this rollup, and the scan, where a report uses no review.
+    newest = F.max(
+        F.struct(
+            F.col("review_creation_date").isNull().alias("undated"),
+            "review_creation_date",
+            "review_answer_timestamp",
+            "review_id",
+            "review_score",
+        )
+    )
+    return (
+        order_reviews.groupBy("order_id")
+        .agg(newest.alias("newest"))
+        .select("order_id", "newest.review_score", "newest.review_creation_date")
     )
 
 

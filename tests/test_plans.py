@@ -51,3 +51,8 @@ def test_month_slicer_reaches_the_scan(spark, sf001):
     plan = _plan(jobs.sliced_summary(spark, sf001))
     scan = [line for line in plan.splitlines() if "order_headers.parquet" in line][0]
     assert "order_purchase_timestamp" in scan.split("PushedFilters:")[1].split("]")[0]
+
+
+@pytest.mark.parametrize("name", ["monthly_revenue", "delivery_breakdown", "category_monthly_revenue"])
+def test_reviews_are_not_read_without_need(spark, sf001, name):
+    assert "order_reviews.parquet" not in _plan(getattr(jobs, name)(spark, sf001))
