@@ -62,7 +62,7 @@ def merged_array(docs: DataFrame, text: str, size: int, kind: type, count: Calla
     schema = "segment int, part binary"
     whole = finish(np.zeros(size, kind))
     step = len(finish(np.zeros(SEGMENT, kind)))
-    for found in docs.select(text).mapInArrow(partial, schema).repartition("segment").mapInArrow(merge, schema).toLocalIterator():
+    for found in docs.select(text).mapInArrow(partial, schema).repartition("segment").mapInArrow(merge, schema).collect():
         part = np.frombuffer(found.part, whole.dtype)
         whole[found.segment * step : found.segment * step + len(part)] = part
     return whole

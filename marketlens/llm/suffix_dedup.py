@@ -35,6 +35,11 @@ def byte_marks(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.n
     return data, bounds, starts, mark
 
 
+def mark_runs(starts: np.ndarray, mark: np.ndarray) -> np.ndarray:
+    """Where neighbouring windows of one text begin to share another mark."""
+    return np.flatnonzero(np.append(True, (mark[1:] != mark[:-1]) | (np.diff(starts) > 1))[: len(starts)])
+
+
 def _slots(mark: np.ndarray, r: int) -> np.ndarray:
     return (mix(mark + np.uint64(r + 1)) % np.uint64(FILTER_SLOTS)).astype(np.int64) + r * FILTER_SLOTS
 
@@ -46,8 +51,9 @@ def repeated_marks(docs: DataFrame, text: str, size: int) -> np.ndarray:
         found = []
         for batch in sliced(batches, text, 1 << 20):
             _, bounds, starts, mark = byte_marks(batch.column(0), size)
-            row = np.searchsorted(bounds, starts, "right") - 1
-            _, own = np.unique(mark ^ mix(row), return_index=True)
+            new = mark_runs(starts, mark)
+            mark = mark[new]
+            _, own = np.unique(mark ^ mix(np.searchsorted(bounds, starts[new], "right") - 1), return_index=True)
             found += [_slots(mark[own], r).astype(np.uint32) for r in range(FILTER_ROWS)]
         slots, n = np.unique(np.concatenate(found), return_counts=True) if found else (np.empty(0, np.uint32), np.empty(0, int))
         edges = np.searchsorted(slots, np.arange(0, FILTER_ROWS * FILTER_SLOTS + 1, SEGMENT))
@@ -70,7 +76,7 @@ def repeated_marks(docs: DataFrame, text: str, size: int) -> np.ndarray:
 
     bits = np.zeros(FILTER_ROWS * FILTER_SLOTS // 8, np.uint8)
     parts = docs.select(text).mapInArrow(partial, "segment int, n long, part binary").repartition("segment")
-    for found in parts.mapInArrow(merge, "segment int, bits binary").toLocalIterator():
+    for found in parts.mapInArrow(merge, "segment int, bits binary").collect():
         bits[found.segment * SEGMENT // 8 : (found.segment + 1) * SEGMENT // 8] = np.frombuffer(found.bits, np.uint8)
     return bits
 
@@ -130,7 +136,7 @@ def drop_repeated_bytes(docs: DataFrame, id: str = "doc_id", text: str = "text",
             data, bounds, starts, mark = byte_marks(batch.column("_text"), size)
             if not len(starts):
                 continue
-            new = np.flatnonzero(np.append(True, (mark[1:] != mark[:-1]) | (np.diff(starts) > 1)))
+            new = mark_runs(starts, mark)
             first, last = starts[new], starts[np.append(new[1:], len(starts)) - 1]
             hit = np.logical_and.reduce([is_set(repeated.value, _slots(mark[new], r)) for r in range(FILTER_ROWS)])
             first, length, mark = first[hit], last[hit] - first[hit] + size, mark[new][hit]
