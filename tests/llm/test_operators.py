@@ -92,7 +92,8 @@ def test_common_lines(docs, texts, keep_first):
         assert (got[i]["text"], got[i]["n_lines"], got[i]["n_dropped"]) == ("\n".join(kept), len(lines[i]), len(lines[i]) - len(kept))
 
 
-def test_near_duplicates(docs, texts):
+def _near_groups(texts: dict[int, str | None]) -> dict[int, tuple[int, int]]:
+    """Per id, its number of distinct word pairs and its group, from comparing all texts."""
     sets = {}
     for i, x in texts.items():
         w = (x or "").lower().split()
@@ -104,8 +105,28 @@ def test_near_duplicates(docs, texts):
             if i < j and both and 100 * both >= 80 * len(sets[i] | sets[j]) and group[i] != group[j]:
                 low, high = sorted((group[i], group[j]))
                 group = {k: low if g == high else g for k, g in group.items()}
+    return {i: (len(sets[i]), group[i]) for i in sets}
+
+
+def test_near_duplicates(docs, texts):
     got = _by_id(near_duplicates(docs, size=2))
-    assert {i: (r["n_shingles"], r["component_id"]) for i, r in got.items()} == {i: (len(sets[i]), group[i]) for i in sets}
+    assert {i: (r["n_shingles"], r["component_id"]) for i, r in got.items()} == _near_groups(texts)
+
+
+def test_near_duplicates_linked_past_the_smallest_id(spark):
+    # Every text is an edit of the first, but too far from it; those of one variant are near each other.
+    rng = random.Random(5)
+    base = [f"w{k}" for k in range(150)]
+    texts = {0: " ".join(base)}
+    for variant in range(6):
+        changed = {k: f"v{variant}x{k}" for k in rng.sample(range(150), 20)}
+        for copy in range(5):
+            edits = changed | {k: f"c{variant}x{copy}x{k}" for k in rng.sample(range(150), 3)}
+            texts[len(texts)] = " ".join(edits.get(k, w) for k, w in enumerate(base))
+    expected = _near_groups(texts)
+    assert len({g for _, g in expected.values()}) == 7
+    got = _by_id(near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), size=2))
+    assert {i: (r["n_shingles"], r["component_id"]) for i, r in got.items()} == expected
 
 
 def test_components_of_a_long_chain(spark):
