@@ -162,6 +162,18 @@ def test_benchmark_items_with_changed_slots(spark):
     assert got == {1: (7, 0), 2: (7, 3)}
 
 
+def test_benchmark_items_in_capitals_names_and_numbers(spark):
+    # Made-up items: plain prose, a title, and a row of numbers.
+    prose = "the old miller étienne carries 4 sacks of flour over the narrow bridge before the rain begins to fall"
+    title = "The Silent Keeper Of The Northern Lighthouse And Her Seven Clever Ravens"
+    numbers = "add 17 23 42 58 61 77 80 94 and 105"
+    rows = [(1, f"NEWS TODAY {prose.upper()} SAYS A NEIGHBOUR"), (2, f"we read {title} aloud"), (3, f"now {numbers} please"), (4, title.lower()), (5, "The Loud Keeper Of A Southern Farm And His Two Lazy Dogs"), (6, "add 1 2 3 4 5 6 7 8 and 9")]
+    items = spark.createDataFrame([(1, prose), (2, title), (3, numbers)], "item_id long, text string")
+    found = find_benchmark_items(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    assert {(r["doc_id"], r["item_id"], r["n_changed"]) for r in found} >= {(1, 1, 0), (2, 2, 0), (3, 3, 0), (4, 2, 0)}
+    assert 5 not in {r["doc_id"] for r in found}
+
+
 def test_packing(docs, texts):
     lengths = Counter(len((x or "").split()) for x in texts.values())
     ends = bucket_lengths(lengths, 4)
