@@ -1,10 +1,10 @@
 """Probability of texts by context mixing, as online compressors compute it.
 
 A word is coded as eight bits that its first letters decide, then as one of the words with
-that code. Several predictors, each counting bits after its own hashed context, are mixed in
+that code, or as a new word, whose bytes and end follow bit by bit. Several predictors, each counting bits after its own hashed context, are mixed in
 the logistic domain. Each bit position has its own weights, which every text adapts as it is
 read. Counts cover the whole corpus: context counts as one merged array of fixed size, word
-counts as a table that grows with the vocabulary.
+counts as a table that grows with the vocabulary. New words are spelled as rare ones are.
 """
 
 from __future__ import annotations
@@ -22,6 +22,9 @@ from marketlens.session import shared_dir
 END = mix(np.arange(7, 8))[0]
 # Contexts of the predictors: none, the last word's code, the last two codes, the last word.
 CONTEXTS = np.array([1, 256, 4096, 4096])
+# Contexts that predict a new word's next byte: the last byte, the word's code and the place, the last two bytes, the last three.
+SPELLING = np.array([256, 4096, 4096, 4096])
+WORD_END = 0xFF  # no UTF-8 text holds this byte
 BLOCK = 64
 RATE = 0.02
 DISCOUNT = 0.6
@@ -49,6 +52,29 @@ def contexts(hashes: np.ndarray, codes: np.ndarray, starts: np.ndarray) -> np.nd
     return (np.stack(own, axis=1) + np.append(0, np.cumsum(CONTEXTS[:-1]))) * 256
 
 
+def spelling(texts: pa.Array, codes: np.ndarray, starts: np.ndarray, picked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Lower-cased bytes and word end of each picked token, where their counts begin, and each token's length.
+
+    A text's end mark is a word without bytes.
+    """
+    data, bounds = utf8(texts)
+    words = split_words(data, bounds)
+    begin, length = np.zeros(len(codes), np.int64), np.ones(len(codes), np.int64)
+    place = np.arange(len(words.row)) + words.row
+    begin[place], length[place] = words.start, words.end - words.start + 1
+    begin, length = begin[picked], length[picked]
+    ends = np.append(0, np.cumsum(length))
+    at = np.arange(ends[-1]) - np.repeat(ends[:-1], length)
+    symbols = np.append(data, np.uint8(0))[at + np.repeat(begin, length)].astype(np.int64)
+    symbols[(symbols >= 65) & (symbols < 91)] += 32
+    symbols[ends[1:] - 1] = WORD_END
+    one, two, three = (np.where(at >= k, np.append(np.zeros(k, np.int64), symbols)[: len(symbols)], 0) for k in (1, 2, 3))
+    code = np.repeat(codes[picked], length)
+    hashed = [code * 4 + np.minimum(at, 3), one * 256 + two + (1 << 16), ((one * 256 + two) * 256 + three) * 256 + np.where(at < 2, code, 0) + (1 << 40)]
+    own = np.stack([one, *((mix(x + 1) >> np.uint64(52)).astype(np.int64) for x in hashed)], axis=1)
+    return symbols, (own + CONTEXTS.sum() + np.append(0, np.cumsum(SPELLING[:-1]))) * 256, length
+
+
 def predictions(counts: np.ndarray) -> np.ndarray:
     """Log odds of a 1 at every node of each context's binary tree, from how often codes followed."""
     level, odds = counts.reshape(-1, 256).astype(float), np.zeros((len(counts) // 256, 256), np.float32)
@@ -60,14 +86,14 @@ def predictions(counts: np.ndarray) -> np.ndarray:
 
 
 def code_scores(odds: np.ndarray, codes: np.ndarray, begins: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """log10 probability of each text's codes. All texts of a batch advance together, a block of words at a time."""
+    """log10 probability of each code, given those before it in its text. All texts of a batch advance together, a block of words at a time."""
     depth = np.arange(8)
     nodes, bits = (1 << depth) | (np.arange(256)[:, None] >> (8 - depth)), (np.arange(256)[:, None] >> (7 - depth)) & 1
     length = np.diff(starts)
     order = np.argsort(-length, kind="stable")
     length, first = length[order], starts[:-1][order]
     weights = np.full((len(length), 8, len(CONTEXTS)), 1 / len(CONTEXTS) + 0.1, np.float32)
-    total = np.zeros(len(length))
+    found = np.zeros(len(codes))
     for start in range(0, int(length.max(initial=0)), BLOCK):
         active = np.searchsorted(-length, -start, "left")
         place = start + np.arange(min(BLOCK, int(length[0]) - start))
@@ -78,11 +104,9 @@ def code_scores(odds: np.ndarray, codes: np.ndarray, begins: np.ndarray, starts:
         sign = (2 * bits[code] - 1).astype(np.float32)
         wrong = 1 / (1 + np.exp(np.clip(sign * np.einsum("atbi,abi->atb", inputs, weights[:active]), -30, 30)))
         wrong[~real] = 0
-        total[:active] += np.log10(np.maximum(1 - wrong, 1e-12)).sum(axis=(1, 2))
+        found[at[real]] = np.log10(np.maximum(1 - wrong[real], 1e-12)).sum(axis=1)
         weights[:active] += RATE * np.einsum("atb,atbi->abi", wrong * sign, inputs) / np.sqrt(BLOCK)
-    out = np.empty(len(length))
-    out[order] = total
-    return out
+    return found
 
 
 def score_texts(docs: DataFrame, training: DataFrame, id: str = "doc_id", text: str = "text", broadcast_words: int = BROADCAST_WORDS) -> DataFrame:
@@ -90,8 +114,9 @@ def score_texts(docs: DataFrame, training: DataFrame, id: str = "doc_id", text:
 
     Returns ``id``, ``n_tokens`` (words and one end), ``n_known`` (tokens that training has),
     ``train_tokens``, ``base_score`` (add-one word counts), ``score`` and ``bits_per_byte``.
-    All words unseen in training with one code count as one word. A null text is an empty
-    one. Ids must be unique; rows without an id are left out.
+    Words unseen in training are spelled out, so long or odd ones cost more. Letter case and
+    the kind of blanks are not part of the text here. A null text is an empty one. Ids must be
+    unique; rows without an id are left out.
     """
     spark = docs.sparkSession
     shared_dir(spark)
@@ -123,13 +148,26 @@ def score_texts(docs: DataFrame, training: DataFrame, id: str = "doc_id", text:
     counts = np.append(frequent.column(1).to_numpy()[order], 0)
     known = known[order]
 
+    vocabulary_counts = spark.sparkContext.broadcast((known, counts))
+
+    def looked_up(hashes: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's place among the frequent ones, and whether it is one."""
+        at = np.searchsorted(known, hashes)
+        return at, np.append(known, np.uint64(0))[at] == hashes if len(known) else np.zeros(len(hashes), bool)
+
     def count_codes(batch: pa.RecordBatch, counters: np.ndarray) -> None:
         hashes, codes, starts = tokens(batch.column(0))
         where, n = np.unique(contexts(hashes, codes, starts) + codes[:, None], return_counts=True)
         counters[where] += n.astype(np.uint64)
+        # Words that occur once, or too rarely to be looked up, show how new words are spelled.
+        known, counts = vocabulary_counts.value
+        at, hit = looked_up(hashes, known)
+        symbols, begins, _ = spelling(batch.column(0), codes, starts, np.flatnonzero(~hit | (counts[at] == 1)))
+        where, n = np.unique(begins + symbols[:, None], return_counts=True)
+        counters[where] += n.astype(np.uint64)
 
-    followed = merged_array(training, text, int(CONTEXTS.sum()) * 256, np.uint64, count_codes, lambda total, part: np.add(total, part, out=total), lambda total: total)
-    model = spark.sparkContext.broadcast((known, counts, predictions(followed)))
+    followed = merged_array(training, text, int(CONTEXTS.sum() + SPELLING.sum()) * 256, np.uint64, count_codes, lambda total, part: np.add(total, part, out=total), lambda total: total)
+    model = spark.sparkContext.broadcast(predictions(followed))
 
     # A word's share of its code: counted ones give up a part of theirs to those never seen.
     seen = np.maximum(by_code, 1)
@@ -137,30 +175,33 @@ def score_texts(docs: DataFrame, training: DataFrame, id: str = "doc_id", text:
 
     def score(batches):
         for batch in sliced(batches, "_text"):
-            known, counts, odds = model.value
+            (known, counts), odds = vocabulary_counts.value, model.value
             hashes, codes, starts = tokens(batch.column("_text"))
             row = np.repeat(np.arange(len(batch)), np.diff(starts))
-            at = np.searchsorted(known, hashes)
-            hit = np.append(known, np.uint64(0))[at] == hashes if len(known) else np.zeros(len(hashes), bool)
+            at, hit = looked_up(hashes, known)
             c = counts[at[hit]]
             base = np.bincount(row[hit], np.log10(c + 1), len(batch))
             own = np.bincount(row[hit], np.log10((c - DISCOUNT) / seen[codes[hit]]), len(batch))
-            total = own + code_scores(odds, codes, contexts(hashes, codes, starts), starts)
+            total = own + np.bincount(row, code_scores(odds, codes, contexts(hashes, codes, starts), starts), len(batch))
+            # Whether a word that is not frequent is new shows in the join, so all of them are spelled here.
+            symbols, begins, length = spelling(batch.column("_text"), codes, starts, np.flatnonzero(~hit))
+            lengths = np.bincount(row[~hit], length, len(batch)).astype(np.int64)
+            spelled = np.bincount(np.repeat(np.arange(len(length)), length), code_scores(odds, symbols, begins, np.append(0, np.cumsum(lengths))), len(length)).astype(float)
             ends = np.append(0, np.cumsum(np.bincount(row[~hit], minlength=len(batch)))).astype(np.int32)
-            rare = [pa.ListArray.from_arrays(pa.array(ends), pa.array(x)) for x in (hashes[~hit].view(np.int64), codes[~hit].astype(np.int32))]
+            rare = [pa.ListArray.from_arrays(pa.array(ends), pa.array(x)) for x in (hashes[~hit].view(np.int64), codes[~hit].astype(np.int32), spelled)]
             numbers = [np.diff(starts), np.bincount(row[hit], minlength=len(batch)), np.diff(utf8(batch.column("_text"))[1])]
-            yield pa.RecordBatch.from_arrays([batch.column("_id"), *map(pa.array, numbers), pa.array(base), pa.array(total), *rare], names=["_id", "_tokens", "_known", "_bytes", "_base", "_score", "_words", "_codes"])
+            yield pa.RecordBatch.from_arrays([batch.column("_id"), *map(pa.array, numbers), pa.array(base.astype(float)), pa.array(total.astype(float)), *rare], names=["_id", "_tokens", "_known", "_bytes", "_base", "_score", "_words", "_codes", "_spelled"])
 
     texts = docs.where(F.col(id).isNotNull()).select(F.col(id).alias("_id"), F.col(text).alias("_text"))
-    scored = texts.mapInArrow(score, f"_id {kind}, _tokens long, _known long, _bytes long, _base double, _score double, _words array<long>, _codes array<int>").checkpoint()
-    rare = scored.select("_id", F.inline(F.arrays_zip(F.col("_words").alias("_word"), F.col("_codes").alias("_code")))).toDF("_id", "_word", "_code")
-    rare = rare.groupBy("_id", "_word", "_code").agg(F.count("*").alias("_n")).join(words.where(F.col("_c") < least), ["_word", "_code"], "left")
+    scored = texts.mapInArrow(score, f"_id {kind}, _tokens long, _known long, _bytes long, _base double, _score double, _words array<long>, _codes array<int>, _spelled array<double>").checkpoint()
+    rare = scored.select("_id", F.inline(F.arrays_zip(F.col("_words").alias("_word"), F.col("_codes").alias("_code"), "_spelled"))).toDF("_id", "_word", "_code", "_spelled")
+    rare = rare.groupBy("_id", "_word", "_code").agg(F.count("*").alias("_n"), F.sum("_spelled").alias("_bytes_score")).join(words.where(F.col("_c") < least), ["_word", "_code"], "left")
     shares = spark.createDataFrame([(k, float(np.log10(seen[k])), float(unseen[k])) for k in range(256)], "_code int, _all double, _unseen double")
-    own = F.when(F.col("_c").isNull(), F.col("_unseen")).otherwise(F.log10(F.col("_c") - DISCOUNT) - F.col("_all"))
+    own = F.when(F.col("_c").isNull(), F.col("_n") * F.col("_unseen") + F.col("_bytes_score")).otherwise(F.col("_n") * (F.log10(F.col("_c") - DISCOUNT) - F.col("_all")))
     rest = rare.join(F.broadcast(shares), "_code").groupBy("_id").agg(
         F.sum(F.when(F.col("_c").isNotNull(), F.col("_n")).otherwise(0)).alias("_known2"),
         F.sum(F.col("_n") * F.log10(F.coalesce("_c", F.lit(0)) + 1)).alias("_base2"),
-        F.sum(F.col("_n") * own).alias("_score2"))
+        F.sum(own).alias("_score2"))
     total = F.col("_score") + F.coalesce("_score2", F.lit(0.0))
     return scored.join(rest, "_id", "left").select(
         F.col("_id").alias(id), F.col("_tokens").alias("n_tokens"), (F.col("_known") + F.coalesce("_known2", F.lit(0))).alias("n_known"), F.lit(everything).cast("long").alias("train_tokens"),

@@ -153,6 +153,17 @@ def test_text_probabilities(docs, texts):
         assert (got[i]["n_tokens"], got[i]["n_known"], got[i]["train_tokens"]) == (len(own), sum(w in count for w in own), total)
 
 
+@pytest.mark.parametrize("broadcast_words", [0, 1000])
+def test_unseen_words_cost_their_bytes(spark, docs, broadcast_words):
+    # Made-up words that share their first letters, and so their code.
+    digits = "".join(random.Random(2).choices("0123456789", k=38))
+    rows = [(0, "abzz"), (1, "abzzz"), (2, f"ab{digits}"), (3, f"ab{digits} ab{digits}"), (4, f"AB{digits}")]
+    got = {r["doc_id"]: r["score"] for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string"), docs, broadcast_words=broadcast_words).collect()}
+    least = 38 * np.log10(10)
+    assert got[1] < got[0] and got[2] < got[0] - least / 2 and got[3] < got[2] - least / 2
+    assert got[4] == pytest.approx(got[2])
+
+
 def test_benchmark_items_with_changed_slots(spark):
     item = "A farmer sells 12 apples to Anna for 3 dollars and keeps the other half of them for his old horse in the barn"
     changed = item.replace("12", "45").replace("Anna", "Boris").replace("3", "7")
