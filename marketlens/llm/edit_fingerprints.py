@@ -127,26 +127,53 @@ def add_likeness(docs: DataFrame, columns: dict[str, tuple[str, str]]) -> DataFr
 def edit_copies(prints: DataFrame, id: str = "doc_id", fingerprint: str = "fingerprint", least: float = 0.8, band: int = 8) -> DataFrame:
     """``id`` and ``component``, the smallest id of its group, for each text linked to another.
 
-    Texts that agree in all digits of a band are compared with the band's smallest id and
-    linked from a likeness of ``least``. Rows without an id or fingerprint and texts too
+    Texts that agree in all digits of a band are linked from a likeness of ``least``. Equal
+    fingerprints count as one. Each first meets the smallest id of its bands, then, if still
+    apart from it, the bands' other texts. Rows without an id or fingerprint and texts too
     short for a band are linked with nothing.
     """
     shared_dir(prints.sparkSession)
     kind = prints.schema[id].dataType.simpleString()
     rows = prints.where(F.col(id).isNotNull() & F.col(fingerprint).isNotNull()).select(F.col(id).alias("_id"), F.col(fingerprint).alias("_print"))
+    distinct = rows.groupBy("_print").agg(F.min("_id").alias("_id")).select("_id", "_print").checkpoint()
+    masks = [f"_mask{k}" for k in range(4)]
 
     def bands(batches):
+        """Each band of a text, how many digits the text has, and one bit for each of the first."""
         for batch in batches:
             for one, text in zip(batch.column("_id"), batch.column("_print").to_pylist()):
                 own, level = np.frombuffer(text[2:].encode(), np.uint8), int(text[:2])
                 # Texts of nearly the same length may differ by one level, so each offers its next one too.
-                keys = [f"{s}:{k}:".encode() + digits[k : k + band].tobytes() for s in (level, level + 1) for digits in [own[_sample_depths(level)[: len(own)] >= s]] for k in range(0, len(digits) - band + 1, band)]
-                keys = [k for k in keys if b"-" not in k]
-                if keys:
-                    yield pa.RecordBatch.from_arrays([pa.array([one.as_py()] * len(keys), batch.column("_id").type), pa.array(keys, pa.binary())], names=["_id", "_key"])
-
-    keys = rows.mapInArrow(bands, f"_id {kind}, _key binary")
-    centers = keys.groupBy("_key").agg(F.min("_id").alias("a"), F.count("*").alias("_n")).where("_n > 1").drop("_n").checkpoint()
-    pairs = keys.join(centers, "_key").where("a != _id").select("a", F.col("_id").alias("b")).distinct()
-    both = pairs.join(rows.toDF("a", "_p"), "a").join(rows.toDF("b", "_q"), "b")
-    return connected_components(add_likeness(both, {"_likeness": ("_p", "_q")}).where(F.col("_likeness") >= least)).withColumnRenamed("id", id)
+                for s in (level, level + 1):
+                    digits = own[_sample_depths(level)[: len(own)] >= s]
+                    keys = [f"{s}:{k}:".encode() + digits[k : k + band].tobytes() for k in range(0, len(digits) - band + 1, band)]
+                    keys = [k for k in keys if b"-" not in k]
+                    if keys:
+                        bits = np.full(64 * len(masks), ord("-") & 1, np.uint8)
+                        bits[: len(digits)] = digits[: len(bits)] & 1
+                        numbers = [len(own), *np.packbits(bits).view(np.int64).tolist()]
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array([one.as_py()] * len(keys), batch.column("_id").type), pa.array(keys, pa.binary()), *(pa.array([n] * len(keys), pa.int64()) for n in numbers)],
+                            names=["_id", "_key", "_n", *masks])
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        both = pairs.distinct().join(distinct.toDF("a", "_p"), "a").join(distinct.toDF("b", "_q"), "b")
+        return add_likeness(both, {"_likeness": ("_p", "_q")}).where(F.col("_likeness") >= least).select("a", "b").checkpoint()
+
+    keys = distinct.mapInArrow(bands, f"_id {kind}, _key binary, _n long, " + ", ".join(f"{m} long" for m in masks)).checkpoint()
+    centers = keys.groupBy("_key").agg(F.min("_id").alias("_center"), F.count("*").alias("_size")).where("_size > 1").drop("_size")
+    members = keys.join(centers, "_key")
+    links = linked(members.where("_center != _id").select(F.col("_center").alias("a"), F.col("_id").alias("b")))
+    groups = connected_components(links).toDF("_id", "_group").checkpoint()
+
+    # Unlike bits show unlike digits, so pairs with too many of them never leave the join.
+    placed = members.join(groups, "_id", "left").withColumn("_group", F.coalesce("_group", "_id"))
+    apart = placed.join(groups.toDF("_center", "_main"), "_center", "left").where(F.col("_group") != F.coalesce("_main", "_center"))
+    others = placed.select("_key", *(F.col(x).alias(f"b{x}") for x in ("_id", "_group", "_n", *masks)))
+    unlike = sum((F.bit_count(F.col(m).bitwiseXOR(F.col(f"b{m}"))) for m in masks), F.lit(0))
+    crossing = apart.join(others, "_key").where((F.col("_group") != F.col("b_group")) & (unlike <= (1 - least) * F.greatest("_n", "b_n") + 1e-6))
+    more = linked(crossing.select(F.least("_id", "b_id").alias("a"), F.greatest("_id", "b_id").alias("b")))
+
+    long_enough = distinct.join(keys.select("_id").distinct(), "_id", "left_semi").toDF("a", "_print")
+    copies = rows.join(long_enough, "_print").where("a != _id").select("a", F.col("_id").alias("b"))
+    return connected_components(links.union(more).union(copies)).withColumnRenamed("id", id)

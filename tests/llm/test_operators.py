@@ -143,6 +143,19 @@ def test_edit_fingerprints(docs, texts):
     assert groups[3] == groups[40] == groups[41] == 3
 
 
+def test_edited_copies_among_unrelated_texts_with_equal_bands(spark):
+    # Made-up texts of two letters, so that the smallest id of a band is mostly an unrelated text.
+    rng = random.Random(4)
+    texts = {i: "".join(rng.choices("ab", k=40)) for i in range(150)}
+    texts |= {200 + i: texts[i] for i in range(100, 150)} | {400 + i: texts[i][:-1] + "c" for i in range(100, 150)}
+    prints = add_fingerprints(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), {"text": "fingerprint"}).checkpoint()
+    own = {r["doc_id"]: r["fingerprint"] for r in prints.collect()}
+    groups = {r["doc_id"]: r["component"] for r in edit_copies(prints).collect()}
+    pairs = [(i, i + k) for i in range(100, 150) for k in (200, 400) if likeness(own[i], own[i + k]) >= 0.8]
+    assert len(pairs) > 80 and all(groups.get(a, a) == groups.get(b, b) for a, b in pairs)
+    assert len({groups.get(i, i) for i in range(150)}) > 75
+
+
 def test_text_probabilities(docs, texts):
     tokens = {i: (x or "").lower().split() + [None] for i, x in texts.items()}
     count = Counter(w for i, own in tokens.items() if i % 2 for w in own)
