@@ -330,13 +330,14 @@ def seller_line_rollup(t: Tables) -> DataFrame:
     )
 
 
-def _seller_view(t: Tables, centroids: DataFrame | None, signed: bool) -> DataFrame:
-    rollup = seller_line_rollup(t)
-    cents = (centroids if centroids is not None else zip_centroids(t.geolocation)).select(
-        F.col("zip_code_prefix").alias("seller_zip_code_prefix"), "lat", "lng"
-    )
-    sellers = t.sellers.select("seller_id", "seller_zip_code_prefix", "seller_city", "seller_state")
-    joined = rollup.join(sellers, "seller_id", "inner").join(cents, "seller_zip_code_prefix", "left")
+def seller_scorecard(rollup: DataFrame, sellers: DataFrame, centroids: DataFrame, signed: bool = False) -> DataFrame:
+    """Place and measures of each known seller of ``rollup``, which has the columns of ``seller_line_rollup``.
+
+    The mean delay covers late lines only, or every delivered line if ``signed``.
+    """
+    cents = centroids.select(F.col("zip_code_prefix").alias("seller_zip_code_prefix"), "lat", "lng")
+    known = sellers.select("seller_id", "seller_zip_code_prefix", "seller_city", "seller_state")
+    joined = rollup.join(known, "seller_id", "inner").join(cents, "seller_zip_code_prefix", "left")
     if signed:
         delay_days = exact_ratio(F.col("delay_sum"), F.col("timed_lines"), 1)
     else:
@@ -357,6 +358,11 @@ def _seller_view(t: Tables, centroids: DataFrame | None, signed: bool) -> DataFr
     return joined.select(*cols)
 
 
+def _seller_view(t: Tables, centroids: DataFrame | None, signed: bool) -> DataFrame:
+    places = centroids if centroids is not None else zip_centroids(t.geolocation)
+    return seller_scorecard(seller_line_rollup(t), t.sellers, places, signed)
+
+
 def seller_performance(t: Tables, centroids: DataFrame | None = None) -> DataFrame:
     """Per seller with at least one line of an existing order: location, distinct orders,
     revenue, mean review (2 places), mean whole-day delay of late lines (1 place) and late

@@ -30,14 +30,16 @@ from marketlens.sources.schemas import COORD, SOURCE_SCHEMAS
 from marketlens.streaming.logs import BATCH, latest_versions, read_log, stored_schema, write_batch
 
 
-def _source_stream(spark: SparkSession, name: str, path: str, max_files_per_trigger: int | None) -> DataFrame:
+def source_stream(spark: SparkSession, name: str, path: str, max_files_per_trigger: int | None) -> DataFrame:
+    """The Parquet files of a folder, as they appear, with the schema declared for source ``name``."""
     reader = spark.readStream.schema(SOURCE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
 
 
-def _start(df: DataFrame, state_dir: str, handler, mode: str, available_now: bool) -> StreamingQuery:
+def start_query(df: DataFrame, state_dir: str, handler, mode: str, available_now: bool) -> StreamingQuery:
+    """Start a query that hands each micro-batch to ``handler``; its checkpoint lies below ``state_dir``."""
     writer = (
         df.writeStream.outputMode(mode)
         .foreachBatch(handler)
@@ -77,10 +79,10 @@ def _review_rank() -> F.Column:
 def start_latest_reviews_stream(spark: SparkSession, reviews_dir: str, state_dir: str,
                                 max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Keep the highest-ranked review of every order as reviews stream in."""
-    best = _source_stream(spark, "order_reviews", reviews_dir, max_files_per_trigger).groupBy("order_id").agg(
+    best = source_stream(spark, "order_reviews", reviews_dir, max_files_per_trigger).groupBy("order_id").agg(
         F.max(_review_rank()).alias("best")
     )
-    return _start(best, state_dir, _log_updates(state_dir), "update", available_now)
+    return start_query(best, state_dir, _log_updates(state_dir), "update", available_now)
 
 
 def current_latest_reviews(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -95,7 +97,7 @@ def current_latest_reviews(spark: SparkSession, state_dir: str) -> DataFrame:
 def start_zip_centroids_stream(spark: SparkSession, geolocation_dir: str, state_dir: str,
                                max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Keep exact coordinate sums and city/state vote counts per postal prefix."""
-    samples = _source_stream(spark, "geolocation", geolocation_dir, max_files_per_trigger)
+    samples = source_stream(spark, "geolocation", geolocation_dir, max_files_per_trigger)
     lat, lng = F.col("geolocation_lat"), F.col("geolocation_lng")
     records = F.array(
         F.struct(F.lit("coord").alias("kind"), F.lit(None).cast("string").alias("value"),
@@ -113,7 +115,7 @@ def start_zip_centroids_stream(spark: SparkSession, geolocation_dir: str, state_
         F.sum("u_lat").alias("su_lat"), F.count("u_lat").alias("n_lat"),
         F.sum("u_lng").alias("su_lng"), F.count("u_lng").alias("n_lng"),
     )
-    return _start(sums, state_dir, _log_updates(state_dir), "update", available_now)
+    return start_query(sums, state_dir, _log_updates(state_dir), "update", available_now)
 
 
 def current_zip_centroids(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -174,8 +176,8 @@ class DeliveryDeltaUpdater:
 def start_daily_deliveries_stream(spark: SparkSession, orders_dir: str, state_dir: str,
                                   max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Count delivered and late orders per delivery date as order versions stream in."""
-    orders = _source_stream(spark, "order_headers", orders_dir, max_files_per_trigger)
-    return _start(orders, state_dir, DeliveryDeltaUpdater(state_dir), "append", available_now)
+    orders = source_stream(spark, "order_headers", orders_dir, max_files_per_trigger)
+    return start_query(orders, state_dir, DeliveryDeltaUpdater(state_dir), "append", available_now)
 
 
 def current_daily_deliveries(spark: SparkSession, state_dir: str) -> DataFrame:

@@ -69,3 +69,37 @@ def latest_versions(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     w = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
     cols = [c for c in df.columns if c != BATCH]
     return df.withColumn("_v", F.row_number().over(w)).where(F.col("_v") == 1).select(*cols)
+
+
+def _last_total(spark: SparkSession, log: str, schema: StructType, before: int | None) -> tuple[DataFrame, int]:
+    """The newest stored totals (of batches below ``before``) and their batch."""
+    done = _chosen_attempts(spark, f"{log}_totals")
+    newest = done.where(F.lit(True) if before is None else F.col(BATCH) < before).agg(F.max(BATCH)).first()[0]
+    return read_log(spark, f"{log}_totals", schema).where(F.col(BATCH) == newest).drop(BATCH), newest
+
+
+def write_sums(deltas: DataFrame, log: str, batch_id: int, keys: Sequence[str], total_every: int = 20) -> None:
+    """Log a batch's signed changes, and every ``total_every`` batches the totals so far.
+
+    A total is the one before plus the changes logged since, so neither writing nor reading
+    ever goes back further than ``total_every`` batches.
+    """
+    write_batch(_summed(deltas, keys), log, batch_id)
+    if batch_id % total_every == 0:
+        changes = read_log(spark := deltas.sparkSession, log, deltas.schema, upto=batch_id)
+        if batch_id:
+            total, newest = _last_total(spark, log, deltas.schema, batch_id)
+            changes = changes.where(F.col(BATCH) > newest).drop(BATCH).unionByName(total)
+        write_batch(_summed(changes.drop(BATCH), keys), f"{log}_totals", batch_id)
+
+
+def read_sums(spark: SparkSession, log: str, keys: Sequence[str]) -> DataFrame:
+    """Current totals per key of a log written by ``write_sums``."""
+    schema = stored_schema(spark, log)
+    total, newest = _last_total(spark, log, schema, None)
+    return _summed(read_log(spark, log, schema).where(F.col(BATCH) > newest).drop(BATCH).unionByName(total), keys)
+
+
+def _summed(deltas: DataFrame, keys: Sequence[str]) -> DataFrame:
+    sums = [F.sum(c).alias(c) for c in deltas.columns if c not in keys]
+    return deltas.groupBy(*keys).agg(*sums)
