@@ -323,6 +323,10 @@ def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.publish_marts(L.read_raw_sources(spark, data_dir), _output_dir(spark, data_dir))
 
 
+def mart_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.mart_dictionary(L.read_raw_sources(spark, data_dir), _output_dir(spark, data_dir))
+
+
 def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.refresh_dashboard(L.read_raw_sources(spark, data_dir), _output_dir(spark, data_dir))
 

@@ -3,7 +3,7 @@
 Layout under a publishing root ``out`` (every table folder is a fresh run folder; see
 :mod:`marketlens.sources.store`)::
 
-    out/validated/run=<id>/clean/<table>/        clean copies of the nine sources
+    out/validated/run=<id>/judged/<table>/       rows of the nine sources by the rule they break, clean ones apart
     out/validated/run=<id>/quarantine/           rejected rows as (table_name, rule, row JSON)
     out/marts/run=<id>/<mart>/                   the five marts of one publish run
     out/month_overrides/run=<id>/                one republished month of the facts
@@ -20,20 +20,23 @@ from __future__ import annotations
 import re
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from marketlens.operators.keys import collapse_copies, expand_copies
+from marketlens.plans.mart_columns import MART_COLUMNS, MART_NOTES
 from marketlens.plans import reports as R
 from marketlens.plans import views as V
 from marketlens.sources.schemas import COLUMN_LIMITS, FOREIGN_KEYS, PRIMARY_KEYS, REQUIRED_COLUMNS, SOURCE_SCHEMAS
 from marketlens.sources import store
-from marketlens.sources.tables import Tables, check_schema
+from marketlens.sources.tables import Tables
 
 # Tables whose exact repeats are legitimate samples or reviews, never quarantined as copies.
 REPEATS_ALLOWED = ("geolocation", "order_reviews")
 
-FACT_COLUMNS = [c.strip() for c in V.ORDER_FACT_COLUMNS.split(",")]
+FACT_COLUMNS = [name for name, _, _ in MART_COLUMNS["order_facts"]]
 
 
 def _any(conds: list[Column]) -> Column:
@@ -89,36 +92,28 @@ def validate_and_quarantine(raw: dict[str, DataFrame], out_dir: str) -> DataFram
     root = f"{out_dir}/validated"
     run = store.new_run_id()
     base = store.run_path(root, run)
+    for name, df in raw.items():
+        rows = df.withColumn("_copies", F.lit(1).cast("long")) if name in REPEATS_ALLOWED else collapse_copies(df, "_copies")
+        # Judged once: clean rows and the others go into different folders of one table.
+        store.write_new(_flag_rules(name, rows, raw).select(*df.columns, "_copies", "_rule"), f"{base}/judged/{name}", ["_rule"])
     quarantined = []
     for name, df in raw.items():
-        cols = df.columns
-        if name in REPEATS_ALLOWED:
-            judged = _flag_rules(name, df, raw)
-            clean = judged.where(F.col("_rule").isNull()).select(*cols)
-            rejected = judged.where(F.col("_rule").isNotNull()).select(
-                F.lit(name).alias("table_name"), F.col("_rule").alias("rule"), F.to_json(F.struct(*cols)).alias("row")
-            )
-        else:
-            distinct = collapse_copies(df, "_copies")
-            judged = _flag_rules(name, distinct, raw)
-            clean = judged.where(F.col("_rule").isNull()).select(*cols)
-            first_copies = judged.where(F.col("_rule").isNotNull()).select(
-                F.lit(name).alias("table_name"), F.col("_rule").alias("rule"), F.to_json(F.struct(*cols)).alias("row")
-            )
-            extra = judged.where(F.col("_copies") > 1).select(
-                F.lit(name).alias("table_name"), F.lit("repeated_row").alias("rule"),
-                F.to_json(F.struct(*cols)).alias("row"), (F.col("_copies") - 1).alias("_n"),
-            )
-            rejected = first_copies.unionByName(expand_copies(extra, "_n"))
-        store.write_new(clean, f"{base}/clean/{name}")
-        quarantined.append(rejected)
-    store.write_new(reduce(lambda a, b: a.unionByName(b), quarantined), f"{base}/quarantine", ["table_name"])
+        judged = _judged(spark, base, name, df.schema)
+        rejected = judged.where("_rule IS NOT NULL").select(F.col("_rule").alias("rule"), *df.columns)
+        if name not in REPEATS_ALLOWED:
+            extra = judged.where("_copies > 1").withColumn("_n", F.col("_copies") - 1)
+            extra = extra.select(F.lit("repeated_row").alias("rule"), *df.columns, "_n")
+            rejected = rejected.unionByName(expand_copies(extra, "_n"))
+        quarantined.append(rejected.select(F.lit(name).alias("table_name"), "rule", F.to_json(F.struct(*df.columns)).alias("row")))
+    store.write_new(reduce(DataFrame.unionByName, quarantined), f"{base}/quarantine", ["table_name"])
     store.commit(spark, root, run, list(raw))
-    return (
-        _quarantined(spark, base)
-        .groupBy("table_name", "rule")
-        .agg(F.count(F.lit(1)).alias("row_count"))
-    )
+    return _quarantined(spark, base).groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def _judged(spark: SparkSession, base: str, name: str, schema: StructType) -> DataFrame:
+    """Distinct rows of one table with their number of copies and the rule they break, null if none."""
+    added = [StructField("_copies", LongType()), StructField("_rule", StringType())]
+    return spark.read.schema(StructType([*schema.fields, *added])).parquet(f"{base}/judged/{name}")
 
 
 def _quarantined(spark: SparkSession, base: str) -> DataFrame:
@@ -129,11 +124,10 @@ def _quarantined(spark: SparkSession, base: str) -> DataFrame:
 def read_clean_tables(spark: SparkSession, out_dir: str) -> Tables:
     """The current clean tables written by :func:`validate_and_quarantine`."""
     base = store.current_path(spark, f"{out_dir}/validated")
-    frames = {}
-    for name in SOURCE_SCHEMAS:
-        df = spark.read.parquet(f"{base}/clean/{name}")
-        frames[name] = check_schema(df.drop("review_pk") if name == "order_reviews" else df, name)
-    return Tables(**frames)
+    return Tables(**{
+        name: _judged(spark, base, name, schema).where("_rule IS NULL").select(*schema.fieldNames())
+        for name, schema in SOURCE_SCHEMAS.items()
+    })
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -143,7 +137,7 @@ def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- marts
 
-MARTS = ("order_facts", "zip_centroids", "latest_reviews", "seller_performance", "date_dim")
+MARTS = tuple(MART_COLUMNS)
 
 
 def build_marts(t: Tables) -> dict[str, DataFrame]:
@@ -182,7 +176,7 @@ def publish_marts(raw: dict[str, DataFrame], out_dir: str) -> DataFrame:
             write_fact_table(df, path)
         else:
             store.write_new(df, path)
-        counts.append((name, spark.read.parquet(path).count()))
+        counts.append((name, spark.read.schema(df.schema).parquet(path).count()))
     store.commit(spark, root, run, list(marts))
     register_marts(spark, out_dir)
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
@@ -198,8 +192,20 @@ def _month_overrides(spark: SparkSession, out_dir: str, published_run: str) -> d
     return {r["table_name"]: store.run_path(root, r["run"]) for r in newest}
 
 
-def read_mart(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """The current version of one published mart, columns in their built order.
+def _stored_rows(spark: SparkSession, name: str, path: str) -> str:
+    """SQL for the rows of a mart in one folder; a partitioned mart without rows has no files there."""
+    columns = MART_COLUMNS[name]
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS {c}' for c, kind, _ in columns)} WHERE false"
+    return f"SELECT {', '.join(c for c, _, _ in columns)} FROM parquet.`{path.replace('`', '``')}`"
+
+
+def mart_query(spark: SparkSession, out_dir: str, name: str) -> str:
+    """SQL for the current rows of one published mart, columns in their built order.
 
     For the facts, months republished since the last publish replace that month's rows;
     the filter on the month column prunes the replaced partitions at the scan.
@@ -208,27 +214,54 @@ def read_mart(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     run = store.latest_run(spark, root)
     if run is None:
         raise FileNotFoundError(f"no marts published under {out_dir}")
-    df = spark.read.parquet(f"{store.run_path(root, run)}/{name}")
-    if name != "order_facts":
-        return df
-    facts = df.select(*FACT_COLUMNS)
-    overrides = _month_overrides(spark, out_dir, run)
+    rows = _stored_rows(spark, name, f"{store.run_path(root, run)}/{name}")
+    overrides = _month_overrides(spark, out_dir, run) if name == "order_facts" else {}
     if not overrides:
-        return facts
-    kept = facts.where(F.col("order_month").isNull() | ~F.col("order_month").isin(list(overrides)))
-    schema = kept.schema
-    replaced = [spark.read.schema(schema).parquet(path).select(*FACT_COLUMNS) for path in overrides.values()]
-    return reduce(lambda a, b: a.unionByName(b), [kept, *replaced])
+        return rows
+    months = ", ".join(f"'{month}'" for month in overrides)
+    kept = f"SELECT * FROM ({rows}) WHERE order_month IS NULL OR order_month NOT IN ({months})"
+    return " UNION ALL ".join([kept, *(_stored_rows(spark, name, path) for path in overrides.values())])
+
+
+def read_mart(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """The current version of one published mart."""
+    return spark.sql(mart_query(spark, out_dir, name))
 
 
 def is_published(spark: SparkSession, out_dir: str) -> bool:
     return store.latest_run(spark, f"{out_dir}/marts") is not None
 
 
-def register_marts(spark: SparkSession, out_dir: str) -> None:
-    """Register every current mart as a temporary view named after it, for SQL users."""
-    for name in MARTS:
-        read_mart(spark, out_dir, name).createOrReplaceTempView(name)
+def register_marts(spark: SparkSession, out_dir: str, database: str | None = None) -> None:
+    """Give every current mart a lasting name in the catalog, replacing earlier definitions.
+
+    The names are views in ``database`` (default: the current one), so all sessions that share
+    the catalog see them, also later ones if the catalog is kept in a metastore. Publishing and
+    republishing define them anew. They carry a comment for the mart and for each column.
+    """
+    for name, columns in MART_COLUMNS.items():
+        # A temporary view of that name would hide the lasting one in this session.
+        spark.catalog.dropTempView(name)
+        notes = ", ".join(f"{column} COMMENT '{note}'" for column, _, note in columns)
+        full = f"`{database}`.{name}" if database else name
+        spark.sql(f"CREATE OR REPLACE VIEW {full} ({notes}) COMMENT '{MART_NOTES[name]}' AS {mart_query(spark, out_dir, name)}")
+
+
+def describe_marts(spark: SparkSession, database: str | None = None) -> DataFrame:
+    """The registered marts as a session finds them by name: a row per column, with its type and null count."""
+    rows = []
+    for name in MART_COLUMNS:
+        mart = spark.table(f"`{database}`.{name}" if database else name)
+        found = mart.agg(F.count(F.lit(1)), *(F.count_if(F.col(c).isNull()) for c in mart.columns)).first()
+        rows += [(name, f.name, place, f.dataType.simpleString(), found[0], found[place]) for place, f in enumerate(mart.schema, 1)]
+    schema = "table_name string, column_name string, position int, data_type string, row_count bigint, null_count bigint"
+    return spark.createDataFrame(rows, schema)
+
+
+def mart_dictionary(raw: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """Publish the marts, then describe them as a session sees them that had no part in it."""
+    publish_marts(raw, out_dir)
+    return describe_marts(next(iter(raw.values())).sparkSession.newSession())
 
 
 # --------------------------------------------------------------------------- dashboard
@@ -417,6 +450,21 @@ PUBLISH_MARTS_SQL = "\nUNION ALL\n".join(
     for name, sql in _MART_SQL.items()
 )
 
+
+
+def _described_sql(name: str) -> str:
+    """Name, place, type and null count of each column of a mart."""
+    columns = MART_COLUMNS[name]
+    names, types, nulls = (", ".join(x) for x in zip(*((f"'{c}'", f"'{kind}'", f"count(*) - count({c})") for c, kind, _ in columns)))
+    return (
+        f"SELECT '{name}' AS table_name, unnest([{names}]) AS column_name, CAST(unnest(range(1, {len(columns) + 1})) AS INTEGER) AS position, "
+        f"unnest([{types}]) AS data_type, n AS row_count, unnest(nulls) AS null_count "
+        f"FROM (SELECT count(*) AS n, [{nulls}] AS nulls FROM ({over_clean_tables(_MART_SQL[name])}))"
+    )
+
+
+MART_DICTIONARY_SQL = "\nUNION ALL\n".join(map(_described_sql, _MART_SQL))
+
 REPUBLISH_MONTH_SQL = f"SELECT * FROM ({over_clean_tables(V.ORDER_FACTS_SQL)}) WHERE order_month = '2018-08'"
 
 _REPORT_SQL = {

@@ -247,14 +247,6 @@ def order_facts(t: Tables) -> DataFrame:
     )
 
 
-ORDER_FACT_COLUMNS = (
-    "order_id, customer_id, customer_unique_id, customer_city, customer_state, customer_zip_code_prefix, "
-    "order_status, order_purchase_timestamp, order_month, order_delivered_customer_date, "
-    "order_estimated_delivery_date, delivery_days, delivery_delay_days, is_late, items_count, main_category, "
-    "items_price_total, freight_total, total_order_value, payment_type, payment_installments_max, "
-    "payment_value_total, review_score"
-)
-
 ORDER_FACTS_SQL = f"""
 WITH item_totals AS ({ORDER_ITEM_TOTALS_SQL}),
 pay_totals AS ({ORDER_PAYMENT_TOTALS_SQL}),
