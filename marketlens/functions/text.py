@@ -40,3 +40,13 @@ def folded(c: Column) -> Column:
         return values.map(fold, na_action="ignore")
 
     return pandas_udf(fold_series, StringType())(c)
+
+
+def composed(c: Column) -> Column:
+    """Text in Unicode's composed form (NFC), in which a letter with an accent is one character."""
+    import unicodedata
+
+    def compose_series(values):
+        return values.map(lambda value: unicodedata.normalize("NFC", value), na_action="ignore")
+
+    return pandas_udf(compose_series, StringType())(c)

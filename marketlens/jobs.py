@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators.robust_centroid import robust_centroids
 from marketlens.plans import approx as A
+from marketlens.plans import customers as C
+from marketlens.plans import lateness as LA
 from marketlens.plans import models as M
 from marketlens.plans import publish as P
 from marketlens.plans import quality as Q
 from marketlens.plans import reports as R
+from marketlens.plans import review_words as RW
 from marketlens.plans import views as V
 from marketlens.session import work_path
 from marketlens.sources import loading as L
@@ -189,6 +192,26 @@ def review_response_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.review_response_time(read_tables(spark, data_dir).order_reviews)
 
 
+def seller_lateness_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return LA.seller_lateness_outliers(read_tables(spark, data_dir))
+
+
+def late_delivery_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return LA.late_delivery_causes(read_tables(spark, data_dir))
+
+
+def category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.category_affinity(read_tables(spark, data_dir))
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.customer_segments(customer_order_history(spark, data_dir))
+
+
+def complaint_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RW.complaint_words(read_tables(spark, data_dir).order_reviews)
+
+
 # --------------------------------------------------------------------------- data quality
 
 
