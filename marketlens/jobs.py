@@ -374,3 +374,8 @@ def low_review_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_delivery_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     t = read_tables(spark, data_dir)
     return M.late_delivery_risk_model(t, V.order_facts(t))
+
+
+def delivery_days_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_tables(spark, data_dir)
+    return M.delivery_days_model(t, V.order_facts(t))

@@ -8,6 +8,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from marketlens import jobs
+from marketlens.functions.expressions import whole_days
 
 CASES = {
     "low_review": (jobs.low_review_risk_model, "unhappy", "p_unhappy", 0.62),
@@ -37,3 +38,16 @@ def test_only_2018_orders_are_scored(spark, sf001):
     orders = spark.read.parquet(f"{sf001}/order_headers.parquet")
     years = scored.join(orders, "order_id").select(F.year("order_purchase_timestamp").alias("y")).distinct()
     assert {r["y"] for r in years.collect()} <= {2018, 2019, 2020}
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_predicted_delivery_is_a_truer_promise(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    first = jobs.delivery_days_model(spark, folder).cache()
+    orders = spark.read.parquet(f"{folder}/order_headers.parquet").where("order_purchase_timestamp >= '2018-01-01'")
+    scored = orders.where("order_delivered_customer_date IS NOT NULL").join(first, "order_id", "left")
+    assert scored.where("predicted_days IS NULL OR predicted_days < 0").isEmpty() and scored.count() == first.count()
+    promised = whole_days("order_estimated_delivery_date", "order_purchase_timestamp")
+    errors = scored.where(promised.isNotNull()).agg(*(F.avg(F.abs(x - F.col("delivery_days"))) for x in (F.col("predicted_days"), promised))).first()
+    assert errors[0] <= 0.75 * errors[1]
+    assert {tuple(r) for r in jobs.delivery_days_model(spark, folder).collect()} == {tuple(r) for r in first.collect()}
