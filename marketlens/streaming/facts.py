@@ -1,195 +1,165 @@
-"""Keeping the order fact table (and monthly revenue) current as source rows stream in.
-
-The seven sources of the fact table arrive as independent streams, in any order: a line,
-payment or review may come long before or after its order. They are unioned into one
-stream of typed envelopes (``source`` plus one struct column per source), so a single
-query with a single checkpoint orders every arrival. Each micro-batch, in ``foreachBatch``:
-
-1. appends its rows to one arrival log per source (``received/<source>/batch_id=<n>``);
-2. finds the affected orders: orders named by the new headers, lines, payments and
-   reviews, plus received orders whose customer, product or category row just arrived;
-3. recomputes the fact rows of exactly those orders with :func:`order_facts` over all rows
-   received so far (each child table semi-joined to the affected orders first), and
-   appends them as new versions to ``facts/batch_id=<n>``;
-4. optionally appends signed monthly deltas (the new version minus the previous one) to
-   ``month_deltas/batch_id=<n>``, so monthly revenue is a grouped sum of small rows.
-
-Child rows that arrive before their order wait in the arrival logs and take effect when the
-order arrives. Every write goes to a fresh attempt folder of its batch and readers take one
-completed attempt per batch, so a batch replayed after a stop leaves no duplicate; the
-streaming checkpoint records which batches are committed.
+"""Keeping the order fact table and monthly revenue current as source rows stream in.
+
+The sources arrive as independent streams, in any order: a line, payment or review may come long
+before or after its order. They are read as one stream, so a single checkpoint covers them all.
+
+* Order facts: one streaming aggregation holds what has arrived for each order (its header, its
+  distinct lines and payments, its latest review), each customer, each product and each category
+  name. A row that arrives touches only the state of its own key, however long the history, and
+  leaves a new version of it. The facts are computed from the current versions when they are read.
+* Monthly revenue: each order's state holds its month and the value of its lines. When an
+  arriving row changes them, the difference leaves as a signed number for the month, and a month
+  is the sum of those.
+
+Changes go through batch-keyed logs (see :mod:`marketlens.streaming.logs`), so a batch replayed
+after a stop leaves no duplicate; the streaming checkpoint records which batches are committed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from marketlens.functions.expressions import exact_ratio
+from marketlens.functions.expressions import exact_ratio, month_label
 from marketlens.plans.views import order_facts
 from marketlens.sources.schemas import SOURCE_SCHEMAS
 from marketlens.sources.tables import Tables
-from marketlens.streaming.logs import BATCH, latest_versions, read_log, stored_schema, write_batch
+from marketlens.streaming.keyed import changed_shares, current_updates, log_updates, review_rank, source_stream, start_query
+from marketlens.streaming.logs import summed
+
+# Each source with the column whose values own a state.
+FACT_SOURCES = {
+    "order_headers": "order_id",
+    "customers": "customer_id",
+    "order_items": "order_id",
+    "products": "product_id",
+    "product_category_name_translation": "product_category_name",
+    "order_payments": "order_id",
+    "order_reviews": "order_id",
+}
+KEYS = ["kind", "key"]
+
+
+def _row(name: str) -> Column:
+    return F.struct(*SOURCE_SCHEMAS[name].fieldNames())
+
 
-FACT_SOURCES = (
-    "order_headers",
-    "customers",
-    "order_items",
-    "products",
-    "product_category_name_translation",
-    "order_payments",
-    "order_reviews",
-)
+def _progress() -> Column:
+    """Order headers by how far the order has come; a later version has more of these dates."""
+    return F.struct("order_delivered_customer_date", "order_delivered_carrier_date", "order_approved_at", _row("order_headers").alias("row"))
 
 
 def envelope(streams: dict[str, DataFrame]) -> DataFrame:
-    """Union source streams into one stream: ``source`` plus one struct column per source."""
+    """All sources as one stream: the key that a row belongs to, and the row in its source's column."""
+    rows = {name: _row(name) for name in FACT_SOURCES} | {"order_headers": _progress(), "order_reviews": review_rank()}
     parts = []
     for name, stream in streams.items():
-        cols = [F.lit(name).alias("source")]
-        for other in FACT_SOURCES:
-            if other == name:
-                cols.append(F.struct(*[F.col(c) for c in SOURCE_SCHEMAS[other].fieldNames()]).alias(other))
-            else:
-                cols.append(F.lit(None).cast(SOURCE_SCHEMAS[other]).alias(other))
-        parts.append(stream.select(*cols))
-    return reduce(lambda a, b: a.unionByName(b), parts)
-
-
-def _received(spark: SparkSession, state_dir: str, name: str, upto: int) -> DataFrame:
-    return read_log(spark, f"{state_dir}/received/{name}", SOURCE_SCHEMAS[name], upto=upto).drop(BATCH)
-
-
-def _empty(spark: SparkSession, name: str) -> DataFrame:
-    return spark.createDataFrame([], SOURCE_SCHEMAS[name])
-
-
-class OrderFactsUpdater:
-    """The ``foreachBatch`` function that maintains the fact log (and monthly deltas)."""
-
-    def __init__(self, state_dir: str, monthly: bool = False):
-        self.state_dir = state_dir.rstrip("/")
-        self.monthly = monthly
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch.persist()
-        try:
-            for name in FACT_SOURCES:
-                rows = batch.where(F.col("source") == name).select(f"{name}.*")
-                write_batch(rows, f"{self.state_dir}/received/{name}", batch_id)
-        finally:
-            batch.unpersist()
-        got = {name: _received(spark, self.state_dir, name, batch_id) for name in FACT_SOURCES}
-        new = {
-            name: read_log(spark, f"{self.state_dir}/received/{name}", SOURCE_SCHEMAS[name], upto=batch_id)
-            .where(F.col(BATCH) == batch_id).drop(BATCH)
-            for name in FACT_SOURCES
-        }
-        affected = self._affected_orders(got, new)
-        facts = self._facts_for(spark, got, affected)
-        write_batch(facts, f"{self.state_dir}/facts", batch_id)
-        if self.monthly:
-            self._write_month_deltas(spark, facts.schema, affected, batch_id)
-
-    @staticmethod
-    def _affected_orders(got: dict[str, DataFrame], new: dict[str, DataFrame]) -> DataFrame:
-        direct = [
-            new[name].select("order_id")
-            for name in ("order_headers", "order_items", "order_payments", "order_reviews")
-        ]
-        by_customer = got["order_headers"].join(new["customers"].select("customer_id"), "customer_id", "left_semi")
-        new_categories = new["product_category_name_translation"].select("product_category_name")
-        touched_products = new["products"].select("product_id").unionByName(
-            got["products"].join(new_categories, "product_category_name", "left_semi").select("product_id")
-        )
-        by_product = got["order_items"].join(touched_products, "product_id", "left_semi")
-        ids = direct + [by_customer.select("order_id"), by_product.select("order_id")]
-        return reduce(lambda a, b: a.unionByName(b), ids).where(F.col("order_id").isNotNull()).distinct()
-
-    @staticmethod
-    def _facts_for(spark: SparkSession, got: dict[str, DataFrame], affected: DataFrame) -> DataFrame:
-        headers = got["order_headers"].join(affected, "order_id", "left_semi")
-        scoped = Tables(
-            customers=got["customers"].join(headers.select("customer_id"), "customer_id", "left_semi"),
-            sellers=_empty(spark, "sellers"),
-            product_category_name_translation=got["product_category_name_translation"],
-            products=got["products"],
-            geolocation=_empty(spark, "geolocation"),
-            order_headers=headers,
-            order_items=got["order_items"].join(affected, "order_id", "left_semi"),
-            order_payments=got["order_payments"].join(affected, "order_id", "left_semi"),
-            order_reviews=got["order_reviews"].join(affected, "order_id", "left_semi"),
-        )
-        return order_facts(scoped)
-
-    def _write_month_deltas(self, spark: SparkSession, schema: StructType, affected: DataFrame, batch_id: int) -> None:
-        log = read_log(spark, f"{self.state_dir}/facts", schema, upto=batch_id)
-        new_versions = log.where(F.col(BATCH) == batch_id)
-        previous = latest_versions(
-            log.where(F.col(BATCH) < batch_id).join(affected, "order_id", "left_semi"), ["order_id"]
-        )
-        plus = new_versions.select("order_month", F.lit(1).cast("long").alias("d_orders"),
-                                   F.col("total_order_value").alias("d_revenue"))
-        minus = previous.select("order_month", F.lit(-1).cast("long").alias("d_orders"),
-                                (-F.col("total_order_value")).alias("d_revenue"))
-        deltas = plus.unionByName(minus).groupBy("order_month").agg(
-            F.sum("d_orders").alias("d_orders"), F.sum("d_revenue").alias("d_revenue")
-        )
-        write_batch(deltas, f"{self.state_dir}/month_deltas", batch_id)
-
-
-def fact_source_streams(spark: SparkSession, source_dirs: dict[str, str], max_files_per_trigger: int | None = None
-                        ) -> dict[str, DataFrame]:
-    """One Parquet file stream per fact source, with its declared schema."""
-    streams = {}
-    for name in FACT_SOURCES:
-        reader = spark.readStream.schema(SOURCE_SCHEMAS[name])
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        streams[name] = reader.parquet(source_dirs[name])
-    return streams
-
-
-def start_order_facts_stream(
-    spark: SparkSession,
-    source_dirs: dict[str, str],
-    state_dir: str,
-    monthly: bool = False,
-    max_files_per_trigger: int | None = None,
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Start the fact-maintaining query; ``state_dir`` holds its checkpoint and logs."""
-    stream = envelope(fact_source_streams(spark, source_dirs, max_files_per_trigger))
-    writer = (
-        stream.writeStream.foreachBatch(OrderFactsUpdater(state_dir, monthly))
-        .option("checkpointLocation", f"{state_dir.rstrip('/')}/checkpoint")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+        key = FACT_SOURCES[name]
+        own = stream.where(F.col(key).isNotNull())
+        parts.append(own.select(F.lit(key).alias("kind"), F.col(key).alias("key"), rows[name].alias(name)))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def start_order_facts_stream(spark: SparkSession, source_dirs: dict[str, str], state_dir: str,
+                             max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Keep what the fact table needs current; ``source_dirs`` names a folder for each of ``FACT_SOURCES``.
+
+    Copies of a line or payment count once. Of several versions of an order the one that has come
+    furthest counts, of a customer, product or category name the greatest row.
+    """
+    streams = {name: source_stream(spark, name, source_dirs[name], max_files_per_trigger) for name in FACT_SOURCES}
+    kept = {name: F.collect_set(name) if name in ("order_items", "order_payments") else F.max(name) for name in FACT_SOURCES}
+    current = envelope(streams).groupBy(*KEYS).agg(*(column.alias(name) for name, column in kept.items()))
+    return start_query(current, state_dir, log_updates(state_dir, KEYS), "update", available_now)
 
 
 def current_order_facts(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The maintained fact table: the latest version of every received order."""
-    log = f"{state_dir.rstrip('/')}/facts"
-    return latest_versions(read_log(spark, log, stored_schema(spark, log)), ["order_id"])
+    """The fact table as of the last finished micro-batch: one row per order received."""
+    versions = current_updates(spark, state_dir, KEYS)
+
+    def rows(name: str, column: str) -> DataFrame:
+        return versions.where((F.col("kind") == FACT_SOURCES[name]) & F.col(name).isNotNull()).select(f"{column}.*")
+
+    def several(name: str) -> DataFrame:
+        return versions.where(F.col("kind") == FACT_SOURCES[name]).select(F.inline(name))
+
+    latest = versions.where(F.col("order_reviews").isNotNull()).select(F.col("key").alias("order_id"), "order_reviews.*")
+    reviews = latest.withColumnsRenamed({"created": "review_creation_date", "answered": "review_answer_timestamp"})
+    empty = {name: spark.createDataFrame([], SOURCE_SCHEMAS[name]) for name in ("sellers", "geolocation")}
+    return order_facts(Tables(
+        **empty,
+        customers=rows("customers", "customers"),
+        products=rows("products", "products"),
+        product_category_name_translation=rows("product_category_name_translation", "product_category_name_translation"),
+        order_headers=rows("order_headers", "order_headers.row"),
+        order_items=several("order_items"),
+        order_payments=several("order_payments"),
+        order_reviews=reviews,
+    ))
+
+
+# --------------------------------------------------------------------------- monthly revenue
+
+REVENUE_SOURCES = ("order_headers", "order_items")
+
+
+def update_month(key: tuple, events: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Take in an order's new lines or header and give the change of its month's orders and revenue.
+
+    Copies of a line change nothing. If an order arrives with another month, it moves there.
+    """
+    lines, ordered, month = {}, False, None
+    if state.exists:
+        items, cents, ordered, month = state.get
+        lines = dict(zip(items, cents))
+
+    def share() -> dict:
+        return {month: [1, sum(lines.values())]} if ordered else {}
+
+    before = share()
+    for frame in events:
+        for item, cents, is_order, new_month in zip(frame["item"], frame["cents"], frame["is_order"], frame["month"]):
+            if is_order:
+                ordered, month = True, new_month
+            else:
+                lines[int(item)] = int(cents)
+    state.update((list(lines), list(lines.values()), ordered, month))
+    if changes := changed_shares(before, share()):
+        yield pd.DataFrame(changes, columns=["order_month", "orders_count", "cents"])
+
+
+def start_monthly_revenue_stream(spark: SparkSession, source_dirs: dict[str, str], state_dir: str,
+                                 max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Keep orders and revenue per purchase month current; ``source_dirs`` names the ``REVENUE_SOURCES`` folders."""
+    orders, items = (source_stream(spark, name, source_dirs[name], max_files_per_trigger) for name in REVENUE_SOURCES)
+    cents = (F.coalesce("price", F.lit(0)) + F.coalesce("freight_value", F.lit(0))) * 100
+    events = orders.select(
+        "order_id", F.lit(0).alias("item"), F.lit(0).cast("long").alias("cents"), F.lit(True).alias("is_order"),
+        month_label("order_purchase_timestamp").alias("month"),
+    ).unionByName(items.select(
+        "order_id", F.col("order_item_id").alias("item"), cents.cast("long").alias("cents"), F.lit(False).alias("is_order"),
+        F.lit(None).cast("string").alias("month"),
+    ))
+    changes = events.where(F.col("order_id").isNotNull()).groupBy("order_id").applyInPandasWithState(
+        update_month, "order_month string, orders_count long, cents long",
+        "items array<int>, cents array<long>, ordered boolean, month string", "append", GroupStateTimeout.NoTimeout,
+    )
+    return start_query(changes, state_dir, log_updates(state_dir, ["order_month"], summed), "append", available_now)
 
 
 def current_monthly_revenue(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Monthly revenue from the sum of all monthly deltas (months left with no orders drop out)."""
-    log = f"{state_dir.rstrip('/')}/month_deltas"
-    deltas = read_log(spark, log, stored_schema(spark, log))
-    per_month = deltas.groupBy("order_month").agg(
-        F.sum("d_orders").alias("orders_count"), F.sum("d_revenue").cast("decimal(31,2)").alias("revenue")
-    ).where(F.col("orders_count") > 0)
-    return per_month.select(
+    """Monthly revenue as of the last finished micro-batch (months left with no orders drop out)."""
+    totals = current_updates(spark, state_dir, ["order_month"], summed).where(F.col("orders_count") > 0)
+    months = totals.withColumn("revenue", (F.col("cents").cast("decimal(30,0)") / 100).cast("decimal(31,2)"))
+    return months.select(
         "order_month",
         "orders_count",
         "revenue",
         exact_ratio(F.col("revenue"), F.col("orders_count"), 4, 2).cast("decimal(20,4)").alias("avg_order_value"),
     )
-

@@ -15,11 +15,13 @@
 Stateful aggregations run in update mode and write their changed rows through a
 batch-keyed log (see :mod:`marketlens.streaming.logs`), so a restart from the checkpoint
 neither loses nor doubles anything. No watermark is set: the jobs promise that no row is
-ever dropped for lateness, so their state holds one small row per key.
+ever dropped for lateness, so their state holds one small row per key, in RocksDB and not in memory.
 """
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,7 +29,7 @@ from pyspark.sql.types import DecimalType
 
 from marketlens.functions.expressions import rounded_quotient, unscaled, whole_days
 from marketlens.sources.schemas import COORD, SOURCE_SCHEMAS
-from marketlens.streaming.logs import BATCH, latest_versions, read_log, stored_schema, write_batch
+from marketlens.streaming.logs import BATCH, Fold, latest_versions, read_changes, read_log, stored_schema, write_batch, write_changes
 
 
 def source_stream(spark: SparkSession, name: str, path: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -46,27 +48,59 @@ def start_query(df: DataFrame, state_dir: str, handler, mode: str, available_now
         .option("checkpointLocation", f"{state_dir.rstrip('/')}/checkpoint")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with rocksdb_state(df.sparkSession):
+        return writer.start()
 
 
-def _log_updates(state_dir: str):
+def log_updates(state_dir: str, keys: list[str], fold: Fold = latest_versions):
+    """A handler that logs each micro-batch's rows as new versions (or changes) of their keys."""
     log = f"{state_dir.rstrip('/')}/updates"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, log, batch_id)
+        write_changes(batch, log, batch_id, keys, fold)
 
     return handle
 
 
-def _current(spark: SparkSession, state_dir: str, keys: list[str]) -> DataFrame:
-    log = f"{state_dir.rstrip('/')}/updates"
-    return latest_versions(read_log(spark, log, stored_schema(spark, log)), keys)
+def current_updates(spark: SparkSession, state_dir: str, keys: list[str], fold: Fold = latest_versions) -> DataFrame:
+    return read_changes(spark, f"{state_dir.rstrip('/')}/updates", keys, fold)
+
+
+STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def rocksdb_state(spark: SparkSession):
+    """Queries started inside keep their state in RocksDB; the session's own setting comes back afterwards."""
+    before = spark.conf.get(STORE, None)
+    spark.conf.set(STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(STORE)
+        else:
+            spark.conf.set(STORE, before)
+
+
+def changed_shares(before: dict, after: dict) -> list[tuple]:
+    """How each key's numbers differ: (key, differences...) for the keys that changed."""
+    changes = []
+    for key in after.keys() | before.keys():
+        new, old = after.get(key), before.get(key)
+        zero = [0] * len(new or old)
+        difference = [a - b for a, b in zip(new or zero, old or zero)]
+        if any(difference):
+            changes.append((key, *difference))
+    return changes
 
 
 # --------------------------------------------------------------------------- latest reviews
 
 
-def _review_rank() -> F.Column:
+def review_rank() -> F.Column:
+    """What decides between the reviews of an order: the greatest is the latest one."""
     return F.struct(
         F.col("review_creation_date").isNull().alias("undated"),
         F.col("review_creation_date").alias("created"),
@@ -80,19 +114,21 @@ def start_latest_reviews_stream(spark: SparkSession, reviews_dir: str, state_dir
                                 max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Keep the highest-ranked review of every order as reviews stream in."""
     best = source_stream(spark, "order_reviews", reviews_dir, max_files_per_trigger).groupBy("order_id").agg(
-        F.max(_review_rank()).alias("best")
+        F.max(review_rank()).alias("best")
     )
-    return start_query(best, state_dir, _log_updates(state_dir), "update", available_now)
+    return start_query(best, state_dir, log_updates(state_dir, ["order_id"]), "update", available_now)
 
 
 def current_latest_reviews(spark: SparkSession, state_dir: str) -> DataFrame:
-    return _current(spark, state_dir, ["order_id"]).select(
+    return current_updates(spark, state_dir, ["order_id"]).select(
         "order_id", F.col("best.review_score").alias("review_score"), F.col("best.created").alias("review_creation_date")
     )
 
 
 # --------------------------------------------------------------------------- centroids
 
+SAMPLE_KEYS = ["zip_code_prefix", "kind", "value"]
+
 
 def start_zip_centroids_stream(spark: SparkSession, geolocation_dir: str, state_dir: str,
                                max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
@@ -115,12 +151,12 @@ def start_zip_centroids_stream(spark: SparkSession, geolocation_dir: str, state_
         F.sum("u_lat").alias("su_lat"), F.count("u_lat").alias("n_lat"),
         F.sum("u_lng").alias("su_lng"), F.count("u_lng").alias("n_lng"),
     )
-    return start_query(sums, state_dir, _log_updates(state_dir), "update", available_now)
+    return start_query(sums, state_dir, log_updates(state_dir, SAMPLE_KEYS), "update", available_now)
 
 
 def current_zip_centroids(spark: SparkSession, state_dir: str) -> DataFrame:
     """Centroids from the kept sums and votes: exact means to 6 places, top city and state."""
-    state = _current(spark, state_dir, ["zip_code_prefix", "kind", "value"])
+    state = current_updates(spark, state_dir, SAMPLE_KEYS)
     coords = state.where(F.col("kind") == "coord").select(
         "zip_code_prefix",
         rounded_quotient(F.col("su_lat"), F.col("n_lat"), 6, shift=-COORD.scale).cast(DecimalType(10, 6)).alias("lat"),

@@ -9,13 +9,14 @@ overwritten or deleted.
 
 Current state is read back from a log as "latest version per key" (a rank-1 window, which
 Spark limits on both sides of the shuffle) or "sum of deltas per key" (a grouped sum with
-map-side partial aggregation); neither passes a whole key group through one task.
+map-side partial aggregation); neither passes a whole key group through one task. Every so many
+batches that state is stored as a total, from which later readings start.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -71,35 +72,37 @@ def latest_versions(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.withColumn("_v", F.row_number().over(w)).where(F.col("_v") == 1).select(*cols)
 
 
-def _last_total(spark: SparkSession, log: str, schema: StructType, before: int | None) -> tuple[DataFrame, int]:
-    """The newest stored totals (of batches below ``before``) and their batch."""
+def summed(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The sum of every other column per key, without ``batch_id``."""
+    sums = [F.sum(c).alias(c) for c in df.columns if c not in (*keys, BATCH)]
+    return df.groupBy(*keys).agg(*sums)
+
+
+# How the rows of a log, with their ``batch_id``, become one row per key.
+Fold = Callable[[DataFrame, Sequence[str]], DataFrame]
+
+
+def _since_total(spark: SparkSession, log: str, schema: StructType, before: int | None = None) -> DataFrame:
+    """The newest stored total (of batches below ``before``) and everything logged after its batch."""
     done = _chosen_attempts(spark, f"{log}_totals")
     newest = done.where(F.lit(True) if before is None else F.col(BATCH) < before).agg(F.max(BATCH)).first()[0]
-    return read_log(spark, f"{log}_totals", schema).where(F.col(BATCH) == newest).drop(BATCH), newest
+    total = read_log(spark, f"{log}_totals", schema).where(F.col(BATCH) == newest)
+    return total.unionByName(read_log(spark, log, schema, upto=before).where(F.col(BATCH) > newest))
 
 
-def write_sums(deltas: DataFrame, log: str, batch_id: int, keys: Sequence[str], total_every: int = 20) -> None:
-    """Log a batch's signed changes, and every ``total_every`` batches the totals so far.
+def write_changes(changes: DataFrame, log: str, batch_id: int, keys: Sequence[str], fold: Fold, total_every: int = 20) -> None:
+    """Log a batch's changes, and every ``total_every`` batches one row per key for all so far.
 
-    A total is the one before plus the changes logged since, so neither writing nor reading
+    A total is the one before with the changes logged since, so neither writing nor reading
     ever goes back further than ``total_every`` batches.
     """
-    write_batch(_summed(deltas, keys), log, batch_id)
+    write_batch(changes, log, batch_id)
     if batch_id % total_every == 0:
-        changes = read_log(spark := deltas.sparkSession, log, deltas.schema, upto=batch_id)
-        if batch_id:
-            total, newest = _last_total(spark, log, deltas.schema, batch_id)
-            changes = changes.where(F.col(BATCH) > newest).drop(BATCH).unionByName(total)
-        write_batch(_summed(changes.drop(BATCH), keys), f"{log}_totals", batch_id)
-
-
-def read_sums(spark: SparkSession, log: str, keys: Sequence[str]) -> DataFrame:
-    """Current totals per key of a log written by ``write_sums``."""
-    schema = stored_schema(spark, log)
-    total, newest = _last_total(spark, log, schema, None)
-    return _summed(read_log(spark, log, schema).where(F.col(BATCH) > newest).drop(BATCH).unionByName(total), keys)
+        spark = changes.sparkSession
+        past = _since_total(spark, log, changes.schema, batch_id) if batch_id else read_log(spark, log, changes.schema, upto=0)
+        write_batch(fold(past, keys).select(*changes.columns), f"{log}_totals", batch_id)
 
 
-def _summed(deltas: DataFrame, keys: Sequence[str]) -> DataFrame:
-    sums = [F.sum(c).alias(c) for c in deltas.columns if c not in keys]
-    return deltas.groupBy(*keys).agg(*sums)
+def read_changes(spark: SparkSession, log: str, keys: Sequence[str], fold: Fold) -> DataFrame:
+    """The current row of each key of a log written by ``write_changes``."""
+    return fold(_since_total(spark, log, stored_schema(spark, log)), keys)

@@ -13,7 +13,6 @@ orders are never dropped for lateness, so there is one small state for each of t
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import reduce
 
 import pandas as pd
@@ -24,8 +23,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from marketlens.functions.expressions import whole_days
 from marketlens.plans.views import seller_scorecard, zip_centroids
-from marketlens.streaming.keyed import source_stream, start_query
-from marketlens.streaming.logs import read_sums, write_sums
+from marketlens.streaming.keyed import changed_shares, current_updates, log_updates, source_stream, start_query
+from marketlens.streaming.logs import summed
 
 SOURCES = ("order_items", "order_headers", "order_reviews")
 
@@ -39,8 +38,6 @@ STATE = (
     "ordered int, late int, delay int, rank string, scored int, score int"
 )
 MEASURES = ["orders_count", "cents", "priced_lines", "score_sum", "scored_lines", "late_orders_count", "late_delay_sum"]
-STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def order_events(items: DataFrame, orders: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -101,27 +98,10 @@ def update_order(key: tuple, events: Iterator[pd.DataFrame], state: GroupState)
     order = arrived if arrived[0] else order
     columns = [list(x) for x in zip(*lines.values())] or [[], [], []]
     state.update((columns[0], list(lines), columns[1], columns[2], *order, *review))
-    after, none = _shares(lines, order, review), [0] * len(MEASURES)
-    changes = [(s, *(a - b for a, b in zip(after.get(s, none), before.get(s, none)))) for s in after.keys() | before.keys()]
-    changes = [c for c in changes if any(c[1:])]
-    if changes:
+    if changes := changed_shares(before, _shares(lines, order, review)):
         yield pd.DataFrame(changes, columns=["seller_id", *MEASURES])
 
 
-@contextmanager
-def rocksdb_state(spark: SparkSession):
-    """Queries started inside keep their state in RocksDB; the session's own setting comes back afterwards."""
-    before = spark.conf.get(STORE, None)
-    spark.conf.set(STORE, ROCKSDB)
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(STORE)
-        else:
-            spark.conf.set(STORE, before)
-
-
 def start_seller_performance_stream(spark: SparkSession, source_dirs: dict[str, str], state_dir: str,
                                     max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Keep every seller's measures current; ``source_dirs`` names a folder for each of ``SOURCES``."""
@@ -129,13 +109,11 @@ def start_seller_performance_stream(spark: SparkSession, source_dirs: dict[str,
     changes = order_events(*streams).groupBy("order_id").applyInPandasWithState(
         update_order, "seller_id string, " + ", ".join(f"{m} long" for m in MEASURES), STATE, "append", GroupStateTimeout.NoTimeout
     )
-    log = f"{state_dir.rstrip('/')}/seller_changes"
-    with rocksdb_state(spark):
-        return start_query(changes, state_dir, lambda batch, batch_id: write_sums(batch, log, batch_id, ["seller_id"]), "append", available_now)
+    return start_query(changes, state_dir, log_updates(state_dir, ["seller_id"], summed), "append", available_now)
 
 
 def current_seller_performance(spark: SparkSession, state_dir: str, sellers: DataFrame, geolocation: DataFrame) -> DataFrame:
     """The scorecard as of the last finished micro-batch, with the columns of ``seller_performance``."""
-    totals = read_sums(spark, f"{state_dir.rstrip('/')}/seller_changes", ["seller_id"])
+    totals = current_updates(spark, state_dir, ["seller_id"], summed)
     revenue = F.when(F.col("priced_lines") > 0, F.col("cents").cast("decimal(21,0)") / 100)
     return seller_scorecard(totals.withColumn("revenue", revenue), sellers, zip_centroids(geolocation))

@@ -13,7 +13,8 @@ from marketlens import jobs
 from marketlens.sources.schemas import SOURCE_SCHEMAS
 from marketlens.sources.tables import read_source
 from marketlens.streaming import sellers as SS
-from marketlens.streaming.logs import read_sums, write_sums
+from marketlens.streaming.keyed import current_updates
+from marketlens.streaming.logs import latest_versions, read_changes, summed, write_changes
 
 
 def _rows(df):
@@ -53,7 +54,7 @@ def test_each_arrival_updates_its_seller(spark, folders):
         for other in SS.SOURCES:
             spark.createDataFrame(list(rows) if other == name else [], SOURCE_SCHEMAS[other]).coalesce(1).write.mode("append").parquet(dirs[other])
         _run(spark, dirs, state)
-        return {r["seller_id"]: tuple(r)[1:] for r in read_sums(spark, f"{state}/seller_changes", ["seller_id"]).collect()}
+        return {r["seller_id"]: tuple(r)[1:] for r in current_updates(spark, state, ["seller_id"], summed).collect()}
 
     line = ("o", 1, "p", "a", day, Decimal("10.00"), Decimal("1.50"))
     assert arrive("order_items", line, line, ("o", 2, "p", "b", day, None, None)) == {}
@@ -64,8 +65,9 @@ def test_each_arrival_updates_its_seller(spark, folders):
     assert arrive("order_items", line, ("o", 3, "p", "a", day, Decimal("1.00"), Decimal("0.00")))["a"] == (1, 1250, 2, 8, 2, 2, 6)
 
 
-def test_totals_survive_replayed_batches(spark, scratch):
+@pytest.mark.parametrize("fold, expected", [(summed, {("x", 511): 1, (None, -9): 1}), (latest_versions, {("x", 256): 1, (None, -1): 1})])
+def test_totals_survive_replayed_batches(spark, scratch, fold, expected):
     log = f"{scratch}/sums"
     for batch in [0, 1, 2, 2, 3, 4, 5, 4, 5, 6, 7, 8, 8]:
-        write_sums(spark.createDataFrame([("x", 1 << batch), (None, -1)], "k string, n long"), log, batch, ["k"], total_every=4)
-    assert _rows(read_sums(spark, log, ["k"])) == {("x", 511): 1, (None, -9): 1}
+        write_changes(spark.createDataFrame([("x", 1 << batch), (None, -1)], "k string, n long"), log, batch, ["k"], fold, total_every=4)
+    assert _rows(read_changes(spark, log, ["k"], fold)) == expected
