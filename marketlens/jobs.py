@@ -31,8 +31,9 @@ def tables(spark: SparkSession, data_dir: str) -> Tables:
     return read_tables(spark, data_dir)
 
 
-def facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return V.order_facts(read_tables(spark, data_dir))
+def facts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The fact table; naming the needed columns spares the joins that only serve others."""
+    return V.order_facts(read_tables(spark, data_dir), *columns)
 
 
 def sellers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,51 +80,51 @@ def date_dim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.headline_kpis(facts(spark, data_dir))
+    return R.headline_kpis(facts(spark, data_dir, "is_late", "total_order_value", "review_score"))
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.monthly_revenue(facts(spark, data_dir))
+    return R.monthly_revenue(facts(spark, data_dir, "order_month", "total_order_value"))
 
 
 def revenue_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.revenue_by_state(facts(spark, data_dir))
+    return R.revenue_by_state(facts(spark, data_dir, "customer_state", "total_order_value"))
 
 
 def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.category_performance(facts(spark, data_dir))
+    return R.category_performance(facts(spark, data_dir, "main_category", "total_order_value", "review_score"))
 
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.top_categories(facts(spark, data_dir))
+    return R.top_categories(facts(spark, data_dir, "main_category", "total_order_value", "review_score"))
 
 
 def delivery_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.delivery_breakdown(facts(spark, data_dir))
+    return R.delivery_breakdown(facts(spark, data_dir, "is_late"))
 
 
 def delay_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.delay_by_state(facts(spark, data_dir))
+    return R.delay_by_state(facts(spark, data_dir, "customer_state", "delivery_delay_days", "is_late"))
 
 
 def delay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.delay_trend(facts(spark, data_dir))
+    return R.delay_trend(facts(spark, data_dir, "order_month", "delivery_delay_days", "is_late"))
 
 
 def review_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.review_distribution(facts(spark, data_dir))
+    return R.review_distribution(facts(spark, data_dir, "review_score"))
 
 
 def repeat_customer_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.repeat_customer_rate(facts(spark, data_dir))
+    return R.repeat_customer_rate(facts(spark, data_dir, "customer_unique_id"))
 
 
 def review_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.review_by_category(facts(spark, data_dir))
+    return R.review_by_category(facts(spark, data_dir, "main_category", "review_score"))
 
 
 def review_by_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.review_by_lateness(facts(spark, data_dir))
+    return R.review_by_lateness(facts(spark, data_dir, "is_late", "review_score"))
 
 
 def top_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +145,7 @@ def late_seller_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
     t = read_tables(spark, data_dir)
-    return R.revenue_yoy(V.order_facts(t), V.date_dim(t.order_headers))
+    return R.revenue_yoy(V.order_facts(t, "order_month", "total_order_value"), V.date_dim(t.order_headers))
 
 
 def sliced_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,28 +153,28 @@ def sliced_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.category_monthly_revenue(facts(spark, data_dir))
+    return R.category_monthly_revenue(facts(spark, data_dir, "order_month", "main_category", "total_order_value"))
 
 
 def order_status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.order_status_breakdown(facts(spark, data_dir))
+    return R.order_status_breakdown(facts(spark, data_dir, "order_status", "total_order_value"))
 
 
 def freight_ratio_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.freight_ratio_by_state(facts(spark, data_dir))
+    return R.freight_ratio_by_state(facts(spark, data_dir, "customer_state", "items_price_total", "freight_total"))
 
 
 def customer_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.customer_order_history(facts(spark, data_dir))
+    return R.customer_order_history(facts(spark, data_dir, "customer_unique_id", "customer_state", "order_purchase_timestamp", "total_order_value"))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.cohort_retention(facts(spark, data_dir))
+    return R.cohort_retention(facts(spark, data_dir, "customer_unique_id", "order_month"))
 
 
 def delivery_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     t = read_tables(spark, data_dir)
-    return R.delivery_by_route(t, V.order_facts(t))
+    return R.delivery_by_route(t, V.order_facts(t, "order_id", "customer_state", "delivery_days", "is_late"))
 
 
 def seller_monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,11 +246,11 @@ def late_rule_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     t = read_tables(spark, data_dir)
-    return Q.join_fanout(V.order_facts(t), V.date_dim(t.order_headers))
+    return Q.join_fanout(V.order_facts(t, "order_month"), V.date_dim(t.order_headers))
 
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.payment_reconciliation(facts(spark, data_dir))
+    return Q.payment_reconciliation(facts(spark, data_dir, "order_id", "order_status", "total_order_value", "payment_value_total"))
 
 
 def orders_missing_children(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,11 +302,11 @@ def seller_late_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_score_by_delay_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.review_score_by_delay_band(facts(spark, data_dir))
+    return R.review_score_by_delay_band(facts(spark, data_dir, "delivery_delay_days", "review_score"))
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.approx_distinct_customers_by_month(facts(spark, data_dir))
+    return A.approx_distinct_customers_by_month(facts(spark, data_dir, "customer_unique_id", "order_month"))
 
 
 def approx_seller_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -313,7 +314,7 @@ def approx_seller_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_delivery_days_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.approx_delivery_days_quantiles(facts(spark, data_dir))
+    return A.approx_delivery_days_quantiles(facts(spark, data_dir, "customer_state", "delivery_days"))
 
 
 # --------------------------------------------------------------------------- loading and publishing

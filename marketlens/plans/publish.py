@@ -36,7 +36,7 @@ from marketlens.sources.tables import Tables
 # Tables whose exact repeats are legitimate samples or reviews, never quarantined as copies.
 REPEATS_ALLOWED = ("geolocation", "order_reviews")
 
-FACT_COLUMNS = [name for name, _, _ in MART_COLUMNS["order_facts"]]
+FACT_COLUMNS = V.FACT_COLUMNS
 
 
 def _any(conds: list[Column]) -> Column:

@@ -23,10 +23,12 @@ from pyspark.sql.types import DecimalType
 from marketlens.functions.expressions import exact_mean, exact_ratio, month_label, whole_days
 from marketlens.operators.lines import distinct_by_key
 from marketlens.plans import sqltext as q
+from marketlens.plans.mart_columns import MART_COLUMNS
 from marketlens.sources.schemas import COORD
 from marketlens.sources.tables import Tables
 
 UNKNOWN_CATEGORY = "unknown"
+FACT_COLUMNS = [name for name, _, _ in MART_COLUMNS["order_facts"]]
 
 
 # --------------------------------------------------------------------------- centroids
@@ -119,9 +121,9 @@ def category_labels(products: DataFrame, translation: DataFrame) -> DataFrame:
     )
 
 
-def order_item_totals(order_items: DataFrame, products: DataFrame, translation: DataFrame) -> DataFrame:
-    """Per order of ``order_items``: lines, price and freight totals and the category label
-    held by most lines (ties to the lowest label; ``unknown`` when a line has none)."""
+def order_item_totals(order_items: DataFrame, products: DataFrame, translation: DataFrame, labels: bool = True) -> DataFrame:
+    """Per order of ``order_items``: lines, price and freight totals and, with ``labels``, the
+    category label held by most lines (ties to the lowest label; ``unknown`` when a line has none)."""
     # Repeats are dropped before the product join: the join is then followed by the
     # order_id shuffle of the rollup, which leaves adaptive execution free to split the
     # partition of a very popular product.
@@ -129,13 +131,15 @@ def order_item_totals(order_items: DataFrame, products: DataFrame, translation:
         order_items.select("order_id", "order_item_id", "product_id", "price", "freight_value"),
         ["order_id", "order_item_id"],
     )
-    labelled = lines.join(category_labels(products, translation), "product_id", "left")
-    return labelled.groupBy("order_id").agg(
+    totals = [
         F.count(F.lit(1)).alias("items_count"),
         F.sum("price").alias("items_price_total"),
         F.sum("freight_value").alias("freight_total"),
-        F.mode(F.coalesce("category_label", F.lit(UNKNOWN_CATEGORY)), True).alias("main_category"),
-    )
+    ]
+    if labels:
+        lines = lines.join(category_labels(products, translation), "product_id", "left")
+        totals.append(F.mode(F.coalesce("category_label", F.lit(UNKNOWN_CATEGORY)), True).alias("main_category"))
+    return lines.groupBy("order_id").agg(*totals)
 
 
 ITEM_LINES_SQL = """
@@ -192,12 +196,17 @@ GROUP BY p.order_id
 # --------------------------------------------------------------------------- order facts
 
 
-def order_facts(t: Tables) -> DataFrame:
+CUSTOMER_COLUMNS = ("customer_unique_id", "customer_city", "customer_state", "customer_zip_code_prefix")
+
+
+def order_facts(t: Tables, *columns: str) -> DataFrame:
     """The order-grain fact table: every order with its customer, delivery measures, line
-    and payment rollups and latest review score. No status is excluded."""
-    customers = t.customers.select(
-        "customer_id", "customer_unique_id", "customer_city", "customer_state", "customer_zip_code_prefix"
-    )
+    and payment rollups and latest review score. No status is excluded.
+
+    ``columns`` limits it to those named. The optimizer drops scans and rollups of columns that
+    nobody reads, but it cannot tell that customers and products have one row per key, so these
+    are joined only when a column of theirs is wanted.
+    """
     headers = t.order_headers.select(
         "order_id",
         "customer_id",
@@ -205,8 +214,10 @@ def order_facts(t: Tables) -> DataFrame:
         "order_purchase_timestamp",
         "order_delivered_customer_date",
         "order_estimated_delivery_date",
-    ).join(customers, "customer_id", "left")
-    items = order_item_totals(t.order_items, t.products, t.translation)
+    )
+    if not columns or set(columns) & set(CUSTOMER_COLUMNS):
+        headers = headers.join(t.customers.select("customer_id", *CUSTOMER_COLUMNS), "customer_id", "left")
+    items = order_item_totals(t.order_items, t.products, t.translation, labels=not columns or "main_category" in columns)
     pays = order_payment_totals(t.order_payments)
     reviews = latest_reviews(t.order_reviews).select("order_id", "review_score")
     joined = headers.join(items, "order_id", "left").join(pays, "order_id", "left").join(reviews, "order_id", "left")
@@ -214,37 +225,15 @@ def order_facts(t: Tables) -> DataFrame:
     delivered = F.col("order_delivered_customer_date")
     delay = whole_days(delivered, "order_estimated_delivery_date")
     money = DecimalType(20, 2)
-    return joined.select(
-        "order_id",
-        "customer_id",
-        "customer_unique_id",
-        "customer_city",
-        "customer_state",
-        "customer_zip_code_prefix",
-        "order_status",
-        "order_purchase_timestamp",
-        month_label("order_purchase_timestamp").alias("order_month"),
-        "order_delivered_customer_date",
-        "order_estimated_delivery_date",
-        whole_days(delivered, "order_purchase_timestamp").alias("delivery_days"),
-        delay.alias("delivery_delay_days"),
-        F.when(delivered.isNull(), F.lit(None).cast("int"))
-        .when(delay > 0, F.lit(1))
-        .otherwise(F.lit(0))
-        .alias("is_late"),
-        "items_count",
-        "main_category",
-        "items_price_total",
-        "freight_total",
-        (
-            F.coalesce(F.col("items_price_total"), F.lit(0).cast(money))
-            + F.coalesce(F.col("freight_total"), F.lit(0).cast(money))
-        ).alias("total_order_value"),
-        "payment_type",
-        "payment_installments_max",
-        "payment_value_total",
-        "review_score",
-    )
+    price, freight = (F.coalesce(F.col(c), F.lit(0).cast(money)) for c in ("items_price_total", "freight_total"))
+    computed = {
+        "order_month": month_label("order_purchase_timestamp"),
+        "delivery_days": whole_days(delivered, "order_purchase_timestamp"),
+        "delivery_delay_days": delay,
+        "is_late": F.when(delivered.isNull(), F.lit(None).cast("int")).when(delay > 0, F.lit(1)).otherwise(F.lit(0)),
+        "total_order_value": price + freight,
+    }
+    return joined.select(*(computed.get(c, F.col(c)).alias(c) for c in columns or FACT_COLUMNS))
 
 
 ORDER_FACTS_SQL = f"""

@@ -56,3 +56,21 @@ def test_month_slicer_reaches_the_scan(spark, sf001):
 @pytest.mark.parametrize("name", ["monthly_revenue", "delivery_breakdown", "category_monthly_revenue"])
 def test_reviews_are_not_read_without_need(spark, sf001, name):
     assert "order_reviews.parquet" not in _plan(getattr(jobs, name)(spark, sf001))
+
+
+# Which of customers and products the figures of a report come from.
+TABLES_USED = {
+    "headline_kpis": "", "monthly_revenue": "", "delivery_breakdown": "", "delay_trend": "", "review_distribution": "",
+    "review_by_lateness": "", "revenue_yoy": "", "order_status_breakdown": "", "join_fanout": "", "payment_reconciliation": "",
+    "review_score_by_delay_band": "", "category_performance": "products", "top_categories": "products",
+    "review_by_category": "products", "category_monthly_revenue": "products", "revenue_by_state": "customers",
+    "freight_ratio_by_state": "customers", "customer_order_history": "customers", "delay_by_state": "customers",
+}
+
+
+@pytest.mark.parametrize("name", sorted(TABLES_USED))
+def test_reports_read_only_what_they_use(spark, sf001, name):
+    plan = _plan(getattr(jobs, name)(spark, sf001))
+    read = [table for table in ("customers", "products") if f"/{table}.parquet" in plan]
+    assert read == TABLES_USED[name].split()
+    assert ("product_category_name_translation.parquet" in plan) == ("products" in read)
