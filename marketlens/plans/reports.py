@@ -22,6 +22,7 @@ from marketlens.functions.expressions import exact_mean, exact_ratio, exact_shar
 from marketlens.operators.lines import distinct_by_key
 from marketlens.plans import sqltext as q
 from marketlens.plans.views import DATE_DIM_SQL, ITEM_LINES_SQL, ORDER_FACTS_SQL, SELLER_PERFORMANCE_SQL, seller_line_rollup
+from marketlens.session import shared_dir
 from marketlens.sources.tables import Tables
 
 REVENUE = DecimalType(31, 2)
@@ -357,7 +358,11 @@ eligible AS (SELECT * FROM perf WHERE orders_count >= 10)
 
 def late_seller_concentration(perf: DataFrame, min_orders: int = 10, k: int = 10) -> DataFrame:
     """Share and running share of all late lines owed to the ``k`` sellers (with at least
-    ``min_orders`` orders) that have the most late lines. The total covers every seller."""
+    ``min_orders`` orders) that have the most late lines. The total covers every seller.
+
+    The sellers' counts are stored once and serve both the total and the ranking."""
+    shared_dir(perf.sparkSession)
+    perf = perf.select("seller_id", "orders_count", "late_orders_count").checkpoint()
     top = _top_k(
         perf.where(F.col("orders_count") >= min_orders),
         [F.col("late_orders_count").desc_nulls_last(), F.col("seller_id").asc()],
@@ -829,9 +834,12 @@ def seller_late_lift(t: Tables, min_orders: int = 10, min_lift: int = 2) -> Data
     Lines are the seller scorecard's: distinct lines of known sellers and orders, late when the
     delivery timestamp is after the estimate, out of the lines whose order has both times.
     ``lift`` = (late / timed) / (all late / all timed), exact, 4 places; the threshold is
-    applied to the exact ratio. Marketplace totals are scalar subqueries over every seller.
+    applied to the exact ratio. Marketplace totals cover every seller; they and the result come
+    from one stored rollup.
     """
+    shared_dir(t.sellers.sparkSession)
     rollup = seller_line_rollup(t).join(t.sellers.select("seller_id"), "seller_id", "left_semi")
+    rollup = rollup.select("seller_id", "orders_count", "timed_lines", "late_orders_count").checkpoint()
     all_late = rollup.agg(F.sum("late_orders_count")).scalar()
     all_timed = rollup.agg(F.sum("timed_lines")).scalar()
     late, timed = F.col("late_orders_count"), F.col("timed_lines")

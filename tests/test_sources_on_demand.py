@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
+from pyspark.sql import functions as F
 
 from marketlens import jobs
 from marketlens.plans import publish as P
-from marketlens.sources.loading import assign_review_keys, read_csv_source, read_raw_sources, write_csv_source
+from marketlens.sources.loading import assign_review_keys, load_raw_tables, read_csv_source, read_raw_sources, write_csv_source
 from marketlens.sources.schemas import SOURCE_SCHEMAS
 from marketlens.sources.tables import read_source
 
@@ -26,6 +29,17 @@ def test_csv_columns_in_another_order(spark, odd, scratch):
     assert loaded.exceptAll(customers).isEmpty() and customers.exceptAll(loaded).isEmpty()
 
 
+def test_a_mistyped_csv_value_stops_the_load_before_anything_is_written(spark, odd, scratch):
+    for name in SOURCE_SCHEMAS:
+        rows = read_source(spark, odd, name)
+        if name == "order_reviews":
+            rows = rows.withColumn("review_score", F.lit("five"))
+        write_csv_source(rows, f"{scratch}/csv/{name}.csv")
+    with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE|five"):
+        load_raw_tables(spark, f"{scratch}/csv", f"{scratch}/out", fmt="csv")
+    assert not os.path.exists(f"{scratch}/out")
+
+
 def test_publishing_without_offending_rows(spark, scratch):
     empty = {name: spark.createDataFrame([], schema) for name, schema in SOURCE_SCHEMAS.items()}
     assert P.validate_and_quarantine(_keyed(empty), scratch).count() == 0
