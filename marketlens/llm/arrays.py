@@ -114,6 +114,21 @@ def windows(values: np.ndarray, row: np.ndarray, size: int, base: int = 0x9E3779
     return mix((sums[at + size] - sums[at]) * powers(pow(base, -1, 1 << 64), len(values))[at]), at
 
 
+def spans(values: np.ndarray, start: np.ndarray, end: np.ndarray, base: int = 0x9E3779B97F4A7C13) -> np.ndarray:
+    """Hash of each stretch of values from ``start`` up to ``end``, whatever its length."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * powers(base, len(values)), out=sums[1:])
+    return mix((sums[end] - sums[start]) * powers(pow(base, -1, 1 << 64), len(values) + 1)[start] + (end - start).astype(np.uint64))
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it in any letter case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def map_rows(df: DataFrame, function: Callable, added: list[T.StructField], text: str, drop: tuple[str, ...] = (), size: int = SLICE_BYTES) -> DataFrame:
     """``df`` with columns that ``function(batch)`` computes, as a dict of arrays, from slices of its rows.
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlens.llm.arrays import BLANKS, map_rows, sliced
+from marketlens.llm.arrays import BLANKS, map_rows, sliced, unused_name
 from marketlens.llm.sketches import is_set, raise_slots, repeated_slots
 from marketlens.session import shared_dir
 
@@ -91,12 +91,12 @@ def drop_common_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", m
     dropped = lines.join(common, ["_k1", "_k2"])
     if keep_first:
         dropped = dropped.where(F.struct("_id", "_place") != F.col("_first"))
-    dropped = dropped.groupBy("_id").agg(F.collect_set("_place").alias("_places"))
+    dropped = dropped.groupBy("_id").agg(F.collect_set("_place").alias(places := unused_name(docs, "_places")))
 
     def clean(batch: pa.RecordBatch) -> dict:
         kept, n_lines, n_dropped = [], [], []
-        for lines, places in zip(_lines(batch.column(text)), batch.column("_places").to_pylist()):
-            gone = set(places or ())
+        for lines, own in zip(_lines(batch.column(text)), batch.column(places).to_pylist()):
+            gone = set(own or ())
             kept.append(b"\n".join(x for i, x in enumerate(lines) if i not in gone) if gone else b"\n".join(lines))
             n_lines.append(len(lines))
             n_dropped.append(len(gone))
@@ -104,7 +104,7 @@ def drop_common_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", m
 
     joined = docs.join(dropped, docs[id] == dropped["_id"], "left").drop(dropped["_id"])
     added = [T.StructField(text, T.StringType()), T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())]
-    return map_rows(joined, clean, added, text, drop=("_places",))
+    return map_rows(joined, clean, added, text, drop=(places,))
 
 
 def common_lines(spark: SparkSession, sf_dir: str) -> DataFrame:

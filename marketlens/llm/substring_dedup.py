@@ -2,6 +2,10 @@
 
 A count-min sketch, merged from all partitions, overestimates how often windows occur. Only
 windows that it holds repeated are shuffled and grouped exactly, so none is lost.
+
+Neighbouring windows with one mark form a run. Where all documents with a mark have the same run,
+as within a copied passage, the run travels as one row. Only the runs at a passage's ends, which
+differ between documents, are split into their windows.
 """
 
 from __future__ import annotations
@@ -12,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlens.llm.arrays import Words, map_rows, mix, sliced, split_words, utf8, windows
+from marketlens.llm.arrays import Words, map_rows, mix, sliced, spans, split_words, unused_name, utf8, windows
 from marketlens.llm.sketches import is_set, raise_slots, repeated_slots
 from marketlens.session import new_run_id, work_path
 
@@ -76,40 +80,66 @@ def drop_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "tex
 
     estimate = spark.sparkContext.broadcast(repeated_slots(docs, text, SKETCH_ROWS * sketch_width, count))
 
+    key = docs.schema[id].dataType.simpleString()
+    texts = docs.where(F.col(id).isNotNull()).select(F.col(id).alias("_id"), F.col(text).alias("_text"))
+
+    def runs(batch: pa.RecordBatch) -> tuple:
+        """Suspicious runs of windows with one mark: the words, and each run's mark, first word and number of windows."""
+        words = split_words(*utf8(batch.column("_text")))
+        starts, mark = marks(words, size)
+        row = words.row[starts]
+        first = np.flatnonzero(np.append(True, (mark[1:] != mark[:-1]) | (row[1:] != row[:-1]))[: len(mark)])
+        length = np.diff(first, append=len(mark))
+        found = is_set(estimate.value, _slots(mark[first], sketch_width)).all(axis=0)
+        return words, mark[first][found], starts[first][found], length[found]
+
+    def whole_runs(batches):
+        for batch in sliced(batches, "_text"):
+            words, mark, at, length = runs(batch)
+            yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (mark, spans(words.hash, at, at + length + size - 1))], names=["_mark", "_run"])
+
+    def flag(batch: pa.RecordBatch, counters: np.ndarray) -> None:
+        slots = _slots(batch.column(0).to_numpy().view(np.uint64), sketch_width)[0]
+        raise_slots(counters, slots, np.full(len(slots), 2))
+
+    grouped = texts.mapInArrow(whole_runs, "_mark long, _run long").groupBy("_mark").agg(F.min("_run").alias("_least"), F.max("_run").alias("_most"))
+    mixed = spark.sparkContext.broadcast(repeated_slots(grouped.where("_least != _most").select("_mark"), "_mark", sketch_width, flag))
+
     def suspects(batches):
         for batch in sliced(batches, "_text"):
-            words = split_words(*utf8(batch.column("_text")))
-            starts, mark = marks(words, size)
-            if not len(starts):
-                continue
-            found = is_set(estimate.value, _slots(mark, sketch_width)).all(axis=0)
-            hashes, at = windows(words.hash, words.row, size)
-            check, _ = windows(words.hash, words.row, size, base=0xD1342543DE82EF93)
-            row, at = words.row[at[found]], at[found]
-            begin = np.searchsorted(words.row, row)
+            words, mark, at, length = runs(batch)
+            # All documents split the runs of a mark, or none does. A single window is a run of one.
+            split = is_set(mixed.value, _slots(mark, sketch_width)[0])
+            parts = np.where(split, length, 1)
+            place = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+            at, length = np.repeat(at, parts) + place, np.repeat(np.where(split, 1, length), parts)
+            end = at + length + size - 1
+            check = spans(words.hash, at, end, base=0xD1342543DE82EF93) >> np.uint64(32)
+            row = words.row[at]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes[found].view(np.int64)), pa.array((check[found] >> np.uint64(32)).astype(np.uint32).view(np.int32)), batch.column("_id").take(pa.array(row)), pa.array((at - begin).astype(np.int32))],
-                names=["_h", "_c", "_id", "_at"])
+                [pa.array(spans(words.hash, at, end).view(np.int64)), pa.array(check.astype(np.uint32).view(np.int32)), batch.column("_id").take(pa.array(row)),
+                 pa.array((at - np.searchsorted(words.row, row)).astype(np.int32)), pa.array(length.astype(np.int32))],
+                names=["_h", "_c", "_id", "_at", "_windows"])
 
-    key = docs.schema[id].dataType.simpleString()
-    found = docs.where(F.col(id).isNotNull()).select(F.col(id).alias("_id"), F.col(text).alias("_text")).mapInArrow(suspects, f"_h long, _c int, _id {key}, _at int")
-    # Written out, the owners join as a plain table, and Spark can split a window that many documents have.
+    found = texts.mapInArrow(suspects, f"_h long, _c int, _id {key}, _at int, _windows int")
+    # Written out, the owners join as a plain table, and Spark can split a passage that many documents have.
     written = work_path(spark, "passage-owners", new_run_id())
     owners = found.groupBy("_h", "_c").agg(F.min("_id").alias("_owner"), F.max("_id").alias("_last")).where("_owner < _last").drop("_last")
     owners.write.parquet(written)
     owners = spark.read.parquet(written)
-    covers = found.join(owners, ["_h", "_c"]).where("_id > _owner").groupBy("_id").agg(F.collect_list("_at").alias("_starts"))
+    starts = unused_name(docs, "_starts")
+    covers = found.join(owners, ["_h", "_c"]).where("_id > _owner").groupBy("_id").agg(F.collect_list(F.struct("_at", "_windows")).alias(starts))
 
     def clean(batch: pa.RecordBatch) -> dict:
         kept, n_words, n_removed = [], [], []
-        for value, starts in zip(batch.column(text).cast(pa.binary()).to_pylist(), batch.column("_starts")):
+        for value, covered in zip(batch.column(text).cast(pa.binary()).to_pylist(), batch.column(starts)):
             words = (value or b"").split()
             n_words.append(len(words))
-            if starts.is_valid:
+            if covered.is_valid:
+                at, count = (covered.values.field(k).to_numpy() for k in range(2))
                 edge = np.zeros(len(words) + 1, np.int64)
-                at = np.unique(starts.values.to_numpy())
-                edge[at] += 1
-                edge[at + size] -= 1
+                np.add.at(edge, at, 1)
+                np.add.at(edge, at + count + size - 1, -1)
                 words = [words[i] for i in np.flatnonzero(np.cumsum(edge[:-1]) == 0).tolist()]
             n_removed.append(n_words[-1] - len(words))
             kept.append(b" ".join(words))
@@ -117,7 +147,7 @@ def drop_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "tex
 
     joined = docs.join(covers, docs[id] == covers["_id"], "left").drop(covers["_id"])
     added = [T.StructField(text, T.StringType()), T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())]
-    return map_rows(joined, clean, added, text, drop=("_starts",))
+    return map_rows(joined, clean, added, text, drop=(starts,))
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from marketlens.llm.templates import find_benchmark_items
 from marketlens.llm.toxicity import fit_toxicity, score_toxicity
 from marketlens.llm.weak_labels import add_quality
 
-SCHEMA = "doc_id long, text string, n_words string, Score int, _id int"
+SCHEMA = "doc_id long, text string, n_words string, Score int, _id int, _Starts int, _places int"
 
 
 def _texts() -> dict[int, str | None]:
@@ -43,7 +43,7 @@ def texts():
 
 @pytest.fixture(scope="module")
 def docs(spark, texts):
-    return spark.createDataFrame([(i, x, "clash", 1, 2) for i, x in texts.items()], SCHEMA).repartition(3)
+    return spark.createDataFrame([(i, x, "clash", 1, 2, 3, 4) for i, x in texts.items()], SCHEMA).repartition(3)
 
 
 def _by_id(df):
@@ -69,6 +69,22 @@ def test_repeated_passages(docs, texts):
     assert got[41]["n_removed"] == len(words[3]) * (len(words[3]) >= 50) and got[0]["_id"] == 2
 
 
+def test_passages_shared_in_parts(spark):
+    """Documents that share overlapping stretches of one text, each with other words around."""
+    rng = random.Random(9)
+    book = [rng.choice("abcdefgh") * rng.randint(1, 3) for _ in range(600)]
+    words = {0: []}
+    for i in range(1, 60):
+        a = rng.randint(0, 500)
+        stretch = book[a : a + rng.randint(40, 200)]
+        words[i] = [f"x{i}"] * rng.randint(0, 3) + stretch + [f"y{i}"] * rng.randint(0, 2) + (stretch if i % 9 == 0 else [])
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in words.items()], "doc_id long, text string").repartition(4)
+    gone = _covered(words, 50)
+    for width in (1 << 16, 7):
+        got = _by_id(drop_repeated_passages(docs, sketch_width=width))
+        assert {i: r["text"].split() for i, r in got.items()} == {i: [w for w, g in zip(own, gone[i]) if not g] for i, own in words.items()}
+
+
 def test_repeated_bytes(docs, texts):
     data = {i: (x or "").encode() for i, x in texts.items()}
     gone, got = _covered(data, 50), _by_id(drop_repeated_bytes(docs))
