@@ -16,11 +16,13 @@ from marketlens.plans import approx as A
 from marketlens.plans import customers as C
 from marketlens.plans import lateness as LA
 from marketlens.plans import models as M
+from marketlens.plans import profile as PR
 from marketlens.plans import publish as P
 from marketlens.plans import quality as Q
 from marketlens.plans import reports as R
 from marketlens.plans import review_words as RW
 from marketlens.plans import views as V
+from marketlens.plans import workload as WL
 from marketlens.session import work_path
 from marketlens.sources import loading as L
 from marketlens.sources.schemas import COORD
@@ -213,9 +215,21 @@ def complaint_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return RW.complaint_words(read_tables(spark, data_dir).order_reviews)
 
 
+def open_orders_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return WL.open_orders_by_day(read_tables(spark, data_dir).order_headers)
+
+
+def order_forecast_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return WL.order_forecast_by_state(facts(spark, data_dir, "customer_state", "order_purchase_timestamp"))
+
+
 # --------------------------------------------------------------------------- data quality
 
 
+def profile_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PR.profile_raw_tables(read_tables(spark, data_dir))
+
+
 def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.primary_key_violations(read_tables(spark, data_dir))
 
@@ -380,3 +394,7 @@ def late_delivery_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_days_model(spark: SparkSession, data_dir: str) -> DataFrame:
     t = read_tables(spark, data_dir)
     return M.delivery_days_model(t, V.order_facts(t))
+
+
+def review_text_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RW.review_text_model(read_tables(spark, data_dir).order_reviews)

@@ -3,12 +3,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from marketlens import jobs
 from marketlens.functions.expressions import whole_days
+from marketlens.plans.review_words import review_text_model
+from marketlens.sources.schemas import SOURCE_SCHEMAS
 
 CASES = {
     "low_review": (jobs.low_review_risk_model, "unhappy", "p_unhappy", 0.62),
@@ -51,3 +55,34 @@ def test_predicted_delivery_is_a_truer_promise(spark, request, folder):
     errors = scored.where(promised.isNotNull()).agg(*(F.avg(F.abs(x - F.col("delivery_days"))) for x in (F.col("predicted_days"), promised))).first()
     assert errors[0] <= 0.75 * errors[1]
     assert {tuple(r) for r in jobs.delivery_days_model(spark, folder).collect()} == {tuple(r) for r in first.collect()}
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_review_texts_tell_low_scores(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    scored = jobs.review_text_model(spark, folder).cache()
+    assert scored.where("p_low IS NULL OR p_low < 0 OR p_low > 1").isEmpty()
+    assert _auc(scored.withColumn("low", F.col("review_score") <= 2), "low", "p_low") >= 0.9
+    assert sorted(map(str, jobs.review_text_model(spark, folder).collect())) == sorted(map(str, scored.collect()))
+
+
+@pytest.mark.parametrize("scores", [[], [5, 4], [1, 5]])
+def test_few_early_reviews_still_give_scores(spark, scores):
+    """Reviews made up for the test: ``scores`` are those before the split date."""
+    rows = [("e", f"e{i}", score, None, "bom" if score > 2 else "ruim", dt.datetime(2017, 1, 1), None) for i, score in enumerate(scores)]
+    rows += [("l", "l", 3, "ruim", None, None, None), ("l", "m", 1, "ruim", "", dt.datetime(2018, 1, 1), None), ("l", "n", 1, "!", "2", None, None)]
+    got = review_text_model(spark.createDataFrame(rows, SOURCE_SCHEMAS["order_reviews"])).collect()
+    assert sorted(r["order_id"] for r in got) == ["l", "m"] and got[0]["p_low"] == got[1]["p_low"]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_forecast_beats_last_year(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    got = {(r[0], r[1]): (r[2], r[3]) for r in jobs.order_forecast_by_state(spark, folder).collect()}
+    facts = jobs.order_facts(spark, folder).where("order_month IS NOT NULL").groupBy("customer_state", "order_month").count().collect()
+    true = {(r[0], r[1]): r[2] for r in facts}
+    states = {state for state, month in true if month < "2018-06"}
+    assert got.keys() == {(s, m) for s in states for m in ("2018-06", "2018-07", "2018-08")}
+    assert all(orders == true.get(key, 0) and predicted >= 0 for key, (orders, predicted) in got.items())
+    repeated = sum(abs(orders - true.get((s, m.replace("2018", "2017")), 0)) for (s, m), (orders, _) in got.items())
+    assert sum(abs(orders - predicted) for orders, predicted in got.values()) <= 0.6 * repeated
