@@ -21,6 +21,7 @@ SIGNATURE = 128
 BAND = 4
 FILTER_SLOTS = 1 << 26
 MASKS = [f"_mask{k}" for k in range(4)]
+LACKS = [f"_lack{k}" for k in range(4)]
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -133,29 +134,31 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", siz
     repeated = spark.sparkContext.broadcast(repeated_slots(sets, "_set", FILTER_SLOTS, count))
 
     def compare(batches):
-        """Whether two sets are linked, how many shingles they share, and which others ``b`` has.
+        """Whether two sets are linked, how many shingles they share, which others ``b`` has, and which of ``a`` it lacks.
 
-        Those that no further document has are left out. The rest set bits of a mask;
-        ``_spare`` counts those whose bit was set already.
+        Of the others, those that no further document has are left out. The rest set bits of a mask;
+        ``_spare`` counts those whose bit was set already. What ``b`` lacks sets bits of a second mask.
         """
         for batch in batches:
             numbers, masks = np.zeros((len(batch), 3), np.int64), np.zeros((len(batch), 64 * len(MASKS)), np.uint8)
+            lacks = np.zeros((len(batch), 64 * len(LACKS)), np.uint8)
             for k, (a, b) in enumerate(zip(batch.column("_set"), batch.column("_other"))):
                 a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
                 beyond = b[~np.isin(b, a, assume_unique=True)]
                 both = len(b) - len(beyond)
+                lacks[k, (mix(a[~np.isin(a, b, assume_unique=True)]) % np.uint64(lacks.shape[1])).astype(np.int64)] = 1
                 beyond = beyond[is_set(repeated.value, (beyond % np.uint64(FILTER_SLOTS)).astype(np.int64))]
                 masks[k, (mix(beyond) % np.uint64(masks.shape[1])).astype(np.int64)] = 1
                 numbers[k] = 100 * both >= percent * (len(a) + len(b) - both), both, len(beyond) - masks[k].sum()
-            packed = np.packbits(masks, axis=1).view(np.int64)
+            packed = np.hstack([np.packbits(x, axis=1).view(np.int64) for x in (masks, lacks)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("a"), batch.column("b"), pa.array(numbers[:, 0] == 1), *map(pa.array, numbers[:, 1:].T.copy()), *map(pa.array, packed.T.copy())],
-                names=["a", "b", "_linked", "_both", "_spare", *MASKS])
+                names=["a", "b", "_linked", "_both", "_spare", *MASKS, *LACKS])
 
     def compared(pairs: DataFrame) -> DataFrame:
         left = sets.withColumnRenamed("_id", "a")
         right = sets.select(F.col("_id").alias("b"), F.col("_set").alias("_other"))
-        found = f"a {kind}, b {kind}, _linked boolean, _both long, _spare long, " + ", ".join(f"{m} long" for m in MASKS)
+        found = f"a {kind}, b {kind}, _linked boolean, _both long, _spare long, " + ", ".join(f"{m} long" for m in MASKS + LACKS)
         return pairs.distinct().join(left, "a").join(right, "b").select("a", "b", "_set", "_other").mapInArrow(compare, found).checkpoint()
 
     def possible(overlap, n, other):
@@ -168,8 +171,8 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", siz
     groups = connected_components(links).checkpoint()
 
     # ... then those still apart from it meet the others of the band, unless too many of their
-    # shingles occur nowhere else for any link. Two documents share at most what both share with
-    # that smallest id, and what their masks of other shingles have in common.
+    # shingles occur nowhere else for any link. Two documents share at most those shingles of that
+    # smallest id that neither lacks, and what their masks of other shingles have in common.
     def overlap(batches):
         for batch in batches:
             most = [int(is_set(repeated.value, (np.frombuffer(x.as_buffer(), np.uint64) % np.uint64(FILTER_SLOTS)).astype(np.int64)).sum()) for x in batch.column("_set")]
@@ -177,14 +180,16 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", siz
 
     most = sets.mapInArrow(overlap, f"_id {kind}, _most long")
     named = groups.select(F.col("id").alias("_id"), F.col("component").alias("_group"))
-    beside = met.select(F.col("a").alias("_c"), F.col("b").alias("_id"), "_both", "_spare", *MASKS)
+    beside = met.select(F.col("a").alias("_c"), F.col("b").alias("_id"), "_both", "_spare", *MASKS, *LACKS)
     placed = members.withColumn("_c", F.col("_center._id")).join(beside, ["_c", "_id"], "left")
     placed = placed.join(most, "_id").join(named, "_id", "left").withColumn("_group", F.coalesce("_group", "_id"))
     centers = named.select(F.col("_id").alias("_c"), F.col("_group").alias("_main"))
     apart = placed.join(centers, "_c", "left").where(F.col("_group") != F.coalesce("_main", "_c"))
     apart = apart.where(possible(F.col("_most"), F.col("_n"), F.greatest("_least", F.ceil(F.col("_n") * percent / 100))))
-    others = placed.select("_key", F.col("_id").alias("b"), F.col("_n").alias("_bn"), F.col("_most").alias("_bmost"), F.col("_group").alias("_bgroup"), *(F.col(x).alias(f"b{x}") for x in ("_both", "_spare", *MASKS)))
-    common = sum((F.bit_count(F.col(m).bitwiseAND(F.col(f"b{m}"))) for m in MASKS), F.least("_both", "b_both") + F.least("_spare", "b_spare"))
+    others = placed.select("_key", F.col("_id").alias("b"), F.col("_n").alias("_bn"), F.col("_most").alias("_bmost"), F.col("_group").alias("_bgroup"), *(F.col(x).alias(f"b{x}") for x in ("_both", "_spare", *MASKS, *LACKS)))
+    lacking = sum((F.bit_count(F.col(m).bitwiseOR(F.col(f"b{m}"))) for m in LACKS), F.lit(0))
+    of_center = F.least("_both", "b_both", F.col("_center._n") - lacking)
+    common = sum((F.bit_count(F.col(m).bitwiseAND(F.col(f"b{m}"))) for m in MASKS), of_center + F.least("_spare", "b_spare"))
     crossing = apart.join(others, "_key").where((F.col("_group") != F.col("_bgroup")) & possible(F.least("_most", "_bmost", "_n", "_bn", common), F.col("_n"), F.col("_bn")))
     more = compared(crossing.select(F.least("_id", "b").alias("a"), F.greatest("_id", "b").alias("b"))).where("_linked").select("a", "b")
     if not more.isEmpty():
