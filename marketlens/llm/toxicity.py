@@ -148,11 +148,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", na
 
     An input column called ``name`` gives way.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    # Plain arrays, so that executors can read them without this module.
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     def score(batch: pa.RecordBatch) -> dict:
-        row, term = terms(batch.column(text), shared.value.column)
-        return {name: 1 / (1 + np.exp(-np.clip(logits(shared.value, row, term, len(batch))[0], -30, 30)))}
+        known = ToxicityModel(**shared.value)
+        row, term = terms(batch.column(text), known.column)
+        return {name: 1 / (1 + np.exp(-np.clip(logits(known, row, term, len(batch))[0], -30, 30)))}
 
     return map_rows(docs, score, [T.StructField(name, T.DoubleType())], text)
 
