@@ -7,9 +7,9 @@ before or after its order. They are read as one stream, so a single checkpoint c
   distinct lines and payments, its latest review), each customer, each product and each category
   name. A row that arrives touches only the state of its own key, however long the history, and
   leaves a new version of it. The facts are computed from the current versions when they are read.
-* Monthly revenue: each order's state holds its month and the value of its lines. When an
-  arriving row changes them, the difference leaves as a signed number for the month, and a month
-  is the sum of those.
+* Monthly revenue: each order's state holds its month and the value of its lines. When a row
+  arrives, what the order added to its month before leaves with a minus sign and what it adds now
+  with a plus, and a month is the sum of those.
 
 Changes go through batch-keyed logs (see :mod:`marketlens.streaming.logs`), so a batch replayed
 after a stop leaves no duplicate; the streaming checkpoint records which batches are committed.
@@ -17,20 +17,17 @@ after a stop leaves no duplicate; the streaming checkpoint records which batches
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from marketlens.functions.expressions import exact_ratio, month_label
 from marketlens.plans.views import order_facts
 from marketlens.sources.schemas import SOURCE_SCHEMAS
 from marketlens.sources.tables import Tables
-from marketlens.streaming.keyed import changed_shares, current_updates, log_updates, review_rank, source_stream, start_query
+from marketlens.streaming.keyed import current_updates, log_sums, log_updates, review_rank, source_stream, start_query, with_history
 from marketlens.streaming.logs import summed
 
 # Each source with the column whose values own a state.
@@ -109,29 +106,16 @@ def current_order_facts(spark: SparkSession, state_dir: str) -> DataFrame:
 REVENUE_SOURCES = ("order_headers", "order_items")
 
 
-def update_month(key: tuple, events: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take in an order's new lines or header and give the change of its month's orders and revenue.
+def _month_share(events: str, sign: int) -> Column:
+    """The orders and revenue that an order with these events adds to its month, times ``sign``; null before the order has come.
 
-    Copies of a line change nothing. If an order arrives with another month, it moves there.
+    Copies of a line count once. If an order arrived with several months, the last one counts.
     """
-    lines, ordered, month = {}, False, None
-    if state.exists:
-        items, cents, ordered, month = state.get
-        lines = dict(zip(items, cents))
-
-    def share() -> dict:
-        return {month: [1, sum(lines.values())]} if ordered else {}
-
-    before = share()
-    for frame in events:
-        for item, cents, is_order, new_month in zip(frame["item"], frame["cents"], frame["is_order"], frame["month"]):
-            if is_order:
-                ordered, month = True, new_month
-            else:
-                lines[int(item)] = int(cents)
-    state.update((list(lines), list(lines.values()), ordered, month))
-    if changes := changed_shares(before, share()):
-        yield pd.DataFrame(changes, columns=["order_month", "orders_count", "cents"])
+    lines = F.array_distinct(F.transform(F.filter(events, lambda e: ~e.is_order), lambda e: F.struct(e["item"], e.cents)))
+    order = F.array_max(F.transform(F.filter(events, lambda e: e.is_order), lambda e: F.struct(e.arrived, e.month)))
+    cents = F.aggregate(lines, F.lit(0).cast("long"), lambda total, x: total + x.cents)
+    return F.when(order.isNotNull(), F.struct(
+        order.month.alias("order_month"), F.lit(sign).cast("long").alias("orders_count"), (cents * sign).alias("cents")))
 
 
 def start_monthly_revenue_stream(spark: SparkSession, source_dirs: dict[str, str], state_dir: str,
@@ -146,11 +130,10 @@ def start_monthly_revenue_stream(spark: SparkSession, source_dirs: dict[str, str
         "order_id", F.col("order_item_id").alias("item"), cents.cast("long").alias("cents"), F.lit(False).alias("is_order"),
         F.lit(None).cast("string").alias("month"),
     ))
-    changes = events.where(F.col("order_id").isNotNull()).groupBy("order_id").applyInPandasWithState(
-        update_month, "order_month string, orders_count long, cents long",
-        "items array<int>, cents array<long>, ordered boolean, month string", "append", GroupStateTimeout.NoTimeout,
-    )
-    return start_query(changes, state_dir, log_updates(state_dir, ["order_month"], summed), "append", available_now)
+    orders = with_history(events.where(F.col("order_id").isNotNull()), "order_id")
+    shares = F.array(_month_share("after", 1), _month_share("before", -1))
+    changes = orders.select(F.inline(F.filter(shares, lambda x: x.isNotNull())))
+    return start_query(changes, state_dir, log_sums(state_dir, ["order_month"]), "update", available_now)
 
 
 def current_monthly_revenue(spark: SparkSession, state_dir: str) -> DataFrame:

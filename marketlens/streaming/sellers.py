@@ -1,10 +1,10 @@
 """The seller scorecard, kept current while order lines, orders and reviews stream in.
 
 The three sources arrive in any order, so they are read as one stream of events keyed by order.
-Each order's state holds its distinct lines, its delivery and its best review so far. When an
-event changes what the order adds to its sellers, the difference leaves as a few signed numbers
-per seller; a seller's row is the sum of those. Work per event therefore depends on the size of
-its order alone, however old the order or long the history.
+Each order's state holds its lines, its delivery and its reviews so far. When an event arrives,
+what the order added to its sellers before leaves with a minus sign and what it adds now with a
+plus; a seller's row is the sum of those. Work per event therefore depends on the size of its
+order alone, however old the order or long the history.
 
 State lives in a RocksDB store, on the executors' disks and in the checkpoint, not in memory:
 orders are never dropped for lateness, so there is one small state for each of them.
@@ -12,18 +12,15 @@ orders are never dropped for lateness, so there is one small state for each of t
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import reduce
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from marketlens.functions.expressions import whole_days
 from marketlens.plans.views import seller_scorecard, zip_centroids
-from marketlens.streaming.keyed import changed_shares, current_updates, log_updates, source_stream, start_query
+from marketlens.streaming.keyed import current_updates, log_sums, source_stream, start_query, with_history
 from marketlens.streaming.logs import summed
 
 SOURCES = ("order_items", "order_headers", "order_reviews")
@@ -33,10 +30,6 @@ EVENT = {
     "ordered": "int", "late": "int", "delay": "int",
     "rank": "string", "scored": "int", "score": "int",
 }
-STATE = (
-    "sellers array<string>, items array<int>, cents array<long>, priced array<int>, "
-    "ordered int, late int, delay int, rank string, scored int, score int"
-)
 MEASURES = ["orders_count", "cents", "priced_lines", "score_sum", "scored_lines", "late_orders_count", "late_delay_sum"]
 
 
@@ -62,54 +55,41 @@ def order_events(items: DataFrame, orders: DataFrame, reviews: DataFrame) -> Dat
     ])
 
 
-def _shares(lines: dict, order: tuple, review: tuple) -> dict[str, list[int]]:
-    """What one order adds to each of its sellers, as ``MEASURES``; nothing before the order itself has come."""
-    ordered, late, delay = order
-    _, scored, score = review
-    shares: dict[str, list[int]] = {}
-    if ordered:
-        for seller, cents, priced in lines.values():
-            own = shares.setdefault(seller, [1] + [0] * (len(MEASURES) - 1))
-            for place, more in enumerate((cents, priced, score, scored, late, delay), 1):
-                own[place] += more
-    return shares
+def _shares(events: str, sign: int) -> Column:
+    """What an order with these events adds to its sellers, as an array of rows with ``MEASURES``, times ``sign``.
 
+    Copies of a line count once. The highest-ranked review counts. Of several versions of the
+    order, the one that arrived last counts, within a micro-batch the one with the longest delay.
+    Nothing is added before the order itself has come.
+    """
+    lines = F.array_distinct(F.transform(F.filter(events, lambda e: e.seller_id != ""), lambda e: F.struct(e["item"], e.seller_id, e.cents, e.priced)))
+    order = F.array_max(F.transform(F.filter(events, lambda e: e.ordered == 1), lambda e: F.struct(e.arrived, e.late, e.delay)))
+    review = F.array_max(F.transform(F.filter(events, lambda e: e["rank"] != ""), lambda e: F.struct(e["rank"], e.scored, e.score)))
 
-def update_order(key: tuple, events: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take in an order's new events and give the changes for its sellers.
+    def row(seller: Column, *values) -> Column:
+        return F.struct(seller.alias("seller_id"), *((F.lit(sign) * v).cast("long").alias(m) for m, v in zip(MEASURES, values)))
 
-    Copies of a line change nothing. The highest-ranked review counts. Of several versions of the
-    order, the one that arrives last counts, within a micro-batch the one with the longest delay.
-    """
-    lines, order, review = {}, (0, 0, 0), ("", 0, 0)
-    if state.exists:
-        sellers, items, cents, priced, *rest = state.get
-        lines = {item: line for item, *line in zip(items, sellers, cents, priced)}
-        order, review = tuple(rest[:3]), tuple(rest[3:])
-    before, arrived = _shares(lines, order, review), (0, 0, 0)
-    for frame in events:
-        for e in frame[list(EVENT)].itertuples(index=False):
-            if e.seller_id:
-                lines[int(e.item)] = [e.seller_id, int(e.cents), int(e.priced)]
-            elif e.ordered:
-                arrived = max(arrived, (1, int(e.late), int(e.delay)))
-            else:
-                review = max(review, (e.rank, int(e.scored), int(e.score)))
-    order = arrived if arrived[0] else order
-    columns = [list(x) for x in zip(*lines.values())] or [[], [], []]
-    state.update((columns[0], list(lines), columns[1], columns[2], *order, *review))
-    if changes := changed_shares(before, _shares(lines, order, review)):
-        yield pd.DataFrame(changes, columns=["seller_id", *MEASURES])
+    def of_order(facts: Column) -> Column:
+        lines, order, review = facts.lines, facts.order, facts.review
+        score, scored = F.coalesce(review.score, F.lit(0)), F.coalesce(review.scored, F.lit(0))
+        sellers = F.array_distinct(F.transform(lines, lambda x: x.seller_id))
+        return F.concat(
+            F.transform(sellers, lambda seller: row(seller, F.lit(1), *[F.lit(0)] * (len(MEASURES) - 1))),
+            F.transform(lines, lambda x: row(x.seller_id, F.lit(0), x.cents, x.priced, score, scored, order.late, order.delay)),
+        )
+
+    # An array of one, so that each part is worked out once and not for every line.
+    facts = F.filter(F.array(F.struct(lines.alias("lines"), order.alias("order"), review.alias("review"))), lambda x: x.order.isNotNull())
+    return F.flatten(F.transform(facts, of_order))
 
 
 def start_seller_performance_stream(spark: SparkSession, source_dirs: dict[str, str], state_dir: str,
                                     max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Keep every seller's measures current; ``source_dirs`` names a folder for each of ``SOURCES``."""
     streams = [source_stream(spark, name, source_dirs[name], max_files_per_trigger) for name in SOURCES]
-    changes = order_events(*streams).groupBy("order_id").applyInPandasWithState(
-        update_order, "seller_id string, " + ", ".join(f"{m} long" for m in MEASURES), STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    return start_query(changes, state_dir, log_updates(state_dir, ["seller_id"], summed), "append", available_now)
+    orders = with_history(order_events(*streams), "order_id")
+    changes = orders.select(F.inline(F.concat(_shares("after", 1), _shares("before", -1))))
+    return start_query(changes, state_dir, log_sums(state_dir, ["seller_id"]), "update", available_now)
 
 
 def current_seller_performance(spark: SparkSession, state_dir: str, sellers: DataFrame, geolocation: DataFrame) -> DataFrame:
