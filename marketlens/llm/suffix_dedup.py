@@ -1,21 +1,22 @@
-"""Remove byte strings that an earlier document already has, found in merged suffix orders.
+"""Remove byte strings that an earlier document already has, found in suffix order.
 
-A filter of all documents leaves only snippets that may repeat. Snippets sharing a mark meet
-in one partition, where each batch forms a shard: its suffixes are sorted and kept as a
-Burrows-Wheeler transform. The shards merge by refining how they interleave, symbol by symbol,
-without sorting suffixes again. Suffixes that the refinement never tells apart share a prefix,
-so they form the repeated intervals.
+A filter of all documents leaves only snippets that may repeat. Snippets sharing a mark meet in
+one partition, which sorts the suffixes that begin a whole window by their first bytes. Suffixes
+that agree in them form an interval: the places of one repeated string. Equal windows have equal
+marks, so a partition is sorted in blocks of whole marks, and a mark with very many different
+snippets in several passes.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlens.llm.arrays import Words, map_rows, mix, sliced, utf8
+from marketlens.llm.arrays import Words, map_rows, mix, sliced, unused_name, utf8
 from marketlens.llm.sketches import is_set
 from marketlens.llm.substring_dedup import marks
 from marketlens.session import shared_dir
@@ -24,7 +25,8 @@ SEGMENT = 1 << 23
 FILTER_SLOTS = 1 << 28
 FILTER_ROWS = 2
 STRETCH_BYTES = 32 << 20
-END = 0xFF  # ends a snippet; no UTF-8 text holds this byte
+BLOCK_BYTES = 8 << 20
+PASS_WINDOWS = 1 << 22
 
 
 def byte_marks(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -81,38 +83,43 @@ def repeated_marks(docs: DataFrame, text: str, size: int) -> np.ndarray:
     return bits
 
 
-def shard_transform(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Suffix order of a shard's snippets (each ends with END and is read as a ring), and the two symbols before each suffix."""
-    length = np.diff(bounds)
-    begin, span = np.repeat(bounds[:-1], length), np.repeat(length, length)
-    place = np.arange(len(data)) - begin
-    keys = []
-    for start in range(0, size, 8):
-        key = np.zeros(len(data), np.uint64)
-        for k in range(start, start + 8):
-            key = key << np.uint64(8) | data[begin + (place + k) % span]
-        keys.append(key)
-    order = np.lexsort(keys[::-1])
-    before = [data[begin + (place - k) % span].astype(np.uint16) for k in (2, 1)]
-    return order, (before[0] << 8 | before[1])[order]
+def suffix_words(data: np.ndarray, size: int) -> list[tuple[int, np.ndarray, np.uint64]]:
+    """For every eighth of the first ``size`` bytes of a suffix: its distance, the eight bytes at each place, and how far to shift them."""
+    word = np.append(data, np.zeros(8, np.uint8)).astype(np.uint64)
+    for k in (1, 2, 4):
+        word = word[:-k] << np.uint64(8 * k) | word[k:]
+    return [(k, word, np.uint64(8 * max(0, k + 8 - size))) for k in range(0, size, 8)]
 
 
-def merge_transforms(symbols: list[np.ndarray], size: int) -> tuple[np.ndarray, np.ndarray]:
-    """How the shards' sorted suffixes interleave, and where in that order the first ``size`` symbols change.
+def interval_owners(data: np.ndarray, bounds: np.ndarray, rank: np.ndarray, size: int, most: int = PASS_WINDOWS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where windows of ``size`` bytes start in the snippets, in which snippet, and the least rank of any snippet with that window.
 
-    Each round sorts by two more symbols: it moves every entry to the place of the suffix that
-    starts two symbols earlier, a stable sort by the preceding symbols.
+    About ``most`` windows are sorted at a time; equal ones always in the same pass.
     """
-    shard = np.repeat(np.arange(len(symbols), dtype=np.uint16), [len(x) for x in symbols])
-    listed, interval = np.concatenate(symbols), np.zeros(len(shard), np.int32)
-    for _ in range(size // 2):
-        symbol = np.empty_like(listed)
-        symbol[np.argsort(shard, kind="stable")] = listed
-        move = np.argsort(symbol, kind="stable")
-        shard, symbol, interval = shard[move], symbol[move], interval[move]
-        change = np.append(False, (symbol[1:] != symbol[:-1]) | (interval[1:] != interval[:-1]))
-        interval = np.cumsum(change, dtype=np.int32)
-    return shard, interval
+    count = np.maximum(np.diff(bounds) - size + 1, 0)
+    snippet = np.repeat(np.arange(len(count)), count)
+    place = np.arange(len(snippet)) + np.repeat(bounds[:-1] - (np.cumsum(count) - count), count)
+    words, owner = suffix_words(data, size), np.empty(len(place), np.int64)
+    passes = -(-len(place) // most)
+    turn = np.zeros(len(place), np.uint64)
+    if passes > 1:
+        for k, word, shift in words:
+            turn = mix(turn + (word[place + k] >> shift))
+        turn %= np.uint64(passes)
+    for i in range(passes):
+        own = np.flatnonzero(turn == i)
+        if not len(own):
+            continue
+        keys = [word[place[own] + k] >> shift for k, word, shift in words]
+        order = np.lexsort(keys[::-1])
+        change = np.zeros(len(own), bool)
+        change[0] = True
+        for key in keys:
+            change[1:] |= key[order[1:]] != key[order[:-1]]
+        first = np.flatnonzero(change)
+        least = np.minimum.reduceat(rank[snippet[own[order]]], first)
+        owner[own[order]] = np.repeat(least, np.diff(first, append=len(own)))
+    return place, snippet, owner
 
 
 def drop_repeated_bytes(docs: DataFrame, id: str = "doc_id", text: str = "text", size: int = 50) -> DataFrame:
@@ -120,11 +127,9 @@ def drop_repeated_bytes(docs: DataFrame, id: str = "doc_id", text: str = "text",
 
     Returns the other columns, ``kept`` (binary: a cut may split a character), ``n_bytes``
     (before), ``n_removed`` and ``n_spans`` (removed runs); input columns with these names give
-    way. ``size`` must be even. Strings are judged on the input. A null text is an empty one;
+    way. Strings are judged on the input. A null text is an empty one;
     shorter texts and rows without an id stay whole; rows repeating an id must repeat its text.
     """
-    if size % 2:
-        raise ValueError("size must be even")
     spark = docs.sparkSession
     shared_dir(spark)
     kind = docs.schema[id].dataType
@@ -171,65 +176,61 @@ def drop_repeated_bytes(docs: DataFrame, id: str = "doc_id", text: str = "text",
     met = texts.mapInArrow(collapsed, f"_mark long, _piece binary, _first {own}, _last {own}").repartition("_mark")
     distinct = met.groupBy("_mark", "_piece").agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"))
     together = Window.partitionBy("_mark")
-    candidates = distinct.withColumn("_f", F.min("_first").over(together)).withColumn("_l", F.max("_last").over(together)).where("_f < _l").select("_mark", "_piece", "_first")
+    candidates = distinct.withColumn("_f", F.min("_first").over(together)).withColumn("_l", F.max("_last").over(together)).where("_f < _l")
+    # The mark follows from the snippet, so half of it is enough to tell equal hashes apart.
+    key = [F.xxhash64("_piece").alias("_hash"), F.shiftright("_mark", 32).cast("int").alias("_check")]
 
     def owners(batches):
-        shards, rows = [], []
-        for batch in batches:
-            pieces = pc_join(batch.column("_piece"))
-            if len(batch):
-                order, symbols = shard_transform(*pieces, size)
-                shards.append((order, symbols, pieces[1]))
-                rows.append(batch)
-        if not shards:
-            return
-        shard, interval = merge_transforms([s for _, s, _ in shards], size)
-        ids = pa.chunked_array([b.column("_first") for b in rows]).combine_chunks()
-        ranks = ids.dictionary_encode()
-        sort = pa.compute.sort_indices(ranks.dictionary).to_numpy()
-        rank = np.argsort(sort)[ranks.indices.to_numpy()]
-        # The n-th entry of a shard in the merged order is the n-th of its own order.
-        base, merged, snippet, full = 0, np.argsort(shard, kind="stable"), [], []
-        for order, _, bounds in shards:
-            own = np.searchsorted(bounds, order, "right") - 1
-            snippet.append(own + base)
-            full.append(order + size < bounds[own + 1])
-            base += len(bounds) - 1
-        snippet, full = np.concatenate(snippet), np.concatenate(full)
-        owner = np.full(interval[-1] + 1, len(rank))
-        np.minimum.at(owner, interval[merged][full], rank[snippet[full]])
-        at = 0
-        for (order, _, bounds), batch in zip(shards, rows):
-            best = np.full(len(order), -1)
-            here = slice(at, at + len(order))
-            best[order[full[here]]] = owner[interval[merged[here]][full[here]]]
-            at += len(order)
-            # Neighbouring windows mostly have one owner, so they go out as runs.
-            place = np.flatnonzero(best >= 0)
-            piece, best = np.searchsorted(bounds, place, "right") - 1, best[place]
-            new = np.flatnonzero(np.append(True, (piece[1:] != piece[:-1]) | (best[1:] != best[:-1])))
-            last = np.append(new[1:], len(place)) - 1
-            which = pa.array(piece[new])
+        """The smallest id that has each window, for runs of neighbouring windows that share it."""
+        for block in whole_marks(batches):
+            ids = block.column("_first").dictionary_encode()
+            sort = pc.sort_indices(ids.dictionary).to_numpy()
+            piece = block.column("_piece").cast(pa.large_binary())
+            bounds = np.frombuffer(piece.buffers()[1], np.int64)[piece.offset : piece.offset + len(piece) + 1]
+            data = np.frombuffer(piece.buffers()[2], np.uint8)[bounds[0] : bounds[-1]]
+            bounds = bounds - bounds[0]
+            place, snippet, owner = interval_owners(data, bounds, np.argsort(sort)[ids.indices.to_numpy()], size)
+            new = np.flatnonzero(np.append(True, (snippet[1:] != snippet[:-1]) | (owner[1:] != owner[:-1])))
+            last, which = np.append(new[1:], len(place)) - 1, snippet[new]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("_mark").take(which), batch.column("_piece").take(which), pa.array((place[new] - bounds[piece[new]]).astype(np.int32)), pa.array((place[last] - bounds[piece[new]]).astype(np.int32)), ranks.dictionary.take(pa.array(sort[best[new]]))],
-                names=["_mark", "_piece", "_from", "_to", "_owner"])
+                [block.column("_hash").take(pa.array(which)), block.column("_check").take(pa.array(which)), pa.array((place[new] - bounds[which]).astype(np.int32)),
+                 pa.array((place[last] - bounds[which]).astype(np.int32)), ids.dictionary.take(pa.array(sort[owner[new]]))],
+                names=["_hash", "_check", "_from", "_to", "_owner"])
 
-    def pc_join(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        pieces = [x + bytes([END]) for x in column.to_pylist()]
-        return np.frombuffer(b"".join(pieces), np.uint8), np.append(0, np.cumsum([len(x) for x in pieces]))
+    def whole_marks(batches):
+        """Rows sorted by mark in blocks of about ``BLOCK_BYTES`` that never part a mark."""
+        waiting: list[pa.RecordBatch] = []
+        held = 0
+        for batch in batches:
+            mark = batch.column("_mark").to_numpy()
+            if held > BLOCK_BYTES and len(mark):
+                before = waiting[-1].column("_mark")[-1].as_py()
+                cut = int(np.argmax(mark != before)) if mark[-1] != before else len(mark)
+                waiting.append(batch.slice(0, cut))
+                if cut < len(mark):
+                    yield pa.concat_batches(waiting)
+                    waiting, held = [], 0
+                batch = batch.slice(cut)
+            if len(batch):
+                waiting.append(batch)
+                held += batch.nbytes
+        if waiting:
+            yield pa.concat_batches(waiting)
 
-    owned = candidates.mapInArrow(owners, f"_mark long, _piece binary, _from int, _to int, _owner {own}").select("_mark", F.xxhash64("_piece").alias("_hash"), "_from", "_to", "_owner")
-    places = found.select("_mark", F.xxhash64("_piece").alias("_hash"), "_id", "_at").join(owned, ["_mark", "_hash"]).where("_owner < _id")
-    covers = places.groupBy("_id").agg(F.collect_list(F.col("_at") + F.col("_from")).alias("_starts"), F.collect_list(F.col("_at") + F.col("_to")).alias("_ends"))
+    owned = candidates.select("_mark", "_piece", "_first", *key).mapInArrow(owners, f"_hash long, _check int, _from int, _to int, _owner {own}")
+    places = found.select(*key, "_id", F.col("_at").cast("int").alias("_at")).join(owned, ["_hash", "_check"]).where("_owner < _id")
+    runs = unused_name(docs, "_runs")
+    covers = places.groupBy("_id").agg(F.collect_list(F.struct((F.col("_at") + F.col("_from")).alias("start"), (F.col("_at") + F.col("_to")).alias("end"))).alias(runs))
 
     def clean(batch: pa.RecordBatch) -> dict:
         out = {"kept": [], "n_bytes": [], "n_removed": [], "n_spans": []}
-        for value, starts, ends in zip(batch.column(text).cast(pa.binary()).to_pylist(), batch.column("_starts"), batch.column("_ends")):
+        for value, covered in zip(batch.column(text).cast(pa.binary()).to_pylist(), batch.column(runs)):
             value = value or b""
             removed = spans = 0
             size_ = len(value)
-            if starts.is_valid:
-                edge = np.bincount(starts.values.to_numpy(), minlength=size_ + 1) - np.bincount(ends.values.to_numpy() + size, minlength=size_ + 1)
+            if covered.is_valid:
+                starts, ends = (covered.values.field(k).to_numpy() for k in range(2))
+                edge = np.bincount(starts, minlength=size_ + 1) - np.bincount(ends + size, minlength=size_ + 1)
                 gone = np.cumsum(edge[:-1]) > 0
                 removed, spans = int(gone.sum()), int((gone & ~np.append(False, gone[:-1])).sum())
                 value = np.frombuffer(value, np.uint8)[~gone].tobytes()
@@ -239,7 +240,7 @@ def drop_repeated_bytes(docs: DataFrame, id: str = "doc_id", text: str = "text",
 
     joined = docs.join(covers, docs[id] == covers["_id"], "left").drop(covers["_id"])
     added = [T.StructField("kept", T.BinaryType())] + [T.StructField(x, T.LongType()) for x in ("n_bytes", "n_removed", "n_spans")]
-    return map_rows(joined, clean, added, text, drop=("_starts", "_ends", text))
+    return map_rows(joined, clean, added, text, drop=(runs, text))
 
 
 def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from marketlens.llm.line_dedup import drop_common_lines
 from marketlens.llm.near_dedup import near_duplicates
 from marketlens.llm.packing import bucket_lengths, count_words, pack
 from marketlens.llm.substring_dedup import drop_repeated_passages
-from marketlens.llm.suffix_dedup import drop_repeated_bytes
+from marketlens.llm.suffix_dedup import drop_repeated_bytes, interval_owners
 from marketlens.llm.templates import find_benchmark_items
 from marketlens.llm.toxicity import fit_toxicity, score_toxicity
 from marketlens.llm.weak_labels import add_quality
@@ -93,6 +93,24 @@ def test_repeated_bytes(docs, texts):
         assert (bytes(got[i]["kept"]), got[i]["n_removed"], got[i]["n_spans"]) == (bytes(b for b, g in zip(own, gone[i]) if not g), sum(gone[i]), spans)
 
 
+@pytest.mark.parametrize("size, most", [(50, 1 << 22), (50, 100), (13, 40), (5, 1 << 22)])
+def test_owners_of_one_phrase_in_many_surroundings(size, most):
+    """A made-up phrase between random letters, sorted at once and in many small passes."""
+    rng = random.Random(6)
+    phrase = "".join(rng.choices("abcd", k=size))
+    pieces = [("".join(rng.choices("ab", k=rng.randint(0, 9))) + phrase + "".join(rng.choices("ab", k=rng.randint(0, 9)))).encode() for _ in range(90)]
+    rank = np.array(rng.sample(range(90), 90))
+    least: dict[bytes, int] = {}
+    for r, piece in zip(rank, pieces):
+        for j in range(len(piece) - size + 1):
+            least[piece[j : j + size]] = min(r, least.get(piece[j : j + size], 90))
+    bounds = np.append(0, np.cumsum([len(x) for x in pieces]))
+    place, snippet, owner = interval_owners(np.frombuffer(b"".join(pieces), np.uint8), bounds, rank, size, most)
+    data = b"".join(pieces)
+    assert len(place) == sum(len(x) - size + 1 for x in pieces) and (snippet == np.searchsorted(bounds, place, "right") - 1).all()
+    assert [least[data[p : p + size]] for p in place] == owner.tolist()
+
+
 @pytest.mark.parametrize("keep_first", [True, False])
 def test_common_lines(docs, texts, keep_first):
     lines = {i: (x or "").split("\n") for i, x in texts.items()}
