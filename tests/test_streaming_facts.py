@@ -68,3 +68,12 @@ def test_monthly_revenue_with_late_lines_and_a_moved_order(spark, odd, scratch):
             rows.coalesce(1).write.mode("append").parquet(dirs[name])
         SF.start_monthly_revenue_stream(spark, dirs, f"{scratch}/state").awaitTermination()
     assert _rows(SF.current_monthly_revenue(spark, f"{scratch}/state")) == _rows(jobs.monthly_revenue(spark, odd))
+
+
+def test_a_batch_logs_each_month_once(spark, odd, scratch):
+    dirs = {name: f"{scratch}/in/{name}" for name in SF.REVENUE_SOURCES}
+    for name, folder in dirs.items():
+        read_source(spark, odd, name).coalesce(1).write.parquet(folder)
+    SF.start_monthly_revenue_stream(spark, dirs, f"{scratch}/state").awaitTermination()
+    log = read_log(spark, f"{scratch}/state/updates", stored_schema(spark, f"{scratch}/state/updates"))
+    assert log.count() == log.select(BATCH, "order_month").distinct().count() > 0

@@ -14,7 +14,7 @@ from marketlens.sources.schemas import SOURCE_SCHEMAS
 from marketlens.sources.tables import read_source
 from marketlens.streaming import sellers as SS
 from marketlens.streaming.keyed import current_updates
-from marketlens.streaming.logs import latest_versions, read_changes, summed, write_changes
+from marketlens.streaming.logs import BATCH, latest_versions, read_changes, read_log, stored_schema, summed, write_changes
 
 
 def _rows(df):
@@ -65,6 +65,15 @@ def test_each_arrival_updates_its_seller(spark, folders):
     assert arrive("order_items", line, ("o", 3, "p", "a", day, Decimal("1.00"), Decimal("0.00")))["a"] == (1, 1250, 2, 8, 2, 2, 6)
 
 
+def test_a_batch_logs_each_seller_once(spark, odd, folders):
+    dirs, state = folders
+    for name, folder in dirs.items():
+        read_source(spark, odd, name).coalesce(1).write.parquet(folder)
+    _run(spark, dirs, state)
+    log = read_log(spark, f"{state}/updates", stored_schema(spark, f"{state}/updates"))
+    assert log.count() == log.select(BATCH, "seller_id").distinct().count() > 0
+
+
 @pytest.mark.parametrize("fold, expected", [(summed, {("x", 511): 1, (None, -9): 1}), (latest_versions, {("x", 256): 1, (None, -1): 1})])
 def test_totals_survive_replayed_batches(spark, scratch, fold, expected):
     log = f"{scratch}/sums"
