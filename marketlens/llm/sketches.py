@@ -60,10 +60,11 @@ def merged_array(docs: DataFrame, text: str, size: int, kind: type, count: Calla
             yield row(segment, finish(total).tobytes())
 
     schema = "segment int, part binary"
-    whole = finish(np.zeros(size, kind))
-    step = len(finish(np.zeros(SEGMENT, kind)))
+    empty = finish(np.zeros(SEGMENT, kind))
+    step = len(empty)
+    whole = np.resize(empty, size // SEGMENT * step + len(finish(np.zeros(size % SEGMENT, kind))))
     for found in docs.select(text).mapInArrow(partial, schema).repartition("segment").mapInArrow(merge, schema).collect():
-        part = np.frombuffer(found.part, whole.dtype)
+        part = np.frombuffer(found.part, empty.dtype)
         whole[found.segment * step : found.segment * step + len(part)] = part
     return whole
 
@@ -78,5 +79,15 @@ def repeated_slots(docs: DataFrame, text: str, size: int, count: Callable[[pa.Re
     return merged_array(docs, text, size, np.uint8, count, add, lambda total: np.packbits(total >= 2))
 
 
+def packed_bits(bits: np.ndarray) -> bytes:
+    """``bits`` as they travel: every executor stores what it is sent on its disk, where long empty stretches need no room."""
+    return pa.compress(bits.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpacked_bits(packed: bytes, size: int) -> np.ndarray:
+    """The ``size`` bits that ``packed_bits`` packed."""
+    return np.frombuffer(pa.decompress(packed, -(-size // 8), codec="zstd"), np.uint8)
+
+
 def is_set(bits: np.ndarray, slots: np.ndarray) -> np.ndarray:
     return (bits[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8)) & 1 == 1

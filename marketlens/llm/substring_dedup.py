@@ -34,13 +34,13 @@ def sliding_min(values: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
-def marks(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where windows of ``size`` words start, and a mark for each: its least half-size window.
+def marks(words: Words, size: int, part: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Where windows of ``size`` words start, and a mark for each: its least window of ``part`` words, by default half of them.
 
     Equal windows have equal marks, and neighbours mostly share theirs, so the sketch needs
     one count for each mark of a document instead of one for each window.
     """
-    half = max(1, size // 2)
+    half = part or max(1, size // 2)
     hashes, at = windows(words.hash, words.row, half)
     if len(words.hash) < size:
         return np.empty(0, np.int64), np.empty(0, np.uint64)

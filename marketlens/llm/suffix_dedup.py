@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlens.llm.arrays import Words, map_rows, mix, sliced, unused_name, utf8
-from marketlens.llm.sketches import is_set
+from marketlens.llm.arrays import SLICE_BYTES, Words, map_rows, mix, sliced, unused_name, utf8
+from marketlens.llm.sketches import is_set, packed_bits, unpacked_bits
 from marketlens.llm.substring_dedup import marks
 from marketlens.session import shared_dir
 
@@ -25,6 +25,7 @@ SEGMENT = 1 << 23
 FILTER_SLOTS = 1 << 28
 FILTER_ROWS = 2
 STRETCH_BYTES = 32 << 20
+MARK_SHARE = 0.36  # shorter marks make fewer snippets, but let more in that do not repeat
 BLOCK_BYTES = 8 << 20
 PASS_WINDOWS = 1 << 22
 
@@ -33,7 +34,7 @@ def byte_marks(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.n
     """Bytes, where each text begins, where windows of ``size`` bytes start, and their marks."""
     data, bounds = utf8(texts)
     row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    starts, mark = marks(Words(mix(np.arange(256) + 1)[data], row, row, row), size)
+    starts, mark = marks(Words(mix(np.arange(256) + 1)[data], row, row, row), size, max(1, int(size * MARK_SHARE)))
     return data, bounds, starts, mark
 
 
@@ -61,16 +62,16 @@ def repeated_marks(docs: DataFrame, text: str, size: int) -> np.ndarray:
         edges = np.searchsorted(slots, np.arange(0, FILTER_ROWS * FILTER_SLOTS + 1, SEGMENT))
         for segment, (a, b) in enumerate(zip(edges, edges[1:])):
             if b > a:
-                # Gaps between slots, doubled, plus one where the slot repeats: small numbers that pack well.
+                # Gaps between slots, doubled, plus one where the slot repeats: small numbers that pack well, the mostly empty high bytes apart.
                 packed = np.diff(slots[a:b].astype(np.int64) - segment * SEGMENT, prepend=0) * 2 + (n[a:b] > 1)
-                part = pa.compress(packed.astype(np.uint32).tobytes(), codec="zstd", asbytes=True)
+                part = pa.compress(packed.astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
                 yield pa.RecordBatch.from_arrays([pa.array([segment], pa.int32()), pa.array([b - a], pa.int64()), pa.array([part], pa.binary())], names=["segment", "n", "part"])
 
     def merge(batches):
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for segment, n, part in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-                packed = np.frombuffer(pa.decompress(part.as_buffer(), n * 4, codec="zstd"), np.uint32)
+                packed = np.frombuffer(pa.decompress(part.as_buffer(), n * 4, codec="zstd"), np.uint8).reshape(4, n).T.copy().view(np.uint32).ravel()
                 total, at = sums.setdefault(segment, np.zeros(SEGMENT, np.uint8)), np.cumsum(packed >> 1, dtype=np.int64)
                 total[at] = np.minimum(2, total[at] + 1 + (packed & 1))
         for segment, total in sums.items():
@@ -133,27 +134,29 @@ def drop_repeated_bytes(docs: DataFrame, id: str = "doc_id", text: str = "text",
     spark = docs.sparkSession
     shared_dir(spark)
     kind = docs.schema[id].dataType
-    repeated = spark.sparkContext.broadcast(repeated_marks(docs, text, size))
+    repeated = spark.sparkContext.broadcast(packed_bits(repeated_marks(docs, text, size)))
 
     def snippets(batches):
         """Snippets that may repeat, with their mark, document and place."""
+        again = unpacked_bits(repeated.value, FILTER_ROWS * FILTER_SLOTS)
         for batch in sliced(batches, "_text", 1 << 20):
             data, bounds, starts, mark = byte_marks(batch.column("_text"), size)
             if not len(starts):
                 continue
             new = mark_runs(starts, mark)
             first, last = starts[new], starts[np.append(new[1:], len(starts)) - 1]
-            hit = np.logical_and.reduce([is_set(repeated.value, _slots(mark[new], r)) for r in range(FILTER_ROWS)])
+            hit = np.logical_and.reduce([is_set(again, _slots(mark[new], r)) for r in range(FILTER_ROWS)])
             first, length, mark = first[hit], last[hit] - first[hit] + size, mark[new][hit]
             ends = np.append(0, np.cumsum(length))
             piece = data[np.arange(ends[-1]) + np.repeat(first - ends[:-1], length)]
             row = np.searchsorted(bounds, first, "right") - 1
+            # Half a mark is enough for snippets to meet; that others meet them too changes nothing.
             yield pa.RecordBatch.from_arrays(
-                [pa.array(mark.view(np.int64)), pa.Array.from_buffers(pa.binary(), len(mark), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(piece)]), batch.column("_id").take(pa.array(row)), pa.array(first - bounds[row])],
+                [pa.array((mark >> np.uint64(32)).astype(np.uint32).view(np.int32)), pa.Array.from_buffers(pa.binary(), len(mark), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(piece)]), batch.column("_id").take(pa.array(row)), pa.array(first - bounds[row])],
                 names=["_mark", "_piece", "_id", "_at"])
 
     texts = docs.where(F.col(id).isNotNull()).select(F.col(id).alias("_id"), F.col(text).alias("_text"))
-    found = texts.mapInArrow(snippets, f"_mark long, _piece binary, _id {kind.simpleString()}, _at long")
+    found = texts.mapInArrow(snippets, f"_mark int, _piece binary, _id {kind.simpleString()}, _at long")
 
     def collapsed(batches):
         """Equal snippets of a stretch of documents as one, with the first and last id."""
@@ -173,16 +176,26 @@ def drop_repeated_bytes(docs: DataFrame, id: str = "doc_id", text: str = "text",
 
     # All snippets of a mark meet once, each as often as there are stretches at most.
     own = kind.simpleString()
-    met = texts.mapInArrow(collapsed, f"_mark long, _piece binary, _first {own}, _last {own}").repartition("_mark")
+    met = texts.mapInArrow(collapsed, f"_mark int, _piece binary, _first {own}, _last {own}").repartition("_mark")
     distinct = met.groupBy("_mark", "_piece").agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"))
     together = Window.partitionBy("_mark")
     candidates = distinct.withColumn("_f", F.min("_first").over(together)).withColumn("_l", F.max("_last").over(together)).where("_f < _l")
-    # The mark follows from the snippet, so half of it is enough to tell equal hashes apart.
-    key = [F.xxhash64("_piece").alias("_hash"), F.shiftright("_mark", 32).cast("int").alias("_check")]
+    # The mark follows from the snippet, so it tells equal hashes apart.
+    key = [F.xxhash64("_piece").alias("_hash"), F.col("_mark").alias("_check")]
 
     def owners(batches):
         """The smallest id that has each window, for runs of neighbouring windows that share it."""
+        names = ["_hash", "_check", "_from", "_to", "_owner"]
         for block in whole_marks(batches):
+            # The only snippet of a mark is the only one with its windows, so its first id owns them all.
+            mark = block.column("_mark").to_numpy()
+            new = np.append(True, mark[1:] != mark[:-1])
+            alone = new & np.append(new[1:], True)
+            single, block = block.filter(pa.array(alone)), block.filter(pa.array(~alone))
+            last = pc.subtract(pc.binary_length(single.column("_piece")).cast(pa.int32()), pa.scalar(size, pa.int32()))
+            yield pa.RecordBatch.from_arrays([single.column("_hash"), single.column("_check"), pa.array(np.zeros(len(single), np.int32)), last, single.column("_first")], names=names)
+            if not len(block):
+                continue
             ids = block.column("_first").dictionary_encode()
             sort = pc.sort_indices(ids.dictionary).to_numpy()
             piece = block.column("_piece").cast(pa.large_binary())
@@ -195,7 +208,7 @@ def drop_repeated_bytes(docs: DataFrame, id: str = "doc_id", text: str = "text",
             yield pa.RecordBatch.from_arrays(
                 [block.column("_hash").take(pa.array(which)), block.column("_check").take(pa.array(which)), pa.array((place[new] - bounds[which]).astype(np.int32)),
                  pa.array((place[last] - bounds[which]).astype(np.int32)), ids.dictionary.take(pa.array(sort[owner[new]]))],
-                names=["_hash", "_check", "_from", "_to", "_owner"])
+                names=names)
 
     def whole_marks(batches):
         """Rows sorted by mark in blocks of about ``BLOCK_BYTES`` that never part a mark."""
@@ -222,12 +235,17 @@ def drop_repeated_bytes(docs: DataFrame, id: str = "doc_id", text: str = "text",
     runs = unused_name(docs, "_runs")
     covers = places.groupBy("_id").agg(F.collect_list(F.struct((F.col("_at") + F.col("_from")).alias("start"), (F.col("_at") + F.col("_to")).alias("end"))).alias(runs))
 
+    packed, length = unused_name(docs, "_packed"), unused_name(docs, "_length")
+
+    def pack(batch: pa.RecordBatch) -> dict:
+        values = [value or b"" for value in batch.column(text).cast(pa.binary()).to_pylist()]
+        return {packed: pa.array([pa.compress(value, codec="zstd", asbytes=True) for value in values], pa.binary()), length: np.array([len(value) for value in values], np.int64)}
+
     def clean(batch: pa.RecordBatch) -> dict:
         out = {"kept": [], "n_bytes": [], "n_removed": [], "n_spans": []}
-        for value, covered in zip(batch.column(text).cast(pa.binary()).to_pylist(), batch.column(runs)):
-            value = value or b""
+        for value, size_, covered in zip(batch.column(packed).to_pylist(), batch.column(length).to_pylist(), batch.column(runs)):
+            value = pa.decompress(value, size_, codec="zstd", asbytes=True) if size_ else b""
             removed = spans = 0
-            size_ = len(value)
             if covered.is_valid:
                 starts, ends = (covered.values.field(k).to_numpy() for k in range(2))
                 edge = np.bincount(starts, minlength=size_ + 1) - np.bincount(ends + size, minlength=size_ + 1)
@@ -238,9 +256,11 @@ def drop_repeated_bytes(docs: DataFrame, id: str = "doc_id", text: str = "text",
                 out[name].append(x)
         return {"kept": pa.array(out.pop("kept"), pa.binary())} | {k: np.array(v, np.int64) for k, v in out.items()}
 
-    joined = docs.join(covers, docs[id] == covers["_id"], "left").drop(covers["_id"])
+    # Whole texts meet their covered places once, and travel there compressed.
+    small = map_rows(docs, pack, [T.StructField(packed, T.BinaryType()), T.StructField(length, T.LongType())], text, drop=(text,))
+    joined = small.join(covers, small[id] == covers["_id"], "left").drop(covers["_id"])
     added = [T.StructField("kept", T.BinaryType())] + [T.StructField(x, T.LongType()) for x in ("n_bytes", "n_removed", "n_spans")]
-    return map_rows(joined, clean, added, text, drop=(runs, text))
+    return map_rows(joined, clean, added, packed, drop=(runs, packed, length), size=SLICE_BYTES // 2)
 
 
 def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from marketlens.llm.edit_fingerprints import add_fingerprints, edit_copies, like
 from marketlens.llm.line_dedup import drop_common_lines
 from marketlens.llm.near_dedup import near_duplicates
 from marketlens.llm.packing import bucket_lengths, count_words, pack
+from marketlens.llm.sketches import packed_bits, unpacked_bits
 from marketlens.llm.substring_dedup import drop_repeated_passages
 from marketlens.llm.suffix_dedup import drop_repeated_bytes, interval_owners
 from marketlens.llm.templates import find_benchmark_items
@@ -169,6 +170,14 @@ def test_components_of_a_long_chain(spark):
     assert got == {i: 0 for i in range(61)} | {90: 90, 100: 90}
 
 
+def test_a_sparse_filter_travels_small():
+    bits = np.zeros(1 << 20, np.uint8)
+    bits[[5, 70_000]] = 3
+    packed = packed_bits(bits)
+    assert len(packed) < 1000
+    assert (unpacked_bits(packed, 8 << 20) == bits).all()
+
+
 def test_edit_fingerprints(docs, texts):
     got = _by_id(add_fingerprints(docs, {"text": "print"}))
     assert got[3]["print"] == got[40]["print"] and got[43]["print"] == got[44]["print"]
