@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.arrays import mix, sliced, split_words, utf8, windows
 from marketlens.llm.components import connected_components
-from marketlens.llm.sketches import is_set, raise_slots, repeated_slots
+from marketlens.llm.sketches import is_set, packed_bits, raise_slots, repeated_slots, unpacked_bits
 from marketlens.session import shared_dir
 
 SIGNATURE = 128
@@ -112,11 +112,12 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", siz
 
     # Only candidates' sets are shuffled; a filter of their ids picks them where the texts are.
     slot = F.pmod(F.xxhash64("_id"), F.lit(FILTER_SLOTS))
-    wanted = spark.sparkContext.broadcast(repeated_slots(members.select("_id").distinct().select(slot.alias("_slot")), "_slot", FILTER_SLOTS, mark))
+    wanted = spark.sparkContext.broadcast(packed_bits(repeated_slots(members.select("_id").distinct().select(slot.alias("_slot")), "_slot", FILTER_SLOTS, mark)))
 
     def full_sets(batches):
+        candidates = unpacked_bits(wanted.value, FILTER_SLOTS)
         for batch in sliced(batches, "_text"):
-            batch = batch.filter(pa.array(is_set(wanted.value, batch.column("_slot").to_numpy())))
+            batch = batch.filter(pa.array(is_set(candidates, batch.column("_slot").to_numpy())))
             if len(batch):
                 row, shingle = shingle_sets(batch.column("_text"), size)
                 ends = np.searchsorted(row, np.arange(len(batch) + 1)) * 8
@@ -131,7 +132,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", siz
                 slots = (np.frombuffer(value.as_buffer(), np.uint64) % np.uint64(FILTER_SLOTS)).astype(np.int64)
                 raise_slots(counters, slots, np.ones(len(slots), np.int64))
 
-    repeated = spark.sparkContext.broadcast(repeated_slots(sets, "_set", FILTER_SLOTS, count))
+    repeated = spark.sparkContext.broadcast(packed_bits(repeated_slots(sets, "_set", FILTER_SLOTS, count)))
 
     def compare(batches):
         """Whether two sets are linked, how many shingles they share, which others ``b`` has, and which of ``a`` it lacks.
@@ -139,6 +140,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", siz
         Of the others, those that no further document has are left out. The rest set bits of a mask;
         ``_spare`` counts those whose bit was set already. What ``b`` lacks sets bits of a second mask.
         """
+        again = unpacked_bits(repeated.value, FILTER_SLOTS)
         for batch in batches:
             numbers, masks = np.zeros((len(batch), 3), np.int64), np.zeros((len(batch), 64 * len(MASKS)), np.uint8)
             lacks = np.zeros((len(batch), 64 * len(LACKS)), np.uint8)
@@ -147,7 +149,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", siz
                 beyond = b[~np.isin(b, a, assume_unique=True)]
                 both = len(b) - len(beyond)
                 lacks[k, (mix(a[~np.isin(a, b, assume_unique=True)]) % np.uint64(lacks.shape[1])).astype(np.int64)] = 1
-                beyond = beyond[is_set(repeated.value, (beyond % np.uint64(FILTER_SLOTS)).astype(np.int64))]
+                beyond = beyond[is_set(again, (beyond % np.uint64(FILTER_SLOTS)).astype(np.int64))]
                 masks[k, (mix(beyond) % np.uint64(masks.shape[1])).astype(np.int64)] = 1
                 numbers[k] = 100 * both >= percent * (len(a) + len(b) - both), both, len(beyond) - masks[k].sum()
             packed = np.hstack([np.packbits(x, axis=1).view(np.int64) for x in (masks, lacks)])
@@ -174,8 +176,9 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", siz
     # shingles occur nowhere else for any link. Two documents share at most those shingles of that
     # smallest id that neither lacks, and what their masks of other shingles have in common.
     def overlap(batches):
+        again = unpacked_bits(repeated.value, FILTER_SLOTS)
         for batch in batches:
-            most = [int(is_set(repeated.value, (np.frombuffer(x.as_buffer(), np.uint64) % np.uint64(FILTER_SLOTS)).astype(np.int64)).sum()) for x in batch.column("_set")]
+            most = [int(is_set(again, (np.frombuffer(x.as_buffer(), np.uint64) % np.uint64(FILTER_SLOTS)).astype(np.int64)).sum()) for x in batch.column("_set")]
             yield pa.RecordBatch.from_arrays([batch.column("_id"), pa.array(most, pa.int64())], names=["_id", "_most"])
 
     most = sets.mapInArrow(overlap, f"_id {kind}, _most long")

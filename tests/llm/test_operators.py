@@ -170,6 +170,21 @@ def test_components_of_a_long_chain(spark):
     assert got == {i: 0 for i in range(61)} | {90: 90, 100: 90}
 
 
+def test_few_links_stay_in_few_tasks(spark):
+    links = spark.createDataFrame([(i, i + 1) for i in range(20)], "a long, b long")
+    settings = {"spark.sql.shuffle.partitions": "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = connected_components(links)
+        assert found.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
+        assert found.where("component = 0").count() == 21
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_a_sparse_filter_travels_small():
     bits = np.zeros(1 << 20, np.uint8)
     bits[[5, 70_000]] = 3
