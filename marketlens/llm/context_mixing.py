@@ -135,13 +135,9 @@ def score_texts(docs: DataFrame, training: DataFrame, id: str = "doc_id", text:
     everything, vocabulary = int(by_code.sum()), int(distinct.sum())
 
     # Frequent words, a bounded number, are looked up where the texts are; the others are joined.
-    sizes = words.groupBy("_c").count().orderBy(F.desc("_c"))
-    least, room = 1 << 62, broadcast_words
-    for c, n in sizes.toLocalIterator():
-        room -= n
-        if room < 0:
-            break
-        least = c
+    sizes = words.groupBy("_c").count().toArrow().sort_by([("_c", "descending")])
+    fitting = int((np.cumsum(sizes.column(1).to_numpy()) <= broadcast_words).sum())
+    least = sizes.column(0)[fitting - 1].as_py() if fitting else 1 << 62
     frequent = words.where(F.col("_c") >= least).select("_word", "_c").toArrow()
     known = frequent.column(0).to_numpy().view(np.uint64)
     order = np.argsort(known)
@@ -166,8 +162,9 @@ def score_texts(docs: DataFrame, training: DataFrame, id: str = "doc_id", text:
         where, n = np.unique(begins + symbols[:, None], return_counts=True)
         counters[where] += n.astype(np.uint64)
 
-    followed = merged_array(training, text, int(CONTEXTS.sum() + SPELLING.sum()) * 256, np.uint64, count_codes, lambda total, part: np.add(total, part, out=total), lambda total: total)
-    model = spark.sparkContext.broadcast(predictions(followed))
+    # Counts become predictions where they are merged, which halves what the driver receives and holds.
+    followed = merged_array(training, text, int(CONTEXTS.sum() + SPELLING.sum()) * 256, np.uint64, count_codes, lambda total, part: np.add(total, part, out=total), predictions)
+    model = spark.sparkContext.broadcast(followed)
 
     # A word's share of its code: counted ones give up a part of theirs to those never seen.
     seen = np.maximum(by_code, 1)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -193,6 +194,16 @@ def test_a_sparse_filter_travels_small():
     assert (unpacked_bits(packed, 8 << 20) == bits).all()
 
 
+def test_model_takes_little_memory_where_it_is_assembled(docs):
+    tracemalloc.start()
+    try:
+        score_texts(docs, docs)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 100 << 20
+
+
 def test_edit_fingerprints(docs, texts):
     got = _by_id(add_fingerprints(docs, {"text": "print"}))
     assert got[3]["print"] == got[40]["print"] and got[43]["print"] == got[44]["print"]
