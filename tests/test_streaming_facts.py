@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marketlens import jobs
 from marketlens.sources.tables import read_source
 from marketlens.streaming import facts as SF
+from marketlens.streaming.keyed import rocksdb_state
 from marketlens.streaming.logs import BATCH, read_log, stored_schema
 
 
@@ -22,6 +23,14 @@ def _arrive(frames, dirs, wave):
         frames[name].where(wave(name)).coalesce(1).write.mode("append").parquet(folder)
 
 
+def test_streams_store_only_changes_of_their_state(spark):
+    name = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+    before = spark.conf.get(name, None)
+    with rocksdb_state(spark):
+        assert spark.conf.get(name) == "true"
+    assert spark.conf.get(name, None) == before
+
+
 @pytest.fixture(scope="module")
 def streamed(spark, odd, tmp_path_factory):
     """All rows in two runs: first lines, payments and reviews, then everything they belong to."""
