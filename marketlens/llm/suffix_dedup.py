@@ -9,14 +9,17 @@ snippets in several passes.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import groupby
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlens.llm.arrays import SLICE_BYTES, Words, map_rows, mix, sliced, unused_name, utf8
+from marketlens.llm.arrays import SLICE_BYTES, Words, map_rows, mix, sliced, spans, unused_name, utf8
 from marketlens.llm.sketches import is_set, packed_bits, unpacked_bits
 from marketlens.llm.substring_dedup import marks
 from marketlens.session import shared_dir
@@ -24,10 +27,11 @@ from marketlens.session import shared_dir
 SEGMENT = 1 << 23
 FILTER_SLOTS = 1 << 28
 FILTER_ROWS = 2
-STRETCH_BYTES = 32 << 20
+STRETCH_BYTES = 20 << 20
 MARK_SHARE = 0.36  # shorter marks make fewer snippets, but let more in that do not repeat
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 PASS_WINDOWS = 1 << 22
+BUCKETS = 1024
 
 
 def byte_marks(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -68,22 +72,65 @@ def repeated_marks(docs: DataFrame, text: str, size: int) -> np.ndarray:
                 yield pa.RecordBatch.from_arrays([pa.array([segment], pa.int32()), pa.array([b - a], pa.int64()), pa.array([part], pa.binary())], names=["segment", "n", "part"])
 
     def merge(batches):
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for segment, n, part in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+        """Parts come in the order of segments, so that only one segment is counted at a time."""
+        rows = ((segment, n, part) for batch in batches for segment, n, part in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)))
+        for segment, parts in groupby(rows, lambda row: row[0]):
+            total = np.zeros(SEGMENT, np.uint8)
+            for _, n, part in parts:
                 packed = np.frombuffer(pa.decompress(part.as_buffer(), n * 4, codec="zstd"), np.uint8).reshape(4, n).T.copy().view(np.uint32).ravel()
-                total, at = sums.setdefault(segment, np.zeros(SEGMENT, np.uint8)), np.cumsum(packed >> 1, dtype=np.int64)
+                at = np.cumsum(packed >> 1, dtype=np.int64)
                 total[at] = np.minimum(2, total[at] + 1 + (packed & 1))
-        for segment, total in sums.items():
             yield pa.RecordBatch.from_arrays([pa.array([segment], pa.int32()), pa.array([np.packbits(total > 1).tobytes()], pa.binary())], names=["segment", "bits"])
 
     bits = np.zeros(FILTER_ROWS * FILTER_SLOTS // 8, np.uint8)
-    parts = docs.select(text).mapInArrow(partial, "segment int, n long, part binary").repartition("segment")
+    parts = docs.select(text).mapInArrow(partial, "segment int, n long, part binary").repartition("segment").sortWithinPartitions("segment")
     for found in parts.mapInArrow(merge, "segment int, bits binary").collect():
         bits[found.segment * SEGMENT // 8 : (found.segment + 1) * SEGMENT // 8] = np.frombuffer(found.bits, np.uint8)
     return bits
 
 
+def packed_snippets(found: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Snippets as they travel: those of one bucket of marks together, because short texts hardly compress one by one."""
+    bucket = found.column("_mark").to_numpy() % BUCKETS
+    order = np.argsort(bucket, kind="stable")
+    found, edges = found.combine_chunks(), np.searchsorted(bucket[order], np.arange(BUCKETS + 1))
+    for i in np.flatnonzero(np.diff(edges)):
+        out = pa.BufferOutputStream()
+        with pa.ipc.new_stream(out, found.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            stream.write_table(found.take(pa.array(order[edges[i] : edges[i + 1]])))
+        yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([out.getvalue().to_pybytes()], pa.binary())], names=["_bucket", "_snippets"])
+
+
+def unpacked_snippets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """What ``packed_snippets`` packed, one whole bucket at a time; the rows come in the order of buckets."""
+    rows = ((bucket, packed) for batch in batches for bucket, packed in zip(batch.column("_bucket").to_pylist(), batch.column("_snippets")))
+    for _, parts in groupby(rows, lambda row: row[0]):
+        yield pa.Table.from_batches([found for _, packed in parts for found in pa.ipc.open_stream(packed.as_buffer())])
+
+
+def shared_snippets(found: pa.Table) -> pa.RecordBatch:
+    """Equal snippets as one, with the first id, for marks that several documents have, in the order of marks."""
+    found = found.group_by(["_mark", "_piece"]).aggregate([("_first", "min"), ("_last", "max")])
+    found = found.sort_by("_mark").combine_chunks().to_batches()[0]
+    mark = found.column("_mark").to_numpy()
+    new = np.flatnonzero(np.append(True, mark[1:] != mark[:-1]))
+    ids = pa.concat_arrays([found.column("_first_min"), found.column("_last_max")]).dictionary_encode().indices.to_numpy().reshape(2, -1)
+    several = np.minimum.reduceat(ids.min(axis=0), new) < np.maximum.reduceat(ids.max(axis=0), new)
+    found = found.filter(pa.array(np.repeat(several, np.diff(new, append=len(mark)))))
+    return pa.RecordBatch.from_arrays([found.column(x) for x in ("_mark", "_piece", "_first_min")], names=["_mark", "_piece", "_first"])
+
+
+def joined_bytes(pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All values of a binary column back to back, and where each begins."""
+    pieces = pieces.cast(pa.large_binary())
+    bounds = np.frombuffer(pieces.buffers()[1], np.int64)[pieces.offset : pieces.offset + len(pieces) + 1]
+    return np.frombuffer(pieces.buffers()[2], np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def snippet_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
+    return pa.array(spans(mix(np.arange(256) + 1)[data], start, end).view(np.int64))
+
+
 def suffix_words(data: np.ndarray, size: int) -> list[tuple[int, np.ndarray, np.uint64]]:
     """For every eighth of the first ``size`` bytes of a suffix: its distance, the eight bytes at each place, and how far to shift them."""
     word = np.append(data, np.zeros(8, np.uint8)).astype(np.uint64)
@@ -156,7 +203,12 @@ def drop_repeated_bytes(docs: DataFrame, id: str = "doc_id", text: str = "text",
                 names=["_mark", "_piece", "_id", "_at"])
 
     texts = docs.where(F.col(id).isNotNull()).select(F.col(id).alias("_id"), F.col(text).alias("_text"))
-    found = texts.mapInArrow(snippets, f"_mark int, _piece binary, _id {kind.simpleString()}, _at long")
+
+    def marked(batches):
+        """Where snippets stand, with a hash instead of their bytes."""
+        for batch in snippets(batches):
+            data, bounds = joined_bytes(batch.column("_piece"))
+            yield pa.RecordBatch.from_arrays([snippet_hashes(data, bounds[:-1], bounds[1:]), batch.column("_mark"), batch.column("_id"), batch.column("_at").cast(pa.int32())], names=["_hash", "_check", "_id", "_at"])
 
     def collapsed(batches):
         """Equal snippets of a stretch of documents as one, with the first and last id."""
@@ -165,7 +217,7 @@ def drop_repeated_bytes(docs: DataFrame, id: str = "doc_id", text: str = "text",
         def merged():
             table = pa.Table.from_batches(waiting).group_by(["_mark", "_piece"]).aggregate([("_id", "min"), ("_id", "max")])
             waiting.clear()
-            return table.select(["_mark", "_piece", "_id_min", "_id_max"]).rename_columns(["_mark", "_piece", "_first", "_last"]).to_batches()
+            return packed_snippets(table.select(["_mark", "_piece", "_id_min", "_id_max"]).rename_columns(["_mark", "_piece", "_first", "_last"]))
 
         for batch in snippets(batches):
             waiting.append(batch)
@@ -176,37 +228,32 @@ def drop_repeated_bytes(docs: DataFrame, id: str = "doc_id", text: str = "text",
 
     # All snippets of a mark meet once, each as often as there are stretches at most.
     own = kind.simpleString()
-    met = texts.mapInArrow(collapsed, f"_mark int, _piece binary, _first {own}, _last {own}").repartition("_mark")
-    distinct = met.groupBy("_mark", "_piece").agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"))
-    together = Window.partitionBy("_mark")
-    candidates = distinct.withColumn("_f", F.min("_first").over(together)).withColumn("_l", F.max("_last").over(together)).where("_f < _l")
-    # The mark follows from the snippet, so it tells equal hashes apart.
-    key = [F.xxhash64("_piece").alias("_hash"), F.col("_mark").alias("_check")]
+    met = texts.mapInArrow(collapsed, "_bucket int, _snippets binary").repartition("_bucket").sortWithinPartitions("_bucket")
 
     def owners(batches):
         """The smallest id that has each window, for runs of neighbouring windows that share it."""
         names = ["_hash", "_check", "_from", "_to", "_owner"]
-        for block in whole_marks(batches):
+        shared = map(shared_snippets, unpacked_snippets(batches))
+        for block in whole_marks(bucket.slice(at, 10_000) for bucket in shared for at in range(0, len(bucket), 10_000)):
+            data, bounds = joined_bytes(block.column("_piece"))
+            block = block.append_column("_hash", snippet_hashes(data, bounds[:-1], bounds[1:]))
             # The only snippet of a mark is the only one with its windows, so its first id owns them all.
             mark = block.column("_mark").to_numpy()
             new = np.append(True, mark[1:] != mark[:-1])
             alone = new & np.append(new[1:], True)
             single, block = block.filter(pa.array(alone)), block.filter(pa.array(~alone))
             last = pc.subtract(pc.binary_length(single.column("_piece")).cast(pa.int32()), pa.scalar(size, pa.int32()))
-            yield pa.RecordBatch.from_arrays([single.column("_hash"), single.column("_check"), pa.array(np.zeros(len(single), np.int32)), last, single.column("_first")], names=names)
+            yield pa.RecordBatch.from_arrays([single.column("_hash"), single.column("_mark"), pa.array(np.zeros(len(single), np.int32)), last, single.column("_first")], names=names)
             if not len(block):
                 continue
             ids = block.column("_first").dictionary_encode()
             sort = pc.sort_indices(ids.dictionary).to_numpy()
-            piece = block.column("_piece").cast(pa.large_binary())
-            bounds = np.frombuffer(piece.buffers()[1], np.int64)[piece.offset : piece.offset + len(piece) + 1]
-            data = np.frombuffer(piece.buffers()[2], np.uint8)[bounds[0] : bounds[-1]]
-            bounds = bounds - bounds[0]
+            data, bounds = joined_bytes(block.column("_piece"))
             place, snippet, owner = interval_owners(data, bounds, np.argsort(sort)[ids.indices.to_numpy()], size)
             new = np.flatnonzero(np.append(True, (snippet[1:] != snippet[:-1]) | (owner[1:] != owner[:-1])))
             last, which = np.append(new[1:], len(place)) - 1, snippet[new]
             yield pa.RecordBatch.from_arrays(
-                [block.column("_hash").take(pa.array(which)), block.column("_check").take(pa.array(which)), pa.array((place[new] - bounds[which]).astype(np.int32)),
+                [block.column("_hash").take(pa.array(which)), block.column("_mark").take(pa.array(which)), pa.array((place[new] - bounds[which]).astype(np.int32)),
                  pa.array((place[last] - bounds[which]).astype(np.int32)), ids.dictionary.take(pa.array(sort[owner[new]]))],
                 names=names)
 
@@ -230,8 +277,9 @@ def drop_repeated_bytes(docs: DataFrame, id: str = "doc_id", text: str = "text",
         if waiting:
             yield pa.concat_batches(waiting)
 
-    owned = candidates.select("_mark", "_piece", "_first", *key).mapInArrow(owners, f"_hash long, _check int, _from int, _to int, _owner {own}")
-    places = found.select(*key, "_id", F.col("_at").cast("int").alias("_at")).join(owned, ["_hash", "_check"]).where("_owner < _id")
+    owned = met.mapInArrow(owners, f"_hash long, _check int, _from int, _to int, _owner {own}")
+    # The mark follows from the snippet, so it tells equal hashes apart.
+    places = texts.mapInArrow(marked, f"_hash long, _check int, _id {own}, _at int").join(owned, ["_hash", "_check"]).where("_owner < _id")
     runs = unused_name(docs, "_runs")
     covers = places.groupBy("_id").agg(F.collect_list(F.struct((F.col("_at") + F.col("_from")).alias("start"), (F.col("_at") + F.col("_to")).alias("end"))).alias(runs))
 

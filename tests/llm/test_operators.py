@@ -8,6 +8,7 @@ import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from marketlens.llm.near_dedup import near_duplicates
 from marketlens.llm.packing import bucket_lengths, count_words, pack
 from marketlens.llm.sketches import packed_bits, unpacked_bits
 from marketlens.llm.substring_dedup import drop_repeated_passages
-from marketlens.llm.suffix_dedup import drop_repeated_bytes, interval_owners
+from marketlens.llm.suffix_dedup import drop_repeated_bytes, interval_owners, packed_snippets, shared_snippets, unpacked_snippets
 from marketlens.llm.templates import find_benchmark_items
 from marketlens.llm.toxicity import fit_toxicity, score_toxicity
 from marketlens.llm.weak_labels import add_quality
@@ -95,6 +96,32 @@ def test_repeated_bytes(docs, texts):
         assert (bytes(got[i]["kept"]), got[i]["n_removed"], got[i]["n_spans"]) == (bytes(b for b, g in zip(own, gone[i]) if not g), sum(gone[i]), spans)
 
 
+def test_snippets_travel_in_less_room_than_their_bytes():
+    """Snippets of made-up words."""
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefgh", k=rng.randint(2, 8))) for _ in range(500)]
+    rows = [{"_mark": rng.randint(-(1 << 31), (1 << 31) - 1), "_piece": " ".join(rng.choices(words, k=12)).encode(), "_first": i, "_last": i + 1} for i in range(200_000)]
+    found = pa.Table.from_pylist(rows, pa.schema({"_mark": pa.int32(), "_piece": pa.binary(), "_first": pa.int64(), "_last": pa.int64()}))
+    packed = list(packed_snippets(found))
+    assert sum(x.nbytes for x in packed) < 0.7 * sum(len(r["_piece"]) for r in rows)
+    assert pa.concat_tables(unpacked_snippets(packed)).sort_by([("_first", "ascending")]) == found
+
+
+def test_snippets_of_marks_that_several_documents_have():
+    """Made-up snippets: copies, different ones with one mark, and marks of a single document."""
+    rng = random.Random(4)
+    rows = sorted((rng.randint(-4000, 4000), rng.choice([b"same", b"other", b"third"]), rng.randint(0, 9)) for _ in range(20_000))
+    mark, piece, ids = (list(x) for x in zip(*rows))
+    got = shared_snippets(pa.Table.from_pydict({"_mark": mark, "_piece": piece, "_first": ids, "_last": ids}))
+    owners, first = {}, {}
+    for m, x, i in rows:
+        owners.setdefault(m, set()).add(i)
+        first[m, x] = min(i, first.get((m, x), i))
+    found = list(zip(got.column("_mark").to_pylist(), got.column("_piece").to_pylist(), got.column("_first").to_pylist()))
+    assert sorted(found) == sorted((m, x, i) for (m, x), i in first.items() if len(owners[m]) > 1)
+    assert [m for m, _, _ in found] == sorted(m for m, _, _ in found)
+
+
 @pytest.mark.parametrize("size, most", [(50, 1 << 22), (50, 100), (13, 40), (5, 1 << 22)])
 def test_owners_of_one_phrase_in_many_surroundings(size, most):
     """A made-up phrase between random letters, sorted at once and in many small passes."""
