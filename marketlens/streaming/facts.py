@@ -24,11 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.functions.expressions import exact_ratio, month_label
-from marketlens.plans.views import order_facts
-from marketlens.sources.schemas import SOURCE_SCHEMAS
-from marketlens.sources.tables import Tables
+from marketlens.plans.views import order_item_totals, with_measures
 from marketlens.streaming.keyed import current_updates, log_sums, log_updates, review_rank, source_stream, start_query, with_history
-from marketlens.streaming.logs import summed
+from marketlens.streaming.logs import BATCH, latest_versions, summed
 
 # Each source with the column whose values own a state.
 FACT_SOURCES = {
@@ -42,19 +40,22 @@ FACT_SOURCES = {
 }
 KEYS = ["kind", "key"]
 
-
-def _row(name: str) -> Column:
-    return F.struct(*SOURCE_SCHEMAS[name].fieldNames())
-
-
-def _progress() -> Column:
-    """Order headers by how far the order has come; a later version has more of these dates."""
-    return F.struct("order_delivered_customer_date", "order_delivered_carrier_date", "order_approved_at", _row("order_headers").alias("row"))
+# What the state keeps of a row beside its key: the columns of the facts, and those that decide
+# between versions. Orders begin with how far they have come; a later version has more of these dates.
+KEPT = {
+    "order_headers": ("order_delivered_customer_date", "order_delivered_carrier_date", "order_approved_at",
+                      "customer_id", "order_status", "order_purchase_timestamp", "order_estimated_delivery_date"),
+    "customers": ("customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state"),
+    "order_items": ("order_item_id", "product_id", "price", "freight_value"),
+    "products": ("product_category_name",),
+    "product_category_name_translation": ("product_category_name_english",),
+    "order_payments": ("payment_sequential", "payment_type", "payment_installments", "payment_value"),
+}
 
 
 def envelope(streams: dict[str, DataFrame]) -> DataFrame:
     """All sources as one stream: the key that a row belongs to, and the row in its source's column."""
-    rows = {name: _row(name) for name in FACT_SOURCES} | {"order_headers": _progress(), "order_reviews": review_rank()}
+    rows = {name: F.struct(*columns) for name, columns in KEPT.items()} | {"order_reviews": review_rank()}
     parts = []
     for name, stream in streams.items():
         key = FACT_SOURCES[name]
@@ -76,29 +77,38 @@ def start_order_facts_stream(spark: SparkSession, source_dirs: dict[str, str], s
     return start_query(current, state_dir, log_updates(state_dir, KEYS), "update", available_now)
 
 
+def payment_totals(payments: str) -> dict[str, Column]:
+    """The columns of ``order_payment_totals`` for an array of an order's distinct payments."""
+    values, types = (F.filter(F.col(payments)[c], lambda x: x.isNotNull()) for c in ("payment_value", "payment_type"))
+    votes = F.transform(F.array_distinct(types), lambda t: F.struct((-F.size(F.filter(types, lambda x: x == t))).alias("votes"), t.alias("type")))
+    money = "decimal(20,2)"
+    return {
+        "payment_value_total": F.aggregate(values, F.lit(None).cast(money), lambda total, x: (F.coalesce(total, F.lit(0).cast(money)) + x).cast(money)),
+        "payment_installments_max": F.array_max(F.col(payments)["payment_installments"]),
+        "payment_type": F.array_min(votes)["type"],
+    }
+
+
 def current_order_facts(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The fact table as of the last finished micro-batch: one row per order received."""
-    versions = current_updates(spark, state_dir, KEYS)
-
-    def rows(name: str, column: str) -> DataFrame:
-        return versions.where((F.col("kind") == FACT_SOURCES[name]) & F.col(name).isNotNull()).select(f"{column}.*")
-
-    def several(name: str) -> DataFrame:
-        return versions.where(F.col("kind") == FACT_SOURCES[name]).select(F.inline(name))
-
-    latest = versions.where(F.col("order_reviews").isNotNull()).select(F.col("key").alias("order_id"), "order_reviews.*")
-    reviews = latest.withColumnsRenamed({"created": "review_creation_date", "answered": "review_answer_timestamp"})
-    empty = {name: spark.createDataFrame([], SOURCE_SCHEMAS[name]) for name in ("sellers", "geolocation")}
-    return order_facts(Tables(
-        **empty,
-        customers=rows("customers", "customers"),
-        products=rows("products", "products"),
-        product_category_name_translation=rows("product_category_name_translation", "product_category_name_translation"),
-        order_headers=rows("order_headers", "order_headers.row"),
-        order_items=several("order_items"),
-        order_payments=several("order_payments"),
-        order_reviews=reviews,
-    ))
+    """The fact table as of the last finished micro-batch: one row per order received.
+
+    An order's version has its header, payments and review side by side, so these need no join.
+    """
+    log = current_updates(spark, state_dir, KEYS, lambda updates, _: updates)
+
+    def current(key: str, *names: str) -> DataFrame:
+        return latest_versions(log.where(F.col("kind") == key).select(F.col("key").alias(key), *names, BATCH), [key])
+
+    customers, products, translation = (
+        current(FACT_SOURCES[name], name).where(F.col(name).isNotNull()).select(FACT_SOURCES[name], f"{name}.*")
+        for name in ("customers", "products", "product_category_name_translation")
+    )
+    orders = current("order_id", "order_headers", "order_payments", "order_reviews").where(F.col("order_headers").isNotNull())
+    orders = orders.select("order_id", "order_headers.*", "order_reviews.review_score",
+                           *(column.alias(name) for name, column in payment_totals("order_payments").items()))
+    lines = current("order_id", "order_items").select("order_id", F.inline("order_items"))
+    items = order_item_totals(lines, products, translation)
+    return with_measures(orders.join(items, "order_id", "left").join(customers, "customer_id", "left"))
 
 
 # --------------------------------------------------------------------------- monthly revenue

@@ -96,10 +96,13 @@ def write_changes(changes: DataFrame, log: str, batch_id: int, keys: Sequence[st
     A total is the one before with the changes logged since, so neither writing nor reading
     ever goes back further than ``total_every`` batches.
     """
+    spark = changes.sparkSession
     write_batch(changes, log, batch_id)
-    if batch_id % total_every == 0:
-        spark = changes.sparkSession
-        past = _since_total(spark, log, changes.schema, batch_id) if batch_id else read_log(spark, log, changes.schema, upto=0)
+    if batch_id == 0:
+        # The first total is that of no batch, so the first batch is not stored twice.
+        write_batch(spark.createDataFrame([], changes.schema), f"{log}_totals", -1)
+    elif batch_id % total_every == 0:
+        past = _since_total(spark, log, changes.schema, batch_id)
         write_batch(fold(past, keys).select(*changes.columns), f"{log}_totals", batch_id)
 
 

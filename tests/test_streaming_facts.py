@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens import jobs
+from marketlens.plans.views import order_payment_totals
+from marketlens.sources.schemas import SOURCE_SCHEMAS
 from marketlens.sources.tables import read_source
 from marketlens.streaming import facts as SF
 from marketlens.streaming.keyed import rocksdb_state
-from marketlens.streaming.logs import BATCH, read_log, stored_schema
+from marketlens.streaming.logs import BATCH, latest_versions, read_changes, read_log, stored_schema, write_changes
 
 
 def _rows(df):
@@ -62,6 +64,33 @@ def test_a_late_row_touches_only_its_own_order(spark, odd, streamed):
     assert _rows(SF.current_order_facts(spark, state)) == before
 
 
+def test_header_payments_and_review_are_read_together(spark, streamed):
+    plan = SF.current_order_facts(spark, streamed[2])._jdf.queryExecution().executedPlan().toString()
+    wanted = [line for line in plan.splitlines() if "FileScan parquet" in line and "/state/updates]" in line]
+    # One scan for them, and one each for lines, customers, products and category names.
+    assert len(wanted) == 5
+
+
+def test_payment_totals_of_an_array_equal_those_of_rows(spark):
+    # Made-up payments with ties, missing values and an order that has nothing else.
+    rows = [("a", 1, "voucher", 1, "1.10"), ("a", 2, "boleto", 3, "2.25"), ("a", 3, None, None, None), ("a", 4, None, 2, "0.05"),
+            ("b", 1, None, None, None), ("c", 1, "voucher", 1, "5.00"), ("c", 2, "voucher", 1, "5.00"), ("c", 3, "boleto", 9, None)]
+    schema = SOURCE_SCHEMAS["order_payments"]
+    names = schema.fieldNames()
+    payments = spark.createDataFrame(rows, names).select(*(F.col(f.name).cast(f.dataType) for f in schema))
+    arrays = payments.groupBy("order_id").agg(F.collect_set(F.struct(*names[1:])).alias("paid"))
+    expected = order_payment_totals(payments)
+    got = arrays.select("order_id", *(column.alias(name) for name, column in SF.payment_totals("paid").items())).select(*expected.columns)
+    assert got.dtypes == expected.dtypes and _rows(got) == _rows(expected)
+
+
+def test_the_first_batch_is_stored_once(spark, scratch):
+    log, rows = f"{scratch}/log", spark.createDataFrame([("x", 1), ("y", 2)], "k string, n long")
+    write_changes(rows, log, 0, ["k"], latest_versions)
+    assert read_log(spark, f"{log}_totals", rows.schema).count() == 0
+    assert _rows(read_changes(spark, log, ["k"], latest_versions)) == _rows(rows)
+
+
 def test_monthly_revenue_with_late_lines_and_a_moved_order(spark, odd, scratch):
     dirs = {name: f"{scratch}/in/{name}" for name in SF.REVENUE_SOURCES}
     frames = {name: read_source(spark, odd, name) for name in dirs}
